@@ -1,13 +1,15 @@
 """Where jobs keep the files they write between steps.
 
 Intermediate tables, stores and streaming checkpoints live under the shared
-folder the cluster names in ``spark.checkpoint.dir``.  Nothing here falls
-back to a machine-local temporary folder: on a cluster that folder would be
-invisible to the other executors.
+folder the cluster names in ``spark.checkpoint.dir``.  Only a local-mode
+session without that setting (a test or a laptop run) gets a temporary
+folder; on a cluster a machine-local folder would be invisible to the other
+executors, so there the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyedflow-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; keyedflow writes its stores and "
