@@ -131,6 +131,46 @@ def _segment_summaries(steps: DataFrame, group: Sequence[str], order: Sequence[s
     )
 
 
+def fold_summaries(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    balance: str,
+    plan: SegmentPlan,
+) -> DataFrame:
+    """Summarize each group's non-null balances in ``order``: the first and
+    last balance, and the deposits and withdrawals between consecutive
+    balances (``_first``, ``_last``, ``_dep``, ``_wd``).
+
+    A summary can be continued from any earlier state with
+    ``continue_fold``; starting from zero gives ``balance_fold``.
+    """
+    rows = df.filter(F.col(balance).isNotNull())
+    summaries = _segment_summaries(_segment_steps(rows, group, order, balance, plan), group, order, balance)
+    # The step into each segment, except into the first one (from the state).
+    inner_cross = F.when(F.lag("_last").over(Window.partitionBy(*group).orderBy(SEG)).isNotNull(), F.col("_cross"))
+    with_cross = summaries.withColumn("_inner_cross", inner_cross)
+    return with_cross.groupBy(*group).agg(
+        F.min_by("_first", SEG).alias("_first"),
+        F.max_by("_last", SEG).alias("_last"),
+        (F.sum("_dep_in") + F.coalesce(F.sum(F.greatest(F.col("_inner_cross"), F.lit(0.0))), F.lit(0.0))).alias("_dep"),
+        (F.sum("_wd_in") + F.coalesce(F.sum(F.greatest(-F.col("_inner_cross"), F.lit(0.0))), F.lit(0.0))).alias("_wd"),
+    )
+
+
+def continue_fold(summaries: DataFrame, previous: Column, withdrawn: Column, deposited: Column) -> DataFrame:
+    """Movement state after folding a summary onto an earlier state
+    ``(previousBalance, amountWithdrawn, amountDeposited)``; pass zeros to
+    fold from the start."""
+    step = F.col("_first") - previous
+    return summaries.select(
+        "*",
+        F.col("_last").alias("previousBalance"),
+        (withdrawn + F.col("_wd") + F.greatest(-step, F.lit(0.0))).alias("amountWithdrawn"),
+        (deposited + F.col("_dep") + F.greatest(step, F.lit(0.0))).alias("amountDeposited"),
+    ).drop("_first", "_last", "_dep", "_wd")
+
+
 def balance_fold(
     df: DataFrame,
     group: Sequence[str],
@@ -145,13 +185,8 @@ def balance_fold(
     ``previousBalance`` ends as the last balance.  So a positive first
     balance counts as a deposit, and deposited - withdrawn = previousBalance.
     """
-    rows = df.filter(F.col(balance).isNotNull())
-    summaries = _segment_summaries(_segment_steps(rows, group, order, balance, plan), group, order, balance)
-    return summaries.groupBy(*group).agg(
-        F.max_by("_last", SEG).alias("previousBalance"),
-        (F.sum("_wd_in") + F.sum(F.greatest(-F.col("_cross"), F.lit(0.0)))).alias("amountWithdrawn"),
-        (F.sum("_dep_in") + F.sum(F.greatest(F.col("_cross"), F.lit(0.0)))).alias("amountDeposited"),
-    )
+    zero = F.lit(0.0)
+    return continue_fold(fold_summaries(df, group, order, balance, plan), zero, zero, zero)
 
 
 def balance_changelog(
