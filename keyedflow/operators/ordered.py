@@ -43,6 +43,7 @@ class SegmentPlan:
     lead: str
     origin: int = 0
     width: int = 1 << 62
+    segments: int = 1
 
     @staticmethod
     def of(df: DataFrame, lead: str, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> "SegmentPlan":
@@ -58,7 +59,12 @@ class SegmentPlan:
             return SegmentPlan(lead)
         segments = max(1, math.ceil(row["n"] / rows_per_segment))
         width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / segments))
-        return SegmentPlan(lead, int(row["lo"]), int(width))
+        return SegmentPlan(lead, int(row["lo"]), int(width), segments)
+
+    @property
+    def single(self) -> bool:
+        """All rows fit one segment: one level suffices (no cross-segment step)."""
+        return self.segments <= 1
 
     def column(self, df: DataFrame) -> Column:
         return F.floor((_lead_expr(df, self.lead) - F.lit(self.origin)) / F.lit(self.width)).cast("bigint")
@@ -89,6 +95,9 @@ def running_max(
     """Add ``out``: the largest ``value`` of the group up to and including
     each row, in ``order``.  The order must be unique within a group and the
     group columns non-null."""
+    if plan.single:
+        inner = Window.partitionBy(*group).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.max(value).over(inner))
     seg = df.withColumn(SEG, plan.column(df))
     inner = Window.partitionBy(*group, SEG).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
     local = seg.withColumn("_local_max", F.max(value).over(inner))
@@ -110,7 +119,8 @@ def _segment_steps(df: DataFrame, group: Sequence[str], order: Sequence[str], ba
     """Rows with their segment and the balance step from the previous row of
     the same (group, segment); the first row of a segment has a null step."""
     seg = df.withColumn(SEG, plan.column(df))
-    inner = Window.partitionBy(*group, SEG).orderBy(*_order(order))
+    keys = list(group) if plan.single else [*group, SEG]
+    inner = Window.partitionBy(*keys).orderBy(*_order(order))
     return seg.withColumn("_step", F.col(balance) - F.lag(balance).over(inner))
 
 
@@ -240,6 +250,8 @@ def running_count(
 ) -> DataFrame:
     """Add ``out``: the number of rows of the group up to and including each
     row, in ``order``."""
+    if plan.single:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*_order(order))).cast("bigint"))
     seg = df.withColumn(SEG, plan.column(df))
     inner = Window.partitionBy(*group, SEG).orderBy(*_order(order))
     local = seg.withColumn("_local_n", F.row_number().over(inner))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.json_codec import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS, OK, decode_account, decode_customer
-from keyedflow.sources.topics import distinct_records, read_topic
+from keyedflow.sources.topics import distinct_records, read_topic, spread_for_parsing
 
 CUSTOMER_TOPIC = "customer_input"
 ACCOUNT_TOPIC = "account_details_input"
@@ -43,22 +43,22 @@ def topic_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def decoded_customers(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every distinct customer record with ``status`` and typed payload columns."""
     cols = list(columns) if columns else RECORD_COLUMNS + ["status"] + CUSTOMER_COLUMNS
-    return distinct_records(decode_customer(raw).select(*cols))
+    return distinct_records(decode_customer(spread_for_parsing(raw)).select(*cols))
 
 
 def ok_customers(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct customer records with a key and a well-formed payload."""
     cols = list(columns) if columns else CUSTOMER_RECORD_COLUMNS
-    decoded = decode_customer(raw.filter(F.col("key").isNotNull()))
+    decoded = decode_customer(spread_for_parsing(raw.filter(F.col("key").isNotNull())))
     return distinct_records(decoded.filter(F.col("status") == F.lit(OK)).select(*cols))
 
 
 def decoded_accounts(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     cols = list(columns) if columns else RECORD_COLUMNS + ["status"] + ACCOUNT_COLUMNS
-    return distinct_records(decode_account(raw).select(*cols))
+    return distinct_records(decode_account(spread_for_parsing(raw)).select(*cols))
 
 
 def ok_accounts(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     cols = list(columns) if columns else ACCOUNT_RECORD_COLUMNS
-    decoded = decode_account(raw.filter(F.col("key").isNotNull()))
+    decoded = decode_account(spread_for_parsing(raw.filter(F.col("key").isNotNull())))
     return distinct_records(decoded.filter(F.col("status") == F.lit(OK)).select(*cols))

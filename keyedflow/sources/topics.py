@@ -54,6 +54,16 @@ def read_topic_stream(
     return reader.parquet(folder)
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing when the scan
+    yields fewer splits than the cluster has cores (a few large, unsplittable
+    files).  A large log already scans in many splits and is left as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:
     """Drop redelivered copies: one row per record id.
 

@@ -55,7 +55,7 @@ def frame(spark):
 
 @pytest.mark.parametrize("width", [5, 40, 1 << 40])
 def test_balance_fold_matches_sequential(frame, width):
-    plan = SegmentPlan("offset", 0, width)
+    plan = SegmentPlan("offset", 0, width, segments=1 if width > 1 << 30 else 2000 // width + 1)
     got = {r["key"]: r for r in balance_fold(frame, ["key"], ["offset", "partition"], "balance", plan).collect()}
     want = _sequential_fold(_rows())
     assert set(got) == set(want)
@@ -67,7 +67,7 @@ def test_balance_fold_matches_sequential(frame, width):
 
 
 def test_fold_continues_from_earlier_state(frame):
-    plan = SegmentPlan("offset", 0, 17)
+    plan = SegmentPlan("offset", 0, 17, segments=120)
     first = frame.filter(F.col("offset") < 900)
     second = frame.filter(F.col("offset") >= 900)
     start = {r["key"]: r for r in balance_fold(first, ["key"], ["offset", "partition"], "balance", plan).collect()}
@@ -86,8 +86,9 @@ def test_fold_continues_from_earlier_state(frame):
         assert r["amountDeposited"] == pytest.approx(want[key][2])
 
 
-def test_changelog_ends_in_fold_and_is_per_row(frame):
-    plan = SegmentPlan("offset", 0, 11)
+@pytest.mark.parametrize("segments", [1, 200])
+def test_changelog_ends_in_fold_and_is_per_row(frame, segments):
+    plan = SegmentPlan("offset", 0, 11 if segments > 1 else 1 << 40, segments)
     log = balance_changelog(frame, ["key"], ["offset", "partition"], "balance", plan).collect()
     assert len(log) == sum(1 for r in _rows() if r[3] is not None)
     last = {}
@@ -99,8 +100,9 @@ def test_changelog_ends_in_fold_and_is_per_row(frame):
         assert r["amountWithdrawn"] == pytest.approx(want[key][1])
 
 
-def test_running_max_and_count(frame):
-    plan = SegmentPlan("offset", 0, 13)
+@pytest.mark.parametrize("segments", [1, 150])
+def test_running_max_and_count(frame, segments):
+    plan = SegmentPlan("offset", 0, 13 if segments > 1 else 1 << 40, segments)
     maxes = running_max(frame, ["partition"], ["offset"], "t", "tmax", plan).collect()
     counts = running_count(frame, ["key"], ["offset", "partition"], "n", plan).collect()
     rows = _rows()
