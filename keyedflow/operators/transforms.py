@@ -129,3 +129,29 @@ def repartition_by_key(df: DataFrame, partitions: int, key_col: str = "key") ->
     return keyed.withColumn("new_partition", key_partition(F.col(key_col), partitions)).repartition(
         partitions, F.col(key_col)
     )
+
+
+def for_each(df: DataFrame, action) -> None:
+    """Terminal side effect: call ``action(record_dict)`` once per row, on the
+    executors.  A retried task repeats its rows, so actions should be
+    idempotent (the record id ``(partition, offset)`` is a natural key)."""
+
+    def run(rows):
+        for row in rows:
+            action(row.asDict())
+
+    df.foreachPartition(run)
+
+
+def peek(df: DataFrame, action) -> DataFrame:
+    """Pass-through side effect: call ``action(record_dict)`` for every row
+    as it flows by and return the rows unchanged (Arrow batches, no row
+    is dropped or repeated by the observation itself)."""
+
+    def visit(batches):
+        for batch in batches:
+            for record in batch.to_pylist():
+                action(record)
+            yield batch
+
+    return df.mapInArrow(visit, df.schema)

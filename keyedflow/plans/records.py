@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.json_codec import CUSTOMER_COLUMNS, OK, REJECT, TOMBSTONE, customer_json
 from keyedflow.functions.keys import key_partition
-from keyedflow.operators.transforms import adult_predicate
+from keyedflow.operators.transforms import adult_predicate, for_each, peek
 from keyedflow.plans.inputs import (
     ACCOUNT_TOPIC,
     CUSTOMER_RECORD_COLUMNS,
@@ -245,3 +245,20 @@ def publish_customer_profiles(spark: SparkSession, folder: str, partitions: int
 def publish_customer_profiles_job(spark: SparkSession, folder: str, topic_dir: str) -> str:
     """Write the keyed records as one folder per partition, replacing a previous run."""
     return write_keyed_topic(publish_customer_profiles(spark, folder), topic_dir)
+
+
+def for_each_record(spark: SparkSession, folder: str, action=None) -> DataFrame:
+    """Every distinct customer record, each handed to ``action`` as it flows
+    through (a call to an outside system, for example).
+
+    The returned rows are the records the action saw.  Use
+    ``for_each_record_job`` to run the action as a terminal step.
+    """
+    raw = topic_log(spark, folder, CUSTOMER_TOPIC).select("key", "value", "partition", "offset", "ts").distinct()
+    return peek(raw, action or (lambda record: None))
+
+
+def for_each_record_job(spark: SparkSession, folder: str, action) -> None:
+    """Run ``action`` once per distinct customer record, on the executors."""
+    raw = topic_log(spark, folder, CUSTOMER_TOPIC).select("key", "value", "partition", "offset", "ts").distinct()
+    for_each(raw, action)
