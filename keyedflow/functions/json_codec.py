@@ -192,11 +192,13 @@ def iso_instant(ts: Column) -> Column:
     """
     micros = F.unix_micros(ts)
     frac = F.pmod(micros, F.lit(1_000_000))
+    # Render the UTC wall clock whatever the session time zone is.
+    utc = F.to_utc_timestamp(ts, F.current_timezone())
     return (
         F.when(ts.isNull(), F.lit(None).cast("string"))
-        .when(frac == 0, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-        .when(F.pmod(micros, F.lit(1000)) == 0, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
-        .otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
+        .when(frac == 0, F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+        .when(F.pmod(micros, F.lit(1000)) == 0, F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+        .otherwise(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
     )
 
 

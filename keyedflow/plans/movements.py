@@ -203,7 +203,7 @@ def daily_balance_movements(spark: SparkSession, folder: str, grace_ms: int = HO
 
 DAILY_BALANCE_MOVEMENTS_SQL = f"""WITH {OK_CUSTOMERS_CTE},
 rows AS (
-  SELECT *, time_bucket(INTERVAL 1 DAY, ts::TIMESTAMP)::TIMESTAMPTZ AS window_start,
+  SELECT *, (to_timestamp(0) + to_milliseconds((epoch_ms(ts) // 86400000) * 86400000)) AS window_start,
          max(ts) OVER (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
   FROM ok_customers WHERE lastBankBalance IS NOT NULL),
 counted AS (SELECT * FROM rows WHERE window_start + INTERVAL 1 DAY + INTERVAL 1 HOUR > stream_time),

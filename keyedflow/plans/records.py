@@ -28,7 +28,7 @@ from keyedflow.plans.inputs import (
     topic_log,
 )
 from keyedflow.session import fresh_location
-from keyedflow.plans.reference_ctes import DECODED_ACCOUNTS_CTE, DECODED_CUSTOMERS_CTE, OK_CUSTOMERS_CTE
+from keyedflow.plans.reference_ctes import DECODED_ACCOUNTS_CTE, DECODED_CUSTOMERS_CTE, OK_CUSTOMERS_CTE, decoded_customers_cte
 from keyedflow.sources.sinks import write_keyed_topic, write_table, write_text_lines
 from keyedflow.sources.topics import redelivered_records, scan_topics
 
@@ -262,3 +262,63 @@ def for_each_record_job(spark: SparkSession, folder: str, action) -> None:
     """Run ``action`` once per distinct customer record, on the executors."""
     raw = topic_log(spark, folder, CUSTOMER_TOPIC).select("key", "value", "partition", "offset", "ts").distinct()
     for_each(raw, action)
+
+
+def decode_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode outcomes per topic, source partition and UTC hour of the three
+    logs: how many distinct records were ok, tombstones or rejects, to watch
+    producer health before processing."""
+    from keyedflow.functions.time import HOUR_MS, window_start_ms
+    from keyedflow.plans.inputs import decoded_accounts
+
+    cols = ["topic", "partition", "offset", "ts", "status"]
+    customers = decoded_customers(topic_log(spark, folder, CUSTOMER_TOPIC).withColumn("topic", F.lit("customer-input")), cols)
+    staged = decoded_customers(
+        topic_log(spark, folder, INTERMEDIATE_TOPIC).withColumn("topic", F.lit("customer-intermediate")), cols
+    )
+    accounts = decoded_accounts(
+        topic_log(spark, folder, ACCOUNT_TOPIC).withColumn("topic", F.lit("account-details-input")), cols
+    )
+    rows = customers.unionByName(staged).unionByName(accounts)
+    hour = F.timestamp_millis(window_start_ms(F.col("ts"), HOUR_MS)).alias("hour")
+    return rows.groupBy("topic", "partition", hour).agg(
+        F.count_if(F.col("status") == F.lit(OK)).alias("ok"),
+        F.count_if(F.col("status") == F.lit(TOMBSTONE)).alias("tombstones"),
+        F.count_if(F.col("status") == F.lit(REJECT)).alias("rejects"),
+    )
+
+
+DECODE_QUALITY_REPORT_SQL = f"""WITH {DECODED_CUSTOMERS_CTE}, {DECODED_ACCOUNTS_CTE},
+{decoded_customers_cte("customer_intermediate", "decoded_intermediate")},
+rows AS (
+  SELECT 'customer-input' AS topic, "partition", ts, status FROM decoded_customers
+  UNION ALL SELECT 'customer-intermediate', "partition", ts, status FROM decoded_intermediate
+  UNION ALL SELECT 'account-details-input', "partition", ts, status FROM decoded_accounts)
+SELECT topic, "partition", (to_timestamp(0) + to_milliseconds((epoch_ms(ts) // 3600000) * 3600000)) AS hour,
+       count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'tombstone') AS tombstones,
+       count(*) FILTER (WHERE status = 'reject') AS rejects
+FROM rows GROUP BY 1, 2, 3"""
+
+
+def key_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact customer keys that share a lower-cased form with another exact
+    key, with their record counts: fan-out merges such keys' records, so they
+    are worth reviewing before relying on per-key folds."""
+    keyed = topic_log(spark, folder, CUSTOMER_TOPIC).select("key", "partition", "offset").distinct()
+    keyed = keyed.filter(F.col("key").isNotNull())
+    per_key = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    lowered = per_key.withColumn("folded", F.lower(F.col("key")))
+    spread = lowered.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
+    return (
+        lowered.join(spread, "folded")
+        .filter(F.col("variants") > 1)
+        .select(F.col("folded").alias("folded_key"), "key", "records")
+    )
+
+
+KEY_CASE_COLLISIONS_SQL = """WITH keyed AS (
+  SELECT DISTINCT key, "partition", "offset" FROM customer_input WHERE key IS NOT NULL),
+per_key AS (SELECT key, lower(key) AS folded, count(*) AS records FROM keyed GROUP BY key),
+spread AS (SELECT folded, count(*) AS variants FROM per_key GROUP BY folded)
+SELECT p.folded AS folded_key, p.key, p.records FROM per_key p JOIN spread s USING (folded) WHERE s.variants > 1"""

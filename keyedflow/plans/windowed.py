@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.time import MINUTE_MS, SECOND_MS
+from keyedflow.functions.time import DAY_MS, MINUTE_MS, SECOND_MS
 from keyedflow.operators.ordered import SegmentPlan, balance_fold
 from keyedflow.operators.tables import materialize, top_by
 from keyedflow.operators.transforms import fan_out_case, keep_adults
@@ -62,11 +62,12 @@ WHERE window_end + INTERVAL 10 MILLISECOND <= stream_time"""
 def daily_late_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Late records per source partition and UTC day of their event time."""
     late = late_record_report(spark, folder)
-    return late.groupBy("partition", F.to_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("late"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_millis(F.col("ts")) / F.lit(DAY_MS)).cast("int"))
+    return late.groupBy("partition", utc_day.alias("day")).agg(F.count(F.lit(1)).alias("late"))
 
 
 DAILY_LATE_COUNTS_SQL = f"""WITH late AS ({LATE_RECORD_REPORT_SQL})
-SELECT "partition", CAST(to_timestamp(0) + to_milliseconds((epoch_ms(ts) // 86400000) * 86400000) AS DATE) AS day,
+SELECT "partition", DATE '1970-01-01' + CAST(epoch_ms(ts) // 86400000 AS INTEGER) AS day,
        count(*) AS late
 FROM late GROUP BY 1, 2"""
 

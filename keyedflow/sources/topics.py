@@ -116,3 +116,42 @@ def redelivered_records(logs: Iterable[DataFrame]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
+
+
+def kafka_records(kafka_df: DataFrame) -> DataFrame:
+    """Map rows of Spark's Kafka source (``key``/``value`` as binary,
+    ``topic``, ``partition``, ``offset``, ``timestamp``) to the topic-log
+    layout used throughout keyedflow, so every job runs on a live topic too."""
+    return kafka_df.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("topic"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col("timestamp").alias("ts"),
+    )
+
+
+def read_kafka_topic(spark: SparkSession, servers: str, topics: str, streaming: bool = True) -> DataFrame:
+    """Read Kafka topics (comma-separated) from the earliest offset as topic-log rows.
+
+    Needs the Spark Kafka connector package on the classpath.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return kafka_records(raw)
+
+
+def to_kafka_rows(df: DataFrame) -> DataFrame:
+    """Shape keyed records (``key``, ``value``, optional ``partition``) for
+    Spark's Kafka sink."""
+    cols = [F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
+    if "partition" in df.columns:
+        cols.append(F.col("partition").cast("int").alias("partition"))
+    return df.select(*cols)

@@ -25,6 +25,8 @@ CASES = [
     (records.print_customer_records, records.PRINT_CUSTOMER_RECORDS_SQL),
     (records.map_customer_values, records.MAP_CUSTOMER_VALUES_SQL),
     (records.filter_complement_split, records.FILTER_COMPLEMENT_SPLIT_SQL),
+    (records.decode_quality_report, records.DECODE_QUALITY_REPORT_SQL),
+    (records.key_case_collisions, records.KEY_CASE_COLLISIONS_SQL),
     (routing.adult_customers, routing.ADULT_CUSTOMERS_SQL),
     (routing.adult_upper_keys_without_account, routing.ADULT_UPPER_KEYS_WITHOUT_ACCOUNT_SQL),
     (routing.adult_keyed_by_account, routing.ADULT_KEYED_BY_ACCOUNT_SQL),
