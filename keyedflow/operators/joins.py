@@ -36,17 +36,23 @@ def interval_join(
     key: str = "key",
     left_ts: str = "ts",
     right_ts: str = "ts",
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Inner join of rows with equal ``key`` whose times differ by at most
     ``within_ms`` (both ends included).
 
-    Column names of the two sides must not collide except for ``key``;
-    rename first.  Null keys never match.
+    ``bucket_ms`` (default ``within_ms``) sets the time bucket; a smaller
+    bucket spreads a hot key over more join tasks at the price of emitting
+    each right row into ``2 * ceil(within / bucket) + 1`` buckets.  Column
+    names of the two sides must not collide except for ``key``; rename
+    first.  Null keys never match.
     """
-    l = left.filter(F.col(key).isNotNull()).withColumn("_bucket", _bucket(F.col(left_ts), within_ms))
-    rb = _bucket(F.col(right_ts), within_ms)
+    width = bucket_ms or within_ms
+    reach = -(-within_ms // width)
+    l = left.filter(F.col(key).isNotNull()).withColumn("_bucket", _bucket(F.col(left_ts), width))
+    rb = _bucket(F.col(right_ts), width)
     r = right.filter(F.col(key).isNotNull()).withColumn(
-        "_bucket", F.explode(F.array(rb - 1, rb, rb + 1))
+        "_bucket", F.explode(F.sequence(rb - F.lit(reach), rb + F.lit(reach)))
     )
     diff_us = F.abs(F.unix_micros(l[left_ts]) - F.unix_micros(r[right_ts]))
     joined = l.join(r, (l[key] == r[key]) & (l["_bucket"] == r["_bucket"]) & (diff_us <= F.lit(within_ms * 1000)))

@@ -267,3 +267,40 @@ def running_count(
         .withColumn(out, (F.col("_local_n") + F.col("_carry")).cast("bigint"))
         .drop("_local_n", "_carry", SEG)
     )
+
+
+def ordered_fold(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    plan: SegmentPlan,
+    summarize,
+    summary_schema: str,
+    combine,
+    result_schema: str,
+) -> DataFrame:
+    """A user-defined fold in ``order`` per group, written as two pandas
+    functions so that no group is ever handled whole by one task:
+
+    - ``summarize(rows)`` gets the rows of one (group, segment), sorted by
+      ``order``, and returns that stretch's summary rows (``summary_schema``,
+      which must carry the group columns and ``_segment``);
+    - ``combine(summaries)`` gets one group's summaries sorted by segment and
+      returns the group's result rows (``result_schema``).
+
+    Any fold whose effect over a stretch of rows can be summarized this way
+    (counts, sums, first/last, the balance fold, state machines with small
+    state) runs in parallel over a hot key.  Each call sees at most one
+    segment's rows or one group's segment summaries.
+    """
+    seg = df.withColumn(SEG, plan.column(df))
+    order_cols = list(order)
+
+    def per_segment(pdf):
+        return summarize(pdf.sort_values(order_cols, kind="mergesort").reset_index(drop=True))
+
+    def per_group(pdf):
+        return combine(pdf.sort_values(SEG, kind="mergesort").reset_index(drop=True))
+
+    summaries = seg.groupBy(*group, SEG).applyInPandas(per_segment, summary_schema)
+    return summaries.groupBy(*group).applyInPandas(per_group, result_schema)

@@ -21,12 +21,12 @@ from keyedflow.operators.transforms import (
     add_placeholder_copy,
     fan_out_case,
     keep_adults,
-    merge,
     repartition_by_key,
     route,
 )
 from keyedflow.plans.inputs import CUSTOMER_RECORD_COLUMNS, CUSTOMER_TOPIC, ok_customers, topic_log
 from keyedflow.plans.reference_ctes import ELIGIBLE_CUSTOMERS_CTE
+from keyedflow.session import shared_dir
 from keyedflow.sources.sinks import write_table
 from keyedflow.sources.topics import distinct_records
 
@@ -153,12 +153,12 @@ def route_by_key_initial_job(spark: SparkSession, folder: str, output: str) -> s
 def merge_k_and_b_branches(spark: SparkSession, folder: str) -> DataFrame:
     """The K and B branches merged back into one stream (a bag union).
 
-    The branch is a label on one scan, so the union reads the log once.
+    Both branches are slices of one labelled stream, so their union is a
+    single filter on the label: the log is read and de-duplicated once.
+    (``transforms.merge`` unions streams that come from different sources.)
     """
     labelled = _distinct_raw(spark, folder).filter(F.col("key").isNotNull()).withColumn("branch", branch_of(F.col("key")))
-    k = labelled.filter(F.col("branch") == "K")
-    b = labelled.filter(F.col("branch") == "B")
-    return merge(k, b).select("branch", *RAW_COLUMNS)
+    return labelled.filter(F.col("branch").isin("K", "B")).select("branch", *RAW_COLUMNS)
 
 
 MERGE_K_AND_B_BRANCHES_SQL = f"""SELECT * FROM (
@@ -212,6 +212,7 @@ def heavy_key_detection(spark: SparkSession, folder: str, share: float = 0.01) -
     the total is summed from them.
     """
     keyed = _distinct_raw(spark, folder).filter(F.col("key").isNotNull()).select("key")
+    shared_dir(spark)
     per_key = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("est_count")).checkpoint(eager=True)
     total = per_key.agg(F.sum("est_count")).first()[0] or 0
     return per_key.filter(F.col("est_count") >= F.lit(share * total))

@@ -276,3 +276,21 @@ def test_encode_round_trips_profiles(spark, folder):
     # Decoding the published value gives back the profile.
     back = decode_customer(spark.createDataFrame([(r["value"],) for r in published], "value string"))
     assert {r["status"] for r in back.collect()} == {"ok"}
+
+
+@pytest.mark.parametrize("bucket_ms", [None, 1000, 70000])
+def test_interval_join_bucket_width_does_not_change_pairs(spark, bucket_ms):
+    from keyedflow.operators.joins import interval_join
+
+    lefts = [("k", at(t)) for t in [0, 250000, 600000, 601000, 1200000]] + [("j", at(600000)), (None, at(0))]
+    rights = [("k", at(t)) for t in [299999, 300000, 600000, 900000, 900001, 1499999]] + [("j", at(300001)), (None, at(0))]
+    left = spark.createDataFrame(lefts, "key string, lt timestamp")
+    right = spark.createDataFrame(rights, "key string, rt timestamp")
+    got = sorted((r["key"], r["lt"], r["rt"]) for r in interval_join(left, right, 300000, "key", "lt", "rt", bucket_ms).collect())
+    want = sorted(
+        (lk, lt, rt)
+        for lk, lt in lefts
+        for rk, rt in rights
+        if lk is not None and lk == rk and abs((lt - rt).total_seconds()) <= 300
+    )
+    assert got == want

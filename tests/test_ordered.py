@@ -17,6 +17,7 @@ from keyedflow.operators.ordered import (
     balance_fold,
     continue_fold,
     fold_summaries,
+    ordered_fold,
     running_count,
     running_max,
 )
@@ -123,3 +124,54 @@ def test_segment_plan_sizes_from_data(spark):
     assert plan.origin == 0
     segments = df.select(plan.column(df).alias("s")).distinct().count()
     assert 9 <= segments <= 11
+
+
+def test_user_defined_fold_matches_built_in(frame):
+    """The balance fold written as pandas summaries equals the built-in one."""
+    import pandas as pd
+
+    def summarize(rows):
+        b = rows["balance"].dropna()
+        if b.empty:
+            return pd.DataFrame(columns=["key", "_segment", "first", "last", "dep", "wd"])
+        steps = b.diff().dropna()
+        return pd.DataFrame(
+            {
+                "key": [rows["key"].iloc[0]],
+                "_segment": [rows["_segment"].iloc[0]],
+                "first": [b.iloc[0]],
+                "last": [b.iloc[-1]],
+                "dep": [steps.clip(lower=0).sum()],
+                "wd": [(-steps).clip(lower=0).sum()],
+            }
+        )
+
+    def combine(parts):
+        prev = parts["last"].shift(1).fillna(0.0)
+        step = parts["first"] - prev
+        return pd.DataFrame(
+            {
+                "key": [parts["key"].iloc[0]],
+                "previousBalance": [parts["last"].iloc[-1]],
+                "amountWithdrawn": [parts["wd"].sum() + (-step).clip(lower=0).sum()],
+                "amountDeposited": [parts["dep"].sum() + step.clip(lower=0).sum()],
+            }
+        )
+
+    plan = SegmentPlan("offset", 0, 23, segments=90)
+    got = ordered_fold(
+        frame,
+        ["key"],
+        ["offset", "partition"],
+        plan,
+        summarize,
+        "key string, _segment long, first double, last double, dep double, wd double",
+        combine,
+        "key string, previousBalance double, amountWithdrawn double, amountDeposited double",
+    )
+    got = {r["key"]: r for r in got.collect()}
+    want = {r["key"]: r for r in balance_fold(frame, ["key"], ["offset", "partition"], "balance", plan).collect()}
+    assert set(got) == set(want)
+    for key, r in want.items():
+        for c in ("previousBalance", "amountWithdrawn", "amountDeposited"):
+            assert got[key][c] == pytest.approx(r[c])
