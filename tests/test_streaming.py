@@ -147,3 +147,14 @@ def test_redelivered_record_counted_once_across_batches(spark, landing):
     copies, _ = jobs.copy_topic_stream(spark, landing, work)
     got = copies.read()
     assert got.count() == got.select("partition", "offset").distinct().count()
+
+
+def test_stream_lookup_and_fetch_agree_with_batch_once_inputs_are_complete(spark):
+    """With the staged table (and the count store) fully built before the
+    stream runs, the continuously answered lookups and fetches equal the
+    batch answers."""
+    from keyedflow.plans import streams
+
+    odd = os.path.join(data_root(), "odd")
+    assert_same(streams.stream_lookup_join(spark, odd), tables.lookup_join_intermediate(spark, odd).toPandas())
+    assert_same(streams.stream_window_store_fetch(spark, odd), windowed.window_store_fetch(spark, odd).toPandas())
