@@ -210,14 +210,17 @@ def materialize_window_store(spark: SparkSession, folder: str, name: str = WINDO
 
 def fetch_windows(store: DataFrame, fetches: DataFrame, window_ms: int, retention_ms: int) -> DataFrame:
     """Answer window fetches ``(fetch_id, key, from_ts, to_ts, requested_at)``
-    from a stored window table: one row per readable window of the key that
-    starts within ``[from_ts, to_ts]`` and has a positive count as of
-    ``requested_at``.
+    from a stored window table ``(key, window_start, ts, count)``: one row per
+    readable window of the key that starts within ``[from_ts, to_ts]`` and
+    has a positive count as of ``requested_at``.
 
     A window is readable while ``window_start > requested_at - retention``,
     and it can only hold rows as of the request if it starts by then, so
     every fetch names at most ``retention / window + 1`` candidate windows.
-    They are generated per fetch and equi-joined on ``(key, window_start)``.
+    The count as of the request is read in two bounded parts: whole seconds
+    before the request from a per-second rollup (at most window/1 s rows per
+    candidate), and the request's own second at full resolution.  No request
+    ever scans a whole busy window.
     """
     req_us = F.unix_micros(F.col("requested_at"))
     lo_us = F.greatest(F.unix_micros(F.col("from_ts")), req_us - F.lit(retention_ms * 1000) + F.lit(1))
@@ -237,13 +240,30 @@ def fetch_windows(store: DataFrame, fetches: DataFrame, window_ms: int, retentio
             F.explode(F.sequence(F.col("_first"), F.col("_last"), F.lit(w_us))).alias("_start_us"),
         )
         .withColumn("window_start", F.timestamp_micros(F.col("_start_us")))
+        .withColumn("_req_second", F.floor(req_us / F.lit(1_000_000)).cast("bigint"))
         .drop("_start_us")
     )
-    joined = candidates.join(store, on=["key", "window_start"], how="inner").filter(
-        F.col("ts") <= F.col("requested_at")
+    instants = store.select(
+        "key", "window_start", "ts", "count", F.floor(F.unix_micros(F.col("ts")) / F.lit(1_000_000)).cast("bigint").alias("_second")
     )
-    return joined.groupBy("fetch_id", "key", "window_start").agg(F.sum("count").alias("count")).filter(
-        F.col("count") > 0
+    seconds = instants.groupBy("key", "window_start", "_second").agg(F.sum("count").alias("count"))
+    whole = (
+        candidates.join(seconds, on=["key", "window_start"], how="inner")
+        .filter(F.col("_second") < F.col("_req_second"))
+        .select("fetch_id", "key", "window_start", "count")
+    )
+    partial = (
+        candidates.join(
+            instants.withColumnRenamed("_second", "_req_second"), on=["key", "window_start", "_req_second"], how="inner"
+        )
+        .filter(F.col("ts") <= F.col("requested_at"))
+        .select("fetch_id", "key", "window_start", "count")
+    )
+    return (
+        whole.unionByName(partial)
+        .groupBy("fetch_id", "key", "window_start")
+        .agg(F.sum("count").alias("count"))
+        .filter(F.col("count") > 0)
     )
 
 

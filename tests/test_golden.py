@@ -294,3 +294,20 @@ def test_interval_join_bucket_width_does_not_change_pairs(spark, bucket_ms):
         if lk is not None and lk == rk and abs((lt - rt).total_seconds()) <= 300
     )
     assert got == want
+
+
+def test_window_fetch_counts_only_rows_up_to_the_request(spark, folder):
+    times = [600100, 600500, 600900, 601200, 599000]
+    rows = [("ren1", customer("ren1", balance=1.0), 0, i, at(t)) for i, t in enumerate(times)]
+    land(spark, folder, "customer_input", rows, "customer-input")
+    fetches = [
+        (1, "ren1", at(0), at(900000), at(600500)),
+        (2, "ren1", at(0), at(900000), at(600499)),
+        (3, "ren1", at(0), at(900000), at(601300)),
+    ]
+    spark.createDataFrame(fetches, "fetch_id long, key string, from_ts timestamp, to_ts timestamp, requested_at timestamp").write.parquet(
+        os.path.join(folder, "store_fetches.parquet")
+    )
+    got = {(r["fetch_id"], r["window_start"]): r["count"] for r in windowed.window_store_fetch(spark, folder).collect()}
+    # 599000 is late (its window closed before it arrived) and never counts.
+    assert got == {(1, at(600000)): 2, (2, at(600000)): 1, (3, at(600000)): 4}
