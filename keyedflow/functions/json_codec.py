@@ -8,8 +8,9 @@ delete in a table); everything else is *ok*.  Missing fields and JSON nulls
 decode to SQL null, unknown fields are ignored.
 
 Payloads are parsed once into Spark's VARIANT type (``try_parse_json``),
-which keeps the JSON type of every value, so all checks run on the JVM
-inside whole-stage code generation; no Python touches a record.
+which keeps the JSON type of every value, and once by the typed JSON reader
+(``from_json``), which yields the values; all checks run on the JVM and no
+Python touches a record.
 """
 
 from __future__ import annotations
@@ -90,20 +91,15 @@ def _fits(t: Column, typed: Column, kind: str) -> Column:
     return absent | fits
 
 
-def _typed(variant: Column, path: str, kind: str) -> Column:
-    """The field's value as its SQL type (null when missing or unconvertible)."""
-    if kind == "text":
-        return F.try_variant_get(variant, path, "string")
-    if kind == "int":
-        return F.try_variant_get(variant, path, "int")
-    if kind == "long":
-        return F.try_variant_get(variant, path, "bigint")
-    if kind == "number":
-        return F.try_variant_get(variant, path, "double")
+_SQL_TYPE = {"text": "string", "int": "int", "long": "bigint", "number": "double", "instant": "string"}
+
+
+def _typed(raw: Column, kind: str) -> Column:
+    """A value read by the typed JSON reader, as its SQL type; instants are
+    read as text and accepted only in ISO-8601 UTC form."""
     if kind == "instant":
-        text = F.try_variant_get(variant, path, "string")
-        return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
-    raise ValueError(f"unknown JSON kind {kind!r}")
+        return F.when(raw.rlike(ISO_INSTANT_PATTERN), raw.try_cast("timestamp"))
+    return raw
 
 
 def _all(conds: list[Column]) -> Column:
@@ -114,21 +110,55 @@ def _all(conds: list[Column]) -> Column:
 
 
 _V = "_payload"
+_R = "_record"
+_CORRUPT = "_corrupt"
+
+
+def _reader_schema(fields: list[tuple[str, str, str | None]], nested: str | None) -> str:
+    """DDL of the typed reader for the declared fields (nested object fields
+    as a struct), plus the corrupt-record column."""
+    top, inner = [], []
+    for path, kind, _ in fields:
+        name = path.split(".")[-1]
+        if nested and path.startswith(nested + "."):
+            inner.append(f"`{name}` {_SQL_TYPE[kind]}")
+        else:
+            top.append(f"`{name}` {_SQL_TYPE[kind]}")
+    if nested:
+        top.append(f"`{nested.split('.')[-1]}` struct<{', '.join(inner)}>")
+    return ", ".join([*top, f"`{_CORRUPT}` string"])
+
+
+def _reader_field(path: str) -> Column:
+    parts = path[2:].split(".")
+    col = F.col(_R)
+    for p in parts:
+        col = col.getField(p)
+    return col
 
 
 def _decode(df: DataFrame, value_col: str, fields: list[tuple[str, str, str | None]], nested: str | None) -> DataFrame:
-    """Parse the payload once, type every field once, then derive the status.
+    """Classify and type every payload.
 
-    ``fields`` holds (json path, kind, output column or None).  The parse
-    and the per-field types are separate projections, so each is computed
-    once per record however many checks read it.
+    JSON types come from one VARIANT parse (``schema_of_variant`` of each
+    declared field); values come from one pass of the typed JSON reader.
+    Both are computed once per record in their own projections, and the
+    record is ok only if every declared field has the right JSON type and
+    the typed reader saw no corrupt input.
     """
-    parsed = df.withColumn(_V, F.try_parse_json(F.col(value_col)))
+    parsed = df.withColumn(_V, F.try_parse_json(F.col(value_col))).withColumn(
+        _R,
+        F.from_json(
+            F.col(value_col),
+            _reader_schema(fields, nested),
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        ),
+    )
     v = F.col(_V)
     typed_cols = {}
     for i, (path, kind, _) in enumerate(fields):
         typed_cols[f"_t{i}"] = _json_type(v, path)
-        typed_cols[f"_x{i}"] = _typed(v, path, kind)
+        typed_cols[f"_x{i}"] = _typed(_reader_field(path), kind)
     if nested:
         typed_cols["_tn"] = _json_type(v, nested)
     typed = parsed.withColumns(typed_cols)
@@ -141,7 +171,7 @@ def _decode(df: DataFrame, value_col: str, fields: list[tuple[str, str, str | No
         top_ok.append(tn.isNull() | (tn == F.lit("VOID")) | (tn.startswith("OBJECT") & _all(nested_ok)))
     value = F.col(value_col)
     tombstone = value.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
-    is_object = v.isNotNull() & value.rlike(JSON_OBJECT_START)
+    is_object = v.isNotNull() & value.rlike(JSON_OBJECT_START) & F.col(_R).getField(_CORRUPT).isNull()
     status = (
         F.when(tombstone, F.lit(TOMBSTONE))
         .when(is_object & _all(top_ok), F.lit(OK))
