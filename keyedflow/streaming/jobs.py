@@ -17,6 +17,7 @@ source partition is read in offset order, which a log source guarantees
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,39 +168,63 @@ def latest_live(changes: BatchStore) -> DataFrame:
 SNAPSHOT_SCHEMA = _struct([*[(f.name, f.dataType) for f in RAW_SCHEMA.fields], ("deleted", T.BooleanType())])
 
 
-def compact_stream(spark: SparkSession, source: str, work: str, topic: str = "customer_intermediate", files_per_batch: int = 1) -> BatchStore:
+@dataclass(frozen=True)
+class CompactedLog:
+    """A compacted log kept as periodic snapshots plus the changes since."""
+
+    snapshots: BatchStore
+    changes: BatchStore
+
+
+def _merged(log: CompactedLog, upto: int) -> DataFrame:
+    """Latest row per key (tombstones included) over the newest snapshot
+    taken at or before batch ``upto`` and the changes after it."""
+    taken = [b for b in log.snapshots.committed(before=upto + 1)]
+    base_id = taken[-1] if taken else -1
+    rows = log.changes.read(before=upto + 1).filter(F.col("batch_id") > F.lit(base_id)).drop("batch_id")
+    if taken:
+        base = log.snapshots.read(before=upto + 1).filter(F.col("batch_id") == F.lit(base_id)).drop("batch_id")
+        rows = base.unionByName(rows)
+    return latest_by_key(rows, "key", ARRIVAL)
+
+
+def compact_stream(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    topic: str = "customer_intermediate",
+    files_per_batch: int = 1,
+    snapshot_every: int = 8,
+) -> CompactedLog:
     """Continuously maintain the compacted snapshot of a staged log.
 
-    Every batch writes a new full snapshot under its batch id, built from
-    the previous committed snapshot and the batch's records; the snapshot
-    being read is never overwritten.  Tombstones stay in the snapshot
-    (``deleted``) so an older record arriving later cannot revive a key.
+    Every batch writes its own changes (latest record per key, tombstones
+    flagged ``deleted``); every ``snapshot_every`` batches a compaction
+    writes a new snapshot folder from the previous snapshot and the changes
+    since, never over the snapshot it reads.  Tombstones stay in snapshots so
+    an older record arriving later cannot revive a key.
     """
-    snapshots = BatchStore(spark, f"{work}/snapshots", SNAPSHOT_SCHEMA)
+    log = CompactedLog(
+        BatchStore(spark, f"{work}/snapshots", SNAPSHOT_SCHEMA), BatchStore(spark, f"{work}/changes", SNAPSHOT_SCHEMA)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_customer(batch).filter(F.col("key").isNotNull() & (F.col("status") != F.lit(REJECT)))
         fresh = decoded.withColumn("deleted", F.col("status") == F.lit(TOMBSTONE)).select(*SNAPSHOT_SCHEMA.fieldNames())
-        done = snapshots.committed(before=batch_id)
-        previous = (
-            snapshots.read(before=batch_id).filter(F.col("batch_id") == F.lit(done[-1])).drop("batch_id")
-            if done
-            else None
-        )
-        merged = fresh if previous is None else previous.unionByName(fresh)
-        snapshots.write(latest_by_key(merged, "key", ARRIVAL), batch_id)
+        log.changes.write(latest_by_key(fresh, "key", ARRIVAL), batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            log.snapshots.write(_merged(log, batch_id), batch_id)
 
     run_to_end(topic_stream(spark, source, topic, files_per_batch), handle, f"{work}/checkpoint", "compact")
-    return snapshots
+    return log
 
 
-def current_snapshot(snapshots: BatchStore) -> DataFrame:
-    """The newest committed snapshot's live rows."""
-    done = snapshots.committed()
+def current_snapshot(log: CompactedLog) -> DataFrame:
+    """The compacted log as of the last committed batch: live rows only."""
+    done = log.changes.committed()
     if not done:
-        return snapshots.read().drop("batch_id", "deleted")
-    rows = snapshots.read().filter(F.col("batch_id") == F.lit(done[-1]))
-    return rows.filter(~F.col("deleted")).drop("batch_id", "deleted")
+        return log.changes.read().drop("batch_id", "deleted")
+    return _merged(log, done[-1]).filter(~F.col("deleted")).drop("deleted")
 
 
 # ---------------------------------------------------------------- counts and folds
@@ -425,7 +450,7 @@ def customer_account_join_stream(
 LOOKUP_SCHEMA = CUSTOMER_RECORD_SCHEMA
 
 
-def lookup_join_stream(spark: SparkSession, source: str, work: str, snapshots: BatchStore, files_per_batch: int = 1) -> BatchStore:
+def lookup_join_stream(spark: SparkSession, source: str, work: str, snapshots: CompactedLog, files_per_batch: int = 1) -> BatchStore:
     """Enrich the customer stream from the staged-customer table as it is
     when each batch runs: the newest committed snapshot is re-read for every
     batch and broadcast after a size check."""

@@ -90,12 +90,16 @@ def test_latest_table_and_counts_resume_exactly(spark, landing):
     assert_same(got, counts.fanned_count_by_key(spark, odd).toPandas())
 
 
-def test_compaction_resumes_exactly(spark, landing):
+@pytest.mark.parametrize("every", [1, 2, 3])
+def test_compaction_resumes_exactly(spark, landing, every):
     work = tempfile.mkdtemp(prefix="keyedflow-work-")
-    snaps = _run_in_two_steps(
-        landing, lambda: jobs.compact_stream(spark, landing, work), topics=("customer_intermediate",)
+    log = _run_in_two_steps(
+        landing,
+        lambda: jobs.compact_stream(spark, landing, work, snapshot_every=every),
+        topics=("customer_intermediate",),
     )
-    got = jobs.current_snapshot(snaps).select("key", "value", "partition", "offset", "ts")
+    assert len(log.snapshots.committed()) == PARTS // every
+    got = jobs.current_snapshot(log).select("key", "value", "partition", "offset", "ts")
     assert_same(got, tables.compact_intermediate_topic(spark, os.path.join(data_root(), "odd")).toPandas())
 
 
