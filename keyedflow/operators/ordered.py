@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.ml.feature import Bucketizer
 
 SEG = "_segment"
 
@@ -38,20 +39,28 @@ DEFAULT_ROWS_PER_SEGMENT = 4_000_000
 
 @dataclass(frozen=True)
 class SegmentPlan:
-    """How to cut the leading order column into contiguous segments."""
+    """How to cut the leading order column into contiguous segments.
+
+    Either equal-width (``origin``, ``width``) or, when ``splits`` is set,
+    equal-frequency: the interior boundaries come from approximate
+    quantiles, so every segment holds about the same number of rows however
+    unevenly the order column is spread.
+    """
 
     lead: str
     origin: int = 0
     width: int = 1 << 62
     segments: int = 1
+    splits: tuple[float, ...] = ()
 
     @staticmethod
     def of(df: DataFrame, lead: str, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> "SegmentPlan":
-        """Size segments from the lead column's range and row count.
+        """Size segments from the lead column's row count and distribution.
 
         ``lead`` is a numeric column, or a timestamp (cut on epoch
         milliseconds).  Run it on the source table, before costly steps: only
-        the lead column is read.
+        the lead column is read.  The number of boundaries brought to the
+        driver is bounded by ``rows / rows_per_segment``.
         """
         lead_expr = _lead_expr(df, lead)
         row = df.agg(F.min(lead_expr).alias("lo"), F.max(lead_expr).alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -59,15 +68,27 @@ class SegmentPlan:
             return SegmentPlan(lead)
         segments = max(1, math.ceil(row["n"] / rows_per_segment))
         width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / segments))
-        return SegmentPlan(lead, int(row["lo"]), int(width), segments)
+        if segments == 1:
+            return SegmentPlan(lead, int(row["lo"]), int(width), 1)
+        probs = [i / segments for i in range(1, segments)]
+        bounds = df.select(lead_expr.cast("double").alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * segments))
+        return SegmentPlan(lead, int(row["lo"]), int(width), segments, tuple(sorted(set(bounds))))
 
     @property
     def single(self) -> bool:
         """All rows fit one segment: one level suffices (no cross-segment step)."""
         return self.segments <= 1
 
-    def column(self, df: DataFrame) -> Column:
-        return F.floor((_lead_expr(df, self.lead) - F.lit(self.origin)) / F.lit(self.width)).cast("bigint")
+    def assign(self, df: DataFrame) -> DataFrame:
+        """``df`` with its segment number in column ``_segment``."""
+        if not self.splits:
+            lead = _lead_expr(df, self.lead)
+            return df.withColumn(SEG, F.floor((lead - F.lit(self.origin)) / F.lit(self.width)).cast("bigint"))
+        bucketizer = Bucketizer(
+            splits=[-math.inf, *self.splits, math.inf], inputCol="_lead", outputCol=SEG, handleInvalid="keep"
+        )
+        with_lead = df.withColumn("_lead", _lead_expr(df, self.lead).cast("double"))
+        return bucketizer.transform(with_lead).withColumn(SEG, F.col(SEG).cast("bigint")).drop("_lead")
 
 
 def _lead_expr(df: DataFrame, lead: str) -> Column:
@@ -98,7 +119,7 @@ def running_max(
     if plan.single:
         inner = Window.partitionBy(*group).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out, F.max(value).over(inner))
-    seg = df.withColumn(SEG, plan.column(df))
+    seg = plan.assign(df)
     inner = Window.partitionBy(*group, SEG).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
     local = seg.withColumn("_local_max", F.max(value).over(inner))
     before = Window.partitionBy(*group).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +139,7 @@ def running_max(
 def _segment_steps(df: DataFrame, group: Sequence[str], order: Sequence[str], balance: str, plan: SegmentPlan) -> DataFrame:
     """Rows with their segment and the balance step from the previous row of
     the same (group, segment); the first row of a segment has a null step."""
-    seg = df.withColumn(SEG, plan.column(df))
+    seg = plan.assign(df)
     keys = list(group) if plan.single else [*group, SEG]
     inner = Window.partitionBy(*keys).orderBy(*_order(order))
     return seg.withColumn("_step", F.col(balance) - F.lag(balance).over(inner))
@@ -252,7 +273,7 @@ def running_count(
     row, in ``order``."""
     if plan.single:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*_order(order))).cast("bigint"))
-    seg = df.withColumn(SEG, plan.column(df))
+    seg = plan.assign(df)
     inner = Window.partitionBy(*group, SEG).orderBy(*_order(order))
     local = seg.withColumn("_local_n", F.row_number().over(inner))
     before = Window.partitionBy(*group).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
@@ -293,7 +314,7 @@ def ordered_fold(
     state) runs in parallel over a hot key.  Each call sees at most one
     segment's rows or one group's segment summaries.
     """
-    seg = df.withColumn(SEG, plan.column(df))
+    seg = plan.assign(df)
     order_cols = list(order)
 
     def per_segment(pdf):

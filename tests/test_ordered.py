@@ -122,10 +122,22 @@ def test_segment_plan_sizes_from_data(spark):
     df = spark.range(0, 1000).withColumnRenamed("id", "offset")
     plan = SegmentPlan.of(df, "offset", rows_per_segment=100)
     assert plan.origin == 0
-    segments = df.select(plan.column(df).alias("s")).distinct().count()
+    segments = plan.assign(df).select("_segment").distinct().count()
     assert 9 <= segments <= 11
 
 
+def test_segments_hold_even_row_counts_on_uneven_offsets(spark):
+    """Nine tenths of the offsets crowd into a sliver of the range; every
+    segment still holds about the requested number of rows."""
+    dense = spark.range(0, 9000).selectExpr("id + 1000000 AS offset")
+    sparse = spark.range(0, 1000).selectExpr("id * 1000000000 AS offset")
+    df = dense.unionByName(sparse)
+    plan = SegmentPlan.of(df, "offset", rows_per_segment=500)
+    sizes = [r["count"] for r in plan.assign(df).groupBy("_segment").count().collect()]
+    assert sum(sizes) == 10000
+    assert max(sizes) <= 750
+
+
 def test_user_defined_fold_matches_built_in(frame):
     """The balance fold written as pandas summaries equals the built-in one."""
     import pandas as pd
