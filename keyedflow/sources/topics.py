@@ -57,11 +57,16 @@ def read_topic_stream(
 def spread_for_parsing(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the scan
     yields fewer splits than the cluster has cores (a few large, unsplittable
-    files).  A large log already scans in many splits and is left as is."""
+    files).  A large log already scans in many splits and is left as is.
+
+    Rows are spread by their record id, so copies of a record land together
+    and the later de-duplication needs no second shuffle.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    ids = [c for c in RECORD_ID if c in df.columns]
+    return df.repartition(cores, *ids) if len(ids) == len(RECORD_ID) else df.repartition(cores)
 
 
 def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:
