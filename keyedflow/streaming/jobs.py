@@ -124,8 +124,9 @@ ROUTED_SCHEMA = _struct([("out_topic", T.StringType())] + [(f.name, f.dataType)
 
 
 def route_topic_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> BatchStore:
-    """Continuously route keyed customer records to their branch topic."""
-    routed = BatchStore(spark, f"{work}/routed", ROUTED_SCHEMA)
+    """Continuously route keyed customer records to their branch topic; each
+    batch writes one folder per output topic (``out_topic=k-output`` ...)."""
+    routed = BatchStore(spark, f"{work}/routed", ROUTED_SCHEMA, partition_by=["out_topic"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed.write(route(batch), batch_id)

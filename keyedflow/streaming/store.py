@@ -3,7 +3,8 @@
 A streaming job writes each micro-batch's output under its batch id
 (``<root>/data/batch_id=N``) and then a commit marker
 (``<root>/_commits/batch=N``).  A replayed batch overwrites its own folder
-and marker, so replaying changes nothing; readers take only batches with a
+and marker, so replaying changes nothing; ``partition_by`` splits each
+batch further, e.g. one folder per output topic; readers take only batches with a
 marker, so they never see a half-written batch.  Views over the store (the
 latest row per key, or the sum of per-batch deltas) are ordinary DataFrame
 queries over the committed batches.
@@ -23,10 +24,11 @@ from keyedflow.operators.tables import latest_by_key
 class BatchStore:
     """Per-batch outputs of one streaming job, under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = list(partition_by)
 
     @property
     def data_dir(self) -> str:
@@ -38,7 +40,10 @@ class BatchStore:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows, then mark the batch committed."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.data_dir}/batch_id={batch_id}")
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.data_dir}/batch_id={batch_id}")
         marker = self.spark.createDataFrame([(int(batch_id),)], "committed_batch long")
         marker.write.mode("overwrite").parquet(f"{self.commit_dir}/batch={batch_id}")
 
