@@ -109,3 +109,68 @@ def test_for_each_visits_every_record(spark, folder):
     records.for_each_record_job(spark, folder, action)
     distinct = spark.read.parquet(os.path.join(folder, "customer_input.parquet")).distinct().count()
     assert seen.value == distinct
+
+
+def _last_per(df, group, order=("offset", "partition")):
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*group).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+@pytest.mark.parametrize("which", ["by_key", "by_account_number", "fanned", "fanned_copies"])
+def test_count_jobs_publish_table_and_log_updates(spark, folder, which):
+    from keyedflow.plans import jobs
+
+    log = _out("count-log")
+    table = jobs.count_job(spark, folder, which, log, name=f"t_{which}")
+    total = table.agg(F.sum("count")).first()[0]
+    assert spark.read.text(log).count() == total
+    assert spark.table(f"t_{which}").count() == table.count()
+
+
+def test_movement_and_window_jobs_changelogs_end_in_the_tables(spark, folder):
+    from keyedflow.plans import jobs
+
+    log = _out("movement-log")
+    table = jobs.movements_job(spark, folder, log, name="t_movements")
+    last = _last_per(spark.read.parquet(log), ["key"]).select("key", "previousBalance", "amountWithdrawn", "amountDeposited")
+    assert_same(last, table.toPandas())
+
+    cl, lines = _out("window-log"), _out("window-lines")
+    view = jobs.windowed_count_job(spark, folder, cl, lines, retention_ms=None, name="t_windows")
+    last = _last_per(spark.read.parquet(cl), ["key", "window_start"]).select("key", "window_start", "window_end", "count")
+    assert_same(last, view.toPandas())
+    first_line = spark.read.text(lines).first()["value"]
+    assert first_line.startswith("[") and "] => " in first_line
+
+    kept = jobs.windowed_count_job(spark, folder, _out("w2"), _out("w3"), name="t_windows_kept")
+    assert 0 < kept.count() < view.count()
+
+
+def test_highest_balance_jobs_changelog_ends_in_the_winner(spark, folder):
+    from keyedflow.plans import jobs
+
+    cl, lines = _out("best-log"), _out("best-lines")
+    table = jobs.highest_balance_job(spark, folder, cl, lines, name="t_best")
+    log = spark.read.parquet(cl)
+    last = _last_per(log, ["key"], ("at_offset", "at_partition")).drop("at_offset", "at_partition")
+    assert_same(last.select(*table.columns), table.toPandas())
+    wcl = _out("wbest-log")
+    wtable = jobs.windowed_highest_balance_job(spark, folder, wcl, name="t_wbest")
+    wlast = _last_per(spark.read.parquet(wcl), ["key", "window_start"], ("at_offset", "at_partition"))
+    assert_same(wlast.select(*wtable.columns), wtable.toPandas())
+
+
+def test_cogroup_and_join_log_jobs(spark, folder):
+    from keyedflow.plans import joins, jobs
+
+    cl = _out("kb-log")
+    table = jobs.cogroup_job(spark, folder, cl, name="t_kb")
+    last = _last_per(spark.read.parquet(cl), ["key"]).select("key", "previousBalance", "amountWithdrawn", "amountDeposited")
+    assert_same(last, table.toPandas())
+    wl = _out("wm-log")
+    jobs.windowed_movements_job(spark, folder, wl, name="t_wm")
+    lines = _out("join-lines")
+    jobs.joined_records_log_job(spark, folder, lines)
+    assert spark.read.text(lines).count() == joins.customer_account_join(spark, folder).count()
