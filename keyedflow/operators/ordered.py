@@ -55,24 +55,23 @@ class SegmentPlan:
 
     @staticmethod
     def of(df: DataFrame, lead: str, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> "SegmentPlan":
-        """Size segments from the lead column's row count and distribution.
+        """Size segments from the row count and the lead column's distribution.
 
         ``lead`` is a numeric column, or a timestamp (cut on epoch
-        milliseconds).  Run it on the source table, before costly steps: only
-        the lead column is read.  The number of boundaries brought to the
-        driver is bounded by ``rows / rows_per_segment``.
+        milliseconds).  Run it on the source table, before costly steps: the
+        count reads only file metadata, and the quantiles (needed only when
+        there is more than one segment) read only the lead column.  The
+        number of boundaries brought to the driver is bounded by
+        ``rows / rows_per_segment``.
         """
-        lead_expr = _lead_expr(df, lead)
-        row = df.agg(F.min(lead_expr).alias("lo"), F.max(lead_expr).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if row is None or row["n"] == 0 or row["lo"] is None:
-            return SegmentPlan(lead)
-        segments = max(1, math.ceil(row["n"] / rows_per_segment))
-        width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / segments))
+        n = df.count()
+        segments = max(1, math.ceil(n / rows_per_segment))
         if segments == 1:
-            return SegmentPlan(lead, int(row["lo"]), int(width), 1)
+            return SegmentPlan(lead)
         probs = [i / segments for i in range(1, segments)]
+        lead_expr = _lead_expr(df, lead)
         bounds = df.select(lead_expr.cast("double").alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * segments))
-        return SegmentPlan(lead, int(row["lo"]), int(width), segments, tuple(sorted(set(bounds))))
+        return SegmentPlan(lead, segments=segments, splits=tuple(sorted(set(bounds))))
 
     @property
     def single(self) -> bool:
