@@ -132,3 +132,24 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY accountNumber ORDER BY "offset" DESC, "partition" DESC) AS rn
   FROM ok_customers WHERE accountNumber IS NOT NULL)
 SELECT accountNumber, customerId, lastBankBalance, ts, "partition", "offset" FROM ranked WHERE rn = 1"""
+
+
+def joint_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account numbers carried by more than one customer id, with how many
+    customers share each and how many records name it, for reconciling
+    shared accounts."""
+    rows = ok_customers(
+        topic_log(spark, folder, CUSTOMER_TOPIC), ["partition", "offset", "customerId", "accountNumber"]
+    ).filter(F.col("accountNumber").isNotNull() & F.col("customerId").isNotNull())
+    per_pair = rows.groupBy("accountNumber", "customerId").agg(F.count(F.lit(1)).alias("records"))
+    return (
+        per_pair.groupBy("accountNumber")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("records").alias("records"))
+        .filter(F.col("customers") > 1)
+    )
+
+
+JOINT_ACCOUNTS_SQL = f"""WITH {OK_CUSTOMERS_CTE}
+SELECT accountNumber, count(DISTINCT customerId) AS customers, count(*) AS records
+FROM ok_customers WHERE accountNumber IS NOT NULL AND customerId IS NOT NULL
+GROUP BY accountNumber HAVING count(DISTINCT customerId) > 1"""

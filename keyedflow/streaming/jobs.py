@@ -38,14 +38,27 @@ MOVEMENTS = ["previousBalance", "amountWithdrawn", "amountDeposited"]
 ARRIVAL = ["offset", "partition"]
 
 
-def topic_stream(spark: SparkSession, folder: str, topic: str, files_per_batch: int = 1) -> DataFrame:
+# How far apart in event time redelivered copies may land and still be
+# dropped; None keeps every record id in state (exact, unbounded state).
+DEDUPE_WITHIN: str | None = None
+
+
+def topic_stream(
+    spark: SparkSession, folder: str, topic: str, files_per_batch: int = 1, dedupe_within: str | None = None
+) -> DataFrame:
     """The landed files of ``topic`` (``<topic>*.parquet`` in ``folder``) as
     a stream, oldest first, without redelivered copies.
 
     De-duplication keeps the ids of records already seen in the query's
-    state store, so a copy landing in a later batch is still dropped.
+    state store, so a copy landing in a later batch is still dropped.  With
+    ``dedupe_within`` (e.g. ``"1 day"``; default ``DEDUPE_WITHIN``) ids are
+    kept only that long in event time, which bounds the state; copies are
+    equal in every column, event time included, so they are still matched.
     """
     stream = read_topic_stream(spark, folder, f"{topic}*.parquet", files_per_batch)
+    horizon = dedupe_within or DEDUPE_WITHIN
+    if horizon:
+        return stream.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
     return stream.dropDuplicates(["partition", "offset"])
 
 

@@ -43,6 +43,7 @@ CASES = [
     (counts.count_store_listing, counts.COUNT_STORE_LISTING_SQL),
     (counts.fanned_highest_balance, counts.FANNED_HIGHEST_BALANCE_SQL),
     (counts.latest_balance_per_account, counts.LATEST_BALANCE_PER_ACCOUNT_SQL),
+    (counts.joint_accounts, counts.JOINT_ACCOUNTS_SQL),
     (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
     (movements.balance_changelog_rows, movements.BALANCE_CHANGELOG_SQL),
     (movements.cogroup_k_b_movements, movements.COGROUP_K_B_MOVEMENTS_SQL),

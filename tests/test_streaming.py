@@ -162,3 +162,15 @@ def test_stream_lookup_and_fetch_agree_with_batch_once_inputs_are_complete(spark
     odd = os.path.join(data_root(), "odd")
     assert_same(streams.stream_lookup_join(spark, odd), tables.lookup_join_intermediate(spark, odd).toPandas())
     assert_same(streams.stream_window_store_fetch(spark, odd), windowed.window_store_fetch(spark, odd).toPandas())
+
+
+def test_bounded_deduplication_keeps_results_exact(spark, landing, monkeypatch):
+    """With de-duplication state bounded to a day of event time, a copy
+    landing later is still dropped and no original record is lost."""
+    from keyedflow.plans import records
+
+    monkeypatch.setattr(jobs, "DEDUPE_WITHIN", "1 day")
+    work = tempfile.mkdtemp(prefix="keyedflow-work-")
+    copies, _ = _run_in_two_steps(landing, lambda: jobs.copy_topic_stream(spark, landing, work))
+    got = copies.read().drop("batch_id")
+    assert_same(got, records.copy_customer_topic(spark, os.path.join(data_root(), "odd")).toPandas())
