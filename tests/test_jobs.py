@@ -174,3 +174,17 @@ def test_cogroup_and_join_log_jobs(spark, folder):
     lines = _out("join-lines")
     jobs.joined_records_log_job(spark, folder, lines)
     assert spark.read.text(lines).count() == joins.customer_account_join(spark, folder).count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, folder, capsys):
+    from keyedflow.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "balance_movements" in listed and "stage_customers" not in listed
+    out = _out("cli")
+    assert main(["run", "fanned_count_by_key", folder, "--out", out]) == 0
+    from keyedflow.plans import counts
+
+    assert_same(spark.read.parquet(out), counts.fanned_count_by_key(spark, folder).toPandas())
+    assert main(["run", "no_such_job", folder]) == 2
