@@ -199,7 +199,8 @@ def hourly_count_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("count"))
 
 
-HOURLY_COUNT_BY_BRANCH_SQL = f"""SELECT {BRANCH_SQL} AS branch, date_trunc('hour', ts) AS window_start, count(*) AS count
+HOURLY_COUNT_BY_BRANCH_SQL = f"""SELECT {BRANCH_SQL} AS branch,
+       to_timestamp(0) + to_milliseconds((epoch_ms(ts) // 3600000) * 3600000) AS window_start, count(*) AS count
 FROM (SELECT DISTINCT key, value, "partition", "offset", ts FROM customer_input) WHERE key IS NOT NULL
 GROUP BY 1, 2"""
 
