@@ -74,21 +74,15 @@ def _json_type(variant: Column, path: str) -> Column:
 
 
 def _fits(t: Column, typed: Column, kind: str) -> Column:
-    """Whether a field of JSON type ``t`` (typed value ``typed``) is well formed."""
+    """Whether a text or instant field of JSON type ``t`` (typed value
+    ``typed``) is well formed: absent, JSON null, or a JSON string (that
+    parses as an ISO-8601 instant, for instants)."""
     absent = t.isNull() | (t == F.lit("VOID"))
     if kind == "text":
-        fits = t == F.lit("STRING")
-    elif kind == "int":
-        fits = (t == F.lit("BIGINT")) & typed.isNotNull()
-    elif kind == "long":
-        fits = t == F.lit("BIGINT")
-    elif kind == "number":
-        fits = (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | t.startswith("DECIMAL")
-    elif kind == "instant":
-        fits = (t == F.lit("STRING")) & typed.isNotNull()
-    else:
-        raise ValueError(f"unknown JSON kind {kind!r}")
-    return absent | fits
+        return absent | (t == F.lit("STRING"))
+    if kind == "instant":
+        return absent | ((t == F.lit("STRING")) & typed.isNotNull())
+    raise ValueError(f"no JSON type check for kind {kind!r}")
 
 
 _SQL_TYPE = {"text": "string", "int": "int", "long": "bigint", "number": "double", "instant": "string"}
@@ -109,6 +103,9 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
+# Field kinds whose JSON type the typed reader cannot check.
+_NEEDS_JSON_TYPE = ("text", "instant")
+
 _V = "_payload"
 _R = "_record"
 _CORRUPT = "_corrupt"
@@ -140,38 +137,45 @@ def _reader_field(path: str) -> Column:
 def _decode(df: DataFrame, value_col: str, fields: list[tuple[str, str, str | None]], nested: str | None) -> DataFrame:
     """Classify and type every payload.
 
-    JSON types come from one VARIANT parse (``schema_of_variant`` of each
-    declared field); values come from one pass of the typed JSON reader.
-    Both are computed once per record in their own projections, and the
-    record is ok only if every declared field has the right JSON type and
-    the typed reader saw no corrupt input.
+    Values come from one pass of the typed JSON reader, which already
+    rejects (flags as corrupt) a wrongly typed number, integer or nested
+    object.  The reader turns any JSON value into text, though, so text and
+    instant fields are checked against their JSON type from one VARIANT
+    parse (``schema_of_variant``), which also rejects input that is not a
+    single well-formed JSON value.  Each is computed once per record in its
+    own projection.
     """
-    parsed = df.withColumn(_V, F.try_parse_json(F.col(value_col))).withColumn(
+    # The payload is parsed wrapped in brackets, as a one-element array: a
+    # parser stops after the first complete value, so trailing garbage or a
+    # second value would otherwise pass unnoticed.  Element 0 is the record.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+    parsed = df.withColumn(_V, wrapped).withColumn(
         _R,
         F.from_json(
             F.col(value_col),
             _reader_schema(fields, nested),
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false"},
         ),
     )
     v = F.col(_V)
     typed_cols = {}
     for i, (path, kind, _) in enumerate(fields):
-        typed_cols[f"_t{i}"] = _json_type(v, path)
+        if kind in _NEEDS_JSON_TYPE:
+            typed_cols[f"_t{i}"] = _json_type(v, "$[0]" + path[1:])
         typed_cols[f"_x{i}"] = _typed(_reader_field(path), kind)
-    if nested:
-        typed_cols["_tn"] = _json_type(v, nested)
     typed = parsed.withColumns(typed_cols)
-    top_ok, nested_ok = [], []
-    for i, (path, kind, _) in enumerate(fields):
-        ok = _fits(F.col(f"_t{i}"), F.col(f"_x{i}"), kind)
-        (nested_ok if nested and path.startswith(nested + ".") else top_ok).append(ok)
-    if nested:
-        tn = F.col("_tn")
-        top_ok.append(tn.isNull() | (tn == F.lit("VOID")) | (tn.startswith("OBJECT") & _all(nested_ok)))
+    top_ok = [
+        _fits(F.col(f"_t{i}"), F.col(f"_x{i}"), kind)
+        for i, (_, kind, _) in enumerate(fields)
+        if kind in _NEEDS_JSON_TYPE
+    ]
     value = F.col(value_col)
-    tombstone = value.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
-    is_object = v.isNotNull() & value.rlike(JSON_OBJECT_START) & F.col(_R).getField(_CORRUPT).isNull()
+    record = F.variant_get(v, "$[0]", "variant")
+    single = F.variant_get(v, "$[1]", "variant").isNull()
+    tombstone = value.isNull() | F.coalesce(F.is_variant_null(record), F.lit(False))
+    is_object = (
+        record.isNotNull() & single & value.rlike(JSON_OBJECT_START) & F.col(_R).getField(_CORRUPT).isNull()
+    )
     status = (
         F.when(tombstone, F.lit(TOMBSTONE))
         .when(is_object & _all(top_ok), F.lit(OK))

@@ -178,6 +178,16 @@ DECODE_CASES = [
     (" null ", "tombstone", None),
     (None, "tombstone", None),
     ("", "reject", None),
+    ('{"name":"a","accountDetails":{"lastBankBalance":"NaN"}}', "reject", None),
+    ('{"name":"a","accountDetails":{"lastBankBalance":"12"}}', "reject", None),
+    ('{"name":"a","accountDetails":{"accountNumber":1.5}}', "reject", None),
+    ('{"name":"a","accountDetails":5}', "reject", None),
+    ('{"name":"a","accountDetails":{"customerId":9}}', "reject", None),
+    ('{"name":"a","age":30} trailing', "reject", None),
+    ('{"name":"a"},{"name":"b"}', "reject", None),
+    ('  {"name":"a","age":30}  ', "ok", 30),
+    ('{"name":"a","age":30,"age":31}', "reject", None),
+    ('{"name":"a","age":null,"accountDetails":{"lastBankBalance":12}}', "ok", None),
 ]
 
 
