@@ -63,7 +63,6 @@ CUSTOMER_COLUMNS = [
     "accountLastUsed",
 ]
 ACCOUNT_COLUMNS = [f.column for f in ACCOUNT_FIELDS]
-ACCOUNT_DETAIL_COLUMNS = CUSTOMER_COLUMNS[3:]
 
 
 def _json_type(variant: Column, path: str) -> Column:

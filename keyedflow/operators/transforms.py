@@ -96,11 +96,6 @@ def add_placeholder_copy(df: DataFrame, now: dt.datetime | Column | None = None)
     )
 
 
-def with_branch(df: DataFrame, key_col: str = "key") -> DataFrame:
-    """Label each record with its routing branch (first matching key initial)."""
-    return df.withColumn("branch", branch_of(F.col(key_col)))
-
-
 def route(df: DataFrame, key_col: str = "key") -> DataFrame:
     """Route every keyed record to exactly one output topic by its branch.
 

@@ -29,12 +29,9 @@ from keyedflow.plans.inputs import (
 )
 from keyedflow.session import fresh_location
 from keyedflow.plans.reference_ctes import DECODED_ACCOUNTS_CTE, DECODED_CUSTOMERS_CTE, OK_CUSTOMERS_CTE, decoded_customers_cte
-from keyedflow.sources.sinks import write_keyed_topic, write_table, write_text_lines
+from keyedflow.sources.sinks import write_json_lines, write_keyed_topic, write_table, write_text_lines
 from keyedflow.sources.topics import redelivered_records, scan_topics
 
-DECODED_CUSTOMER_COLUMNS = RECORD_COLUMNS + ["status"] + CUSTOMER_COLUMNS
-
-
 def decode_customer_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct customer record, classified ok / tombstone / reject, with typed fields."""
     return decoded_customers(topic_log(spark, folder, CUSTOMER_TOPIC))
@@ -225,7 +222,7 @@ def encode_customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_customer_profiles_job(spark: SparkSession, folder: str, output: str) -> str:
     """Write the profiles as JSON lines."""
-    return write_text_lines(encode_customer_profiles(spark, folder), "json", output)
+    return write_json_lines(encode_customer_profiles(spark, folder), "json", output)
 
 
 TOPIC_PARTITIONS = 3

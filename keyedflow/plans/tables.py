@@ -125,9 +125,6 @@ SELECT key, "partition", "offset", ts, customerId, name, age, accountNumber, las
 FROM live"""
 
 
-ENRICHED_COLUMNS = CUSTOMER_RECORD_COLUMNS
-
-
 def _enrich(stream: DataFrame, table: DataFrame) -> DataFrame:
     """Left id, upper-cased left name, right age, left account."""
     right = table.select("key", F.col("age").alias("_table_age"))

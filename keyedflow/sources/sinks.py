@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,9 +44,3 @@ def write_keyed_topic(df: DataFrame, path: str) -> str:
     return write_table(df.repartition("partition"), path, ["partition"])
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)

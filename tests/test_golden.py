@@ -12,7 +12,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyedflow.functions.json_codec import decode_account, decode_customer
 from keyedflow.plans import counts, joins, movements, records, routing, tables, windowed
