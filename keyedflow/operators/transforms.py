@@ -52,6 +52,15 @@ def with_values(df: DataFrame, **values: Column | object) -> DataFrame:
     return df.withColumns({k: v if isinstance(v, Column) else F.lit(v) for k, v in values.items()})
 
 
+def map_records(df: DataFrame, key: Column, **values: Column | object) -> DataFrame:
+    """Replace key and value columns in one projection (``map``): every new
+    expression sees the record as it was, not the partly updated one."""
+    replaced = {"key": key, **{k: v if isinstance(v, Column) else F.lit(v) for k, v in values.items()}}
+    return df.select(*[replaced.pop(c).alias(c) if c in replaced else F.col(c) for c in df.columns], *[
+        v.alias(k) for k, v in replaced.items()
+    ])
+
+
 def rekey(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
     """Replace the key with an expression of the record (``selectKey``)."""
     return df.withColumn(name, key)

@@ -12,6 +12,7 @@ from keyedflow.operators.transforms import (
     fan_out_case,
     keep,
     keep_not,
+    map_records,
     merge,
     peek,
     rekey,
@@ -110,3 +111,9 @@ def test_peek_sees_every_row_once_and_changes_nothing(spark):
     out = peek(df, count).collect()
     assert sorted(r["offset"] for r in out) == list(range(6))
     assert seen.value == 6
+
+
+def test_map_records_sees_the_old_record(spark):
+    df = spark.createDataFrame([("kai1", "kai", 30)], "key string, name string, age int")
+    out = map_records(df, F.upper("name"), name=F.col("key"), age=20, flag=True).first()
+    assert (out["key"], out["name"], out["age"], out["flag"]) == ("KAI", "kai1", 20, True)
