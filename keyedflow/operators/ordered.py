@@ -233,6 +233,17 @@ def balance_changelog(
     equals ``balance_fold``.
     """
     rows = df.filter(F.col(balance).isNotNull())
+    if plan.single:
+        ordered_rows = Window.partitionBy(*group).orderBy(*_order(order))
+        upto = ordered_rows.rowsBetween(Window.unboundedPreceding, 0)
+        step = F.col(balance) - F.coalesce(F.lag(balance).over(ordered_rows), F.lit(0.0))
+        with_step = rows.withColumn("_step", step)
+        return (
+            with_step.withColumn("previousBalance", F.col(balance))
+            .withColumn("amountWithdrawn", F.sum(F.greatest(-F.col("_step"), F.lit(0.0))).over(upto))
+            .withColumn("amountDeposited", F.sum(F.greatest(F.col("_step"), F.lit(0.0))).over(upto))
+            .drop("_step")
+        )
     steps = _segment_steps(rows, group, order, balance, plan)
     summaries = _segment_summaries(steps, group, order, balance)
     before = Window.partitionBy(*group).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
