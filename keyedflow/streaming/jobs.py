@@ -38,6 +38,10 @@ MOVEMENTS = ["previousBalance", "amountWithdrawn", "amountDeposited"]
 ARRIVAL = ["offset", "partition"]
 
 
+# Batches between snapshots of a store's view (latest state per key, or
+# totals), so continuing a state never rereads the whole history.
+CONSOLIDATE_EVERY = 16
+
 # How far apart in event time redelivered copies may land and still be
 # dropped; None keeps every record id in state (exact, unbounded state).
 DEDUPE_WITHIN: str | None = None
@@ -253,7 +257,9 @@ def count_store_stream(spark: SparkSession, source: str, work: str, files_per_ba
     Each batch writes its count deltas; the listing is their sum over
     committed batches, so readers only ever see whole batches.
     """
-    deltas = BatchStore(spark, f"{work}/counts", COUNT_SCHEMA)
+    deltas = BatchStore(
+        spark, f"{work}/counts", COUNT_SCHEMA, view=("totals", ["key"], "count"), consolidate_every=CONSOLIDATE_EVERY
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = decode_customer(batch).filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
@@ -292,7 +298,9 @@ def balance_store_stream(spark: SparkSession, source: str, work: str, files_per_
     After each batch the changed keys' states are upserted under the batch
     id; ``store.latest(["key"])`` is the named view of the table.
     """
-    store = BatchStore(spark, f"{work}/movements", MOVEMENT_SCHEMA)
+    store = BatchStore(
+        spark, f"{work}/movements", MOVEMENT_SCHEMA, view=("latest", ["key"]), consolidate_every=CONSOLIDATE_EVERY
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = decode_customer(batch).filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
@@ -307,6 +315,19 @@ def balance_store_stream(spark: SparkSession, source: str, work: str, files_per_
 
 
 STREAM_TIME_SCHEMA = _struct([("partition", T.IntegerType()), ("stream_time", T.TimestampType())])
+WINDOW_INSTANT = ["key", "window_start", "window_end", "ts"]
+
+
+def _stream_times(spark: SparkSession, work: str) -> BatchStore:
+    """Per source partition, the stream time after each batch (it never
+    decreases, so the latest row is the maximum)."""
+    return BatchStore(
+        spark,
+        f"{work}/stream_times",
+        STREAM_TIME_SCHEMA,
+        view=("latest", ["partition"]),
+        consolidate_every=CONSOLIDATE_EVERY,
+    )
 
 
 def _accepted(rows: DataFrame, times: BatchStore, batch_id: int, window_ms: int, grace_ms: int) -> DataFrame:
@@ -340,8 +361,14 @@ def windowed_count_stream(
     answer what it held at any moment.  Only per-partition stream times are
     carried as state, and windows never wait in memory for closing.
     """
-    counts = BatchStore(spark, f"{work}/window_counts", WINDOW_COUNT_SCHEMA)
-    times = BatchStore(spark, f"{work}/stream_times", STREAM_TIME_SCHEMA)
+    counts = BatchStore(
+        spark,
+        f"{work}/window_counts",
+        WINDOW_COUNT_SCHEMA,
+        view=("totals", WINDOW_INSTANT, "count"),
+        consolidate_every=CONSOLIDATE_EVERY,
+    )
+    times = _stream_times(spark, work)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = decode_customer(batch).filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
@@ -357,7 +384,8 @@ def windowed_count_stream(
 
 def window_totals(counts: BatchStore) -> DataFrame:
     """Per key and window, the count over all committed batches."""
-    return counts.read().groupBy("key", "window_start", "window_end").agg(F.sum("count").cast("bigint").alias("count"))
+    per_instant = counts.totals(WINDOW_INSTANT, "count")
+    return per_instant.groupBy("key", "window_start", "window_end").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 WINDOW_MOVEMENT_SCHEMA = _struct(
@@ -370,8 +398,14 @@ def windowed_movements_stream(
     spark: SparkSession, source: str, work: str, window_ms: int, grace_ms: int, files_per_batch: int = 1
 ) -> BatchStore:
     """Continuously fold deposits and withdrawals per eligible fanned key and window."""
-    store = BatchStore(spark, f"{work}/window_movements", WINDOW_MOVEMENT_SCHEMA)
-    times = BatchStore(spark, f"{work}/stream_times", STREAM_TIME_SCHEMA)
+    store = BatchStore(
+        spark,
+        f"{work}/window_movements",
+        WINDOW_MOVEMENT_SCHEMA,
+        view=("latest", ["key", "window_start", "window_end"]),
+        consolidate_every=CONSOLIDATE_EVERY,
+    )
+    times = _stream_times(spark, work)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = decode_customer(batch).filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
@@ -519,7 +553,7 @@ def window_fetch_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = counts.read().drop("batch_id").drop("window_end")
+        store = counts.totals(WINDOW_INSTANT, "count").drop("window_end")
         found = fetch_windows(store, batch, window_ms, retention_ms)
         answers.write(found.select("fetch_id", "key", "window_start", F.col("count").cast("bigint")), batch_id)
 

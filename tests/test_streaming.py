@@ -174,3 +174,39 @@ def test_bounded_deduplication_keeps_results_exact(spark, landing, monkeypatch):
     copies, _ = _run_in_two_steps(landing, lambda: jobs.copy_topic_stream(spark, landing, work))
     got = copies.read().drop("batch_id")
     assert_same(got, records.copy_customer_topic(spark, os.path.join(data_root(), "odd")).toPandas())
+
+
+@pytest.mark.parametrize("every", [1, 3])
+def test_consolidated_stores_give_the_same_results(spark, landing, monkeypatch, every):
+    """Snapshots of the stores' views every few batches change no result."""
+    monkeypatch.setattr(jobs, "CONSOLIDATE_EVERY", every)
+    odd = os.path.join(data_root(), "odd")
+    work = tempfile.mkdtemp(prefix="keyedflow-work-")
+
+    def run():
+        return (
+            jobs.balance_store_stream(spark, landing, work + "/m"),
+            jobs.windowed_count_stream(spark, landing, work + "/w", 500, 10),
+            jobs.count_store_stream(spark, landing, work + "/c"),
+        )
+
+    moves, windows, deltas = _run_in_two_steps(landing, run)
+    assert len(moves._ids(f"{moves.snapshot_dir}_commits", None)) == PARTS // every
+    assert_same(moves.latest(["key"]).select("key", *jobs.MOVEMENTS), movements.balance_movements(spark, odd).toPandas())
+    assert_same(jobs.window_totals(windows), windowed.windowed_count_500ms(spark, odd).toPandas())
+    got = deltas.totals(["key"], "count").selectExpr("key", "cast(count as bigint) as count")
+    assert_same(got, counts.fanned_count_by_key(spark, odd).toPandas())
+
+
+def test_replayed_batch_rewrites_the_same_snapshot(spark):
+    from keyedflow.streaming.store import BatchStore
+
+    root = tempfile.mkdtemp(prefix="keyedflow-store-")
+    store = BatchStore(spark, root, jobs.COUNT_SCHEMA, view=("totals", ["key"], "count"), consolidate_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 1)], [("a", 1)]]
+    for i, rows in enumerate(batches):
+        store.write(spark.createDataFrame(rows, "key string, count long"), i)
+    store.write(spark.createDataFrame(batches[3], "key string, count long"), 3)
+    totals = {r["key"]: r["count"] for r in store.totals(["key"], "count").collect()}
+    assert totals == {"a": 7, "b": 2, "c": 1}
+    assert {r["key"]: r["count"] for r in store.totals(["key"], "count", before=2).collect()} == {"a": 6, "b": 2}
