@@ -101,3 +101,32 @@ def test_stream_job_matches_sql(spark, case):
     job, sql = case
     path = os.path.join(data_root(), "odd")
     assert_same(job(spark, path), duck(path, sql))
+
+
+ORDERED = [
+    (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
+    (movements.balance_changelog_rows, movements.BALANCE_CHANGELOG_SQL),
+    (movements.cogroup_customer_account_movements, movements.COGROUP_CUSTOMER_ACCOUNT_MOVEMENTS_SQL),
+    (movements.daily_balance_movements, movements.DAILY_BALANCE_MOVEMENTS_SQL),
+    (counts.count_changelog, counts.COUNT_CHANGELOG_SQL),
+    (windowed.late_record_report, windowed.LATE_RECORD_REPORT_SQL),
+    (windowed.windowed_movements_500ms, windowed.WINDOWED_MOVEMENTS_500MS_SQL),
+    (joins.customer_account_join, joins.CUSTOMER_ACCOUNT_JOIN_SQL),
+]
+
+
+@pytest.mark.parametrize("case", ORDERED, ids=_id)
+def test_ordered_jobs_match_sql_with_many_segments(spark, case, monkeypatch):
+    """The same answers when every group is cut into several equal-frequency
+    segments (a small segment size forces the two-level path)."""
+    from keyedflow.operators.ordered import SegmentPlan
+
+    plain = SegmentPlan.of
+
+    def small_segments(df, lead, rows_per_segment=None):
+        return plain(df, lead, 2000)
+
+    monkeypatch.setattr(SegmentPlan, "of", staticmethod(small_segments))
+    job, sql = case
+    path = os.path.join(data_root(), "sf0.01")
+    assert_same(job(spark, path), duck(path, sql))
