@@ -320,3 +320,22 @@ def test_window_fetch_counts_only_rows_up_to_the_request(spark, folder):
     got = {(r["fetch_id"], r["window_start"]): r["count"] for r in windowed.window_store_fetch(spark, folder).collect()}
     # 599000 is late (its window closed before it arrived) and never counts.
     assert got == {(1, at(600000)): 2, (2, at(600000)): 1, (3, at(600000)): 4}
+
+
+def test_heavy_keys_are_reported_by_share(spark, folder):
+    """Keys with 30%, 2% and 1.2% of the records are reported with exact
+    counts; keys below half a percent are not."""
+    shares = {"hot": 3000, "warm": 200, "mild": 120, "cool": 40}
+    rows, offset = [], 0
+    for key, n in shares.items():
+        for _ in range(n):
+            rows.append((key, customer(key), offset % 3, offset, at(offset)))
+            offset += 1
+    for i in range(6640):
+        rows.append((f"cold{i}", customer(f"cold{i}"), offset % 3, offset, at(offset)))
+        offset += 1
+    rows.append((None, customer("x"), 0, offset, at(offset)))
+    rows.append(rows[0])  # a redelivered copy counts once
+    land(spark, folder, "customer_input", rows, "customer-input")
+    got = {r["key"]: r["est_count"] for r in routing.heavy_key_detection(spark, folder).collect()}
+    assert got == {"hot": 3000, "warm": 200, "mild": 120}
