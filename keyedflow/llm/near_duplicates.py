@@ -4,8 +4,8 @@ Documents are posted under each pair of signature coordinate and value. Similar
 documents agree in many coordinates, so a document whose rarest postings are all
 its own has no partner and leaves the search early (the prefix rule for a minimum
 number of matches). Large groups are first tied to a typical member of each
-posting list; only pairs that are still apart and whose sets can be alike enough
-are compared after that. Every link is confirmed on the full sets.
+posting list. Documents that are still apart are then compared in blocks. Every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ SIMILARITY = 80
 COORDINATES = 48
 #: Coordinates in which a pair must agree. At a similarity of 0.8, one pair in a million agrees in fewer.
 MATCHES = 24
+#: Documents, and shingles in them, that are compared with another such block at once.
+BLOCK_DOCUMENTS = 100
+BLOCK_SHINGLES = 1_000_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
@@ -125,29 +128,68 @@ def similar_sets(docs: DataFrame, signatures: DataFrame, words: int, similarity:
     bounds = bounds.where(100 * F.col("largest") >= similarity * F.col("size"))
     postings = stored(postings.join(bounds, "doc_id"), "bounded")
 
-    hubs = postings.groupBy("coordinate", "value").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("b"))
-    near = postings.withColumnRenamed("doc_id", "a").join(hubs, ["coordinate", "value"]).where("a <> b").select("a", "b").distinct()
+    # Documents that meet in a posting list also meet at its hub, so the pairs left to compare lie around hubs.
+    hubs = postings.groupBy("coordinate", "value").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
+    around = stored(postings.join(hubs, ["coordinate", "value"]).select("doc_id", "hub", "size").distinct(), "around-hubs")
+    near = around.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     links = stored(_confirmed(near, sets, similarity), "hub-links")
-
-    groups = connected_components(links)
-    grouped = postings.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    grouped = stored(grouped, "grouped")
-    open_lists = grouped.groupBy("coordinate", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    grouped = grouped.join(open_lists.select("coordinate", "value"), ["coordinate", "value"])
-    left = grouped.select("coordinate", "value", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "size", "largest", "component")))
-    right = grouped.select("coordinate", "value", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "largest", "component")))
-    apart = left.join(
-        right,
-        (left["coordinate"] == right["coordinate"])
-        & (left["value"] == right["value"])
-        & (F.col("component_a") < F.col("component_b"))
-        & (F.col("size_a") <= F.col("largest_b"))
-        & (F.col("size_b") <= F.col("largest_a"))
-        & (100 * F.col("size_a") >= similarity * F.col("size_b"))
-        & (100 * F.col("size_b") >= similarity * F.col("size_a")),
-    )
-    apart = apart.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    return links.union(_confirmed(apart, sets, similarity))
+    return links.union(_remaining_links(around, sets, links, similarity))
+
+
+def _remaining_links(around: DataFrame, sets: DataFrame, links: DataFrame, similarity: int) -> DataFrame:
+    """Links between documents around the same hub that ``links`` leave apart.
+
+    Documents around a hub are dealt into blocks, and each pair of blocks is compared
+    as a whole; only links that join groups come out."""
+    groups = connected_components(links).withColumnRenamed("id", "doc_id")
+    around = around.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    around = stored(around, "grouped")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    apart = around.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    members = around.join(apart.where("low < high"), "hub").select("doc_id", "component", "hub", own.alias("own"), "blocks")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
+    members = members.select("doc_id", "component", "hub", "own", F.explode(others).alias("other"))
+    members = members.select("doc_id", "component", "hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        return _joining_links(table, similarity)
+
+    return members.join(sets, "doc_id").groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _joining_links(table: pa.Table, similarity: int) -> pa.Table:
+    """Links (a, b) that join documents of different components in ``table``."""
+    ids, components = table["doc_id"].to_numpy(), table["component"].to_numpy()
+    sets = table["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    _, column, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = counts > 1
+    column, row = (np.cumsum(common) - 1)[column][common[column]], np.repeat(np.arange(len(ids)), sizes)[common[column]]
+    both = np.zeros((len(ids), len(ids)))
+    shared = int(common.sum())
+    width = min(shared, max(1, 4_000_000 // len(ids)))
+    for start in range(0, shared, max(1, width)):
+        here = (column >= start) & (column < start + width)
+        holds = np.zeros((len(ids), width), np.float32)
+        holds[row[here], column[here] - start] = 1
+        both += holds @ holds.T
+    union = sizes[:, None] + sizes[None, :] - both
+    alike = (100 * both >= similarity * union) & (components[:, None] < components[None, :])
+    parent = {c: c for c in components.tolist()}
+
+    def top(c: int) -> int:
+        while parent[c] != c:
+            c = parent[c]
+        return c
+
+    found = []
+    for i, j in np.argwhere(alike).tolist():
+        a, b = top(int(components[i])), top(int(components[j]))
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            found.append((int(ids[i]), int(ids[j])))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
