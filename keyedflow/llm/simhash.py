@@ -108,7 +108,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     tops = stored(docs.groupBy("part").agg(F.max("doc_id").alias("top")), "id-ranges")
     last = tops.agg(F.max("part")).first()[0]
     after = _next_lower(tops.select(F.col("part").alias("key"))).select(F.col("key").alias("before"), F.coalesce("lower", F.lit(last)).alias("part"))
-    firsts = after.join(tops, "part").select("before", F.col("top").alias("doc_id"))
+    # Stored, so that its size is known and the texts need not move for a short list of ids.
+    firsts = stored(after.join(tops, "part").select("before", F.col("top").alias("doc_id")), "first-ids")
     firsts = docs.select("doc_id", "text").join(firsts, "doc_id").select("before", F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
     order = Window.partitionBy("part").orderBy(F.desc_nulls_last("doc_id"))
     inner = docs.select("*", F.row_number().over(order).alias("place"), F.count("*").over(Window.partitionBy("part")).alias("rows"), F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
