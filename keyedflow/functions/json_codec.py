@@ -125,6 +125,10 @@ def _reader_schema(fields: list[tuple[str, str, str | None]], nested: str | None
     return ", ".join([*top, f"`{_CORRUPT}` string"])
 
 
+# Stands behind every payload while it is parsed.
+_END = "end of record"
+
+
 def _reader_field(path: str) -> Column:
     parts = path[2:].split(".")
     col = F.col(_R)
@@ -144,10 +148,12 @@ def _decode(df: DataFrame, value_col: str, fields: list[tuple[str, str, str | No
     single well-formed JSON value.  Each is computed once per record in its
     own projection.
     """
-    # The payload is parsed wrapped in brackets, as a one-element array: a
-    # parser stops after the first complete value, so trailing garbage or a
-    # second value would otherwise pass unnoticed.  Element 0 is the record.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+    # The payload is parsed as the first of two array elements: a parser stops
+    # after the first complete value, so the mark behind the payload is only
+    # found if nothing but the record stands before it.
+    # A field that occurs twice counts with its last value, as the reader takes it.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(f',"{_END}"]')))
     parsed = df.withColumn(_V, wrapped).withColumn(
         _R,
         F.from_json(
@@ -170,7 +176,7 @@ def _decode(df: DataFrame, value_col: str, fields: list[tuple[str, str, str | No
     ]
     value = F.col(value_col)
     record = F.variant_get(v, "$[0]", "variant")
-    single = F.variant_get(v, "$[1]", "variant").isNull()
+    single = F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
     tombstone = value.isNull() | F.coalesce(F.is_variant_null(record), F.lit(False))
     is_object = (
         record.isNotNull() & single & value.rlike(JSON_OBJECT_START) & F.col(_R).getField(_CORRUPT).isNull()

@@ -19,10 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.session import shared_dir
-
-# Largest table (rows) a lookup join broadcasts to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from keyedflow.session import fresh_location
 
 
 def _bucket(ts: Column, width_ms: int) -> Column:
@@ -59,23 +56,21 @@ def interval_join(
     return joined.drop(r[key]).drop(l["_bucket"]).drop(r["_bucket"])
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``table`` for broadcast if it has at most ``max_rows`` rows.
+def stored_side(table: DataFrame) -> DataFrame:
+    """Store ``table`` in the shared folder and read it back.
 
-    The table is checkpointed first (to the shared checkpoint folder), so the
-    count and the join read the same data and it is computed once.
+    The size of its files then tells Spark whether to broadcast it, whatever
+    the width of its rows, and it is computed once.
     """
-    shared_dir(table.sparkSession)
-    stored = table.checkpoint(eager=True)
-    small = stored.count() <= max_rows
-    return (F.broadcast(stored) if small else stored), small
+    path = fresh_location(table.sparkSession, "lookup")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def lookup_join(stream: DataFrame, table: DataFrame, key: str = "key", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(stream: DataFrame, table: DataFrame, key: str = "key") -> DataFrame:
     """Inner join of every stream row with the table row of the same key.
 
     Only stream rows produce output; table rows without a stream match
     produce nothing.  The table side is broadcast when it is small enough.
     """
-    side, _ = broadcast_if_small(table, max_rows)
-    return stream.join(side, on=key, how="inner")
+    return stream.join(stored_side(table), on=key, how="inner")

@@ -91,22 +91,10 @@ def adult_fan_out(spark: SparkSession, folder: str, now: dt.datetime | None = No
 
 
 def adult_fan_out_log(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    """One log line per fanned record: ``key=>Customer{...}``."""
-    rows = adult_fan_out(spark, folder, now)
-    rendering = F.format_string(
-        "Customer{customerId='%s', name='%s', age=%s, accountDetails=AccountDetails{accountNumber=%s, "
-        "lastBankBalance=%s, accountCreationTime=%s, accountLastUsed=%s}}",
-        F.coalesce(F.col("customerId"), F.lit("null")),
-        F.coalesce(F.col("name"), F.lit("null")),
-        F.coalesce(F.col("age").cast("string"), F.lit("null")),
-        F.coalesce(F.col("accountNumber").cast("string"), F.lit("null")),
-        F.coalesce(F.col("lastBankBalance").cast("string"), F.lit("null")),
-        F.coalesce(F.col("accountCreationTime").cast("string"), F.lit("null")),
-        F.coalesce(F.col("accountLastUsed").cast("string"), F.lit("null")),
-    )
-    return rows.select(
-        "key", "partition", "offset", "variant", "copy", F.concat(F.col("key"), F.lit("=>"), rendering).alias("line")
-    )
+    """One log line per fanned record: its key and the record as JSON."""
+    record = F.to_json(F.struct(*FAN_OUT_COLUMNS[6:]), {"ignoreNullFields": "false"})
+    line = F.concat("key", F.lit("=>"), record).alias("line")
+    return adult_fan_out(spark, folder, now).select("key", "partition", "offset", "variant", "copy", line)
 
 
 def adult_keyed_by_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +122,12 @@ def _distinct_raw(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(topic_log(spark, folder, CUSTOMER_TOPIC).select(*RAW_COLUMNS))
 
 
+def _distinct_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids, keys and times of the keyed records, without payloads: all that counting needs."""
+    rows = topic_log(spark, folder, CUSTOMER_TOPIC).filter(F.col("key").isNotNull())
+    return distinct_records(rows.select("key", "partition", "offset", "ts"))
+
+
 def route_by_key_initial(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyed customer record with the output topic of its branch."""
     routed = route(_distinct_raw(spark, folder))
@@ -179,7 +173,7 @@ def repartition_by_customer_job(spark: SparkSession, folder: str, output: str, p
 
 def branch_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys and records per routing branch."""
-    keyed = _distinct_raw(spark, folder).filter(F.col("key").isNotNull()).select("key")
+    keyed = _distinct_keyed(spark, folder)
     return keyed.groupBy(branch_of(F.col("key")).alias("branch")).agg(
         F.count_distinct("key").alias("keys"), F.count(F.lit(1)).alias("records")
     )
@@ -192,7 +186,7 @@ GROUP BY 1"""
 
 def hourly_count_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Records per routing branch and UTC hour, to size the output topics."""
-    keyed = _distinct_raw(spark, folder).filter(F.col("key").isNotNull())
+    keyed = _distinct_keyed(spark, folder)
     return keyed.groupBy(
         branch_of(F.col("key")).alias("branch"),
         F.timestamp_millis(window_start_ms(F.col("ts"), HOUR_MS)).alias("window_start"),
@@ -212,7 +206,7 @@ def heavy_key_detection(spark: SparkSession, folder: str, share: float = 0.01) -
     themselves cost nothing extra; the per-key counts are checkpointed and
     the total is summed from them.
     """
-    keyed = _distinct_raw(spark, folder).filter(F.col("key").isNotNull()).select("key")
+    keyed = _distinct_keyed(spark, folder)
     shared_dir(spark)
     per_key = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("est_count")).checkpoint(eager=True)
     total = per_key.agg(F.sum("est_count")).first()[0] or 0

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.json_codec import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS, OK, REJECT, TOMBSTONE, decode_account, decode_customer
 from keyedflow.functions.keys import upper_key
-from keyedflow.operators.joins import broadcast_if_small
+from keyedflow.operators.joins import stored_side
 from keyedflow.operators.ordered import SegmentPlan, continue_fold, fold_summaries, running_max
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.operators.transforms import fan_out_case, keep_adults, route
@@ -42,27 +42,16 @@ ARRIVAL = ["offset", "partition"]
 # totals), so continuing a state never rereads the whole history.
 CONSOLIDATE_EVERY = 16
 
-# How far apart in event time redelivered copies may land and still be
-# dropped; None keeps every record id in state (exact, unbounded state).
-DEDUPE_WITHIN: str | None = None
 
-
-def topic_stream(
-    spark: SparkSession, folder: str, topic: str, files_per_batch: int = 1, dedupe_within: str | None = None
-) -> DataFrame:
+def topic_stream(spark: SparkSession, folder: str, topic: str, files_per_batch: int = 1) -> DataFrame:
     """The landed files of ``topic`` (``<topic>*.parquet`` in ``folder``) as
     a stream, oldest first, without redelivered copies.
 
     De-duplication keeps the ids of records already seen in the query's
-    state store, so a copy landing in a later batch is still dropped.  With
-    ``dedupe_within`` (e.g. ``"1 day"``; default ``DEDUPE_WITHIN``) ids are
-    kept only that long in event time, which bounds the state; copies are
-    equal in every column, event time included, so they are still matched.
+    state store, so a copy landing in a later batch is still dropped, and a
+    record that lands late is never taken for one.
     """
     stream = read_topic_stream(spark, folder, f"{topic}*.parquet", files_per_batch)
-    horizon = dedupe_within or DEDUPE_WITHIN
-    if horizon:
-        return stream.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
     return stream.dropDuplicates(["partition", "offset"])
 
 
@@ -507,7 +496,7 @@ def lookup_join_stream(spark: SparkSession, source: str, work: str, snapshots: C
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = decode_customer(batch).filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
         table = decode_customer(current_snapshot(snapshots)).filter(F.col("status") == F.lit(OK))
-        side, _ = broadcast_if_small(table.select("key", F.col("age").alias("_table_age")))
+        side = stored_side(table.select("key", F.col("age").alias("_table_age")))
         joined = rows.join(side, on="key", how="inner").select(
             "key",
             "partition",

@@ -183,9 +183,10 @@ DECODE_CASES = [
     ('{"name":"a","accountDetails":5}', "reject", None),
     ('{"name":"a","accountDetails":{"customerId":9}}', "reject", None),
     ('{"name":"a","age":30} trailing', "reject", None),
+    ('{"name":"a","age":30}] trailing', "reject", None),
     ('{"name":"a"},{"name":"b"}', "reject", None),
     ('  {"name":"a","age":30}  ', "ok", 30),
-    ('{"name":"a","age":30,"age":31}', "reject", None),
+    ('{"name":"a","age":30,"age":31}', "ok", 31),
     ('{"name":"a","age":null,"accountDetails":{"lastBankBalance":12}}', "ok", None),
 ]
 
@@ -339,3 +340,11 @@ def test_heavy_keys_are_reported_by_share(spark, folder):
     land(spark, folder, "customer_input", rows, "customer-input")
     got = {r["key"]: r["est_count"] for r in routing.heavy_key_detection(spark, folder).collect()}
     assert got == {"hot": 3000, "warm": 200, "mild": 120}
+
+
+def test_fan_out_log_names_each_record(spark, folder):
+    rows = [("Kai1", customer("Kai1", name="Kai", age=30), 0, 1, at(1))]
+    land(spark, folder, "customer_input", rows, "customer-input")
+    lines = {(r["variant"], r["copy"]): r["line"] for r in routing.adult_fan_out_log(spark, folder).collect()}
+    assert len(lines) == 4
+    assert lines[0, 0].startswith('kai1=>{"customerId":"Kai1","name":"Kai","age":30,') and lines[1, 1].startswith("KAI1=>{")
