@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are close to examples labelled toxic."""
-    model = toxicity.fit_on(toxicity.labelled_documents(spark, docs, sf_dir))
+    model = toxicity.fit_on(toxicity.examples(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.sampling import hashed_sample
+from keyedflow.llm.tables import stored
 from keyedflow.llm.text import with_fields
 
 #: Examples of each label, and characters in them, at most.
@@ -44,6 +46,20 @@ def _terms_of(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in _STEMS if len(word) >= n)]
 
 
+class _Words(dict):
+    """The terms of each word, worked out when the word is first seen."""
+
+    def __init__(self, terms: dict[str, int]):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        found = self[word] = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
+        return found
+
+
 class BlockMaxIndex:
     """Unit vectors of examples, posted by term in blocks with their largest weight."""
 
@@ -94,32 +110,18 @@ class ToxicityModel:
     levels: np.ndarray
 
     def __post_init__(self) -> None:
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._words = _Words(self.terms)
         self._scores: dict[frozenset, tuple[float, list]] = {}
 
-    def _look_up(self, word: str) -> tuple[int, ...]:
-        if len(self._words) > _CACHED_WORDS:
-            self._words.clear()
-        found = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
-        self._words[word] = found
-        return found
-
     def vector(self, text: str | None) -> dict[int, float]:
         """Square roots of term counts, weighted by rarity, at unit length; empty
         for a text without terms."""
-        counts: Counter[int] = Counter()
-        known, other = self._words, 0
-        for word in _WORD.findall((text or "").lower()):
-            found = known.get(word)
-            if found is None:
-                found = self._look_up(word)
-            if found:
-                counts.update(found)
-            else:
-                other += 1
-        if not counts:
+        words = _WORD.findall((text or "").lower())
+        hits = list(filter(None, map(self._words.__getitem__, words)))
+        if not hits:
             return {}
-        counts[self.terms[_OTHER]] = other
+        counts = Counter(chain.from_iterable(hits))
+        counts[self.terms[_OTHER]] = len(words) - len(hits)
         return _unit({t: float(np.sqrt(n)) * self.idf[t] for t, n in counts.items() if n})
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, float]]]:
@@ -236,16 +238,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     return docs.mapInArrow(run, with_fields(docs, "score double, predicted int, evidence array<struct<example:string,similarity:double,label:int>>"))
 
 
-def labelled_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Ids and texts of the documents that have a toxicity label, with that label."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic IS NOT NULL").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of at most EXAMPLES labelled documents of either label, in the order of a
+    hash of their ids. The labels are chosen first, so only their texts are moved."""
+    labels = labels.select("doc_id", "toxic")
+    parts = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES) for label in (0, 1)]
+    chosen = stored(parts[0].union(parts[1]), "chosen-labels")
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit_on(labelled_documents(spark, docs.where(~held_out), sf_dir))
+    model = fit_on(examples(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)))
     found = score_toxicity(docs.withColumn("held_out", held_out), model)
     return found.select("doc_id", "held_out", "score", "predicted", "evidence")
