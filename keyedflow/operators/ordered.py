@@ -144,23 +144,47 @@ def _segment_steps(df: DataFrame, group: Sequence[str], order: Sequence[str], ba
     return seg.withColumn("_step", F.col(balance) - F.lag(balance).over(inner))
 
 
-def _segment_summaries(steps: DataFrame, group: Sequence[str], order: Sequence[str], balance: str) -> DataFrame:
-    """One row per (group, segment): first and last balance, deposits and
-    withdrawals inside the segment, and the step into the segment from the
-    previous one (from zero for the first segment)."""
+def _folded_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], balance: str) -> DataFrame:
+    """One row per (group, segment): first and last balance, and the deposits
+    and withdrawals between them."""
     ordkey = _order_struct(order)
-    summaries = steps.groupBy(*group, SEG).agg(
+    return steps.groupBy(*group, SEG).agg(
         F.min_by(F.col(balance), ordkey).alias("_first"),
         F.max_by(F.col(balance), ordkey).alias("_last"),
         F.coalesce(F.sum(F.greatest(F.col("_step"), F.lit(0.0))), F.lit(0.0)).alias("_dep_in"),
         F.coalesce(F.sum(F.greatest(-F.col("_step"), F.lit(0.0))), F.lit(0.0)).alias("_wd_in"),
     )
+
+
+def _segment_summaries(steps: DataFrame, group: Sequence[str], order: Sequence[str], balance: str) -> DataFrame:
+    """The folds of all segments with ``_cross``, the step into each segment
+    from the previous one (from zero for the first segment)."""
     across = Window.partitionBy(*group).orderBy(SEG)
-    return summaries.withColumn(
+    return _folded_steps(steps, group, order, balance).withColumn(
         "_cross", F.col("_first") - F.coalesce(F.lag("_last").over(across), F.lit(0.0))
     )
 
 
+def segment_folds(df: DataFrame, group: Sequence[str], order: Sequence[str], balance: str, plan: SegmentPlan) -> DataFrame:
+    """Fold each (group, segment) on its own: ``_first``, ``_last``, ``_dep_in``
+    and ``_wd_in``.  The results can be stored and combined later with
+    ``combine_segments``."""
+    rows = df.filter(F.col(balance).isNotNull())
+    return _folded_steps(_segment_steps(rows, group, order, balance, plan), group, order, balance)
+
+
+def combine_segments(folds: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One summary per group (``_first``, ``_last``, ``_dep``, ``_wd``) from the
+    folds of its segments."""
+    into = F.col("_first") - F.lag("_last").over(Window.partitionBy(*group).orderBy(SEG))
+    return folds.withColumn("_into", into).groupBy(*group).agg(
+        F.min_by("_first", SEG).alias("_first"),
+        F.max_by("_last", SEG).alias("_last"),
+        F.sum(F.col("_dep_in") + F.greatest(F.col("_into"), F.lit(0.0))).alias("_dep"),
+        F.sum(F.col("_wd_in") + F.greatest(-F.col("_into"), F.lit(0.0))).alias("_wd"),
+    )
+
+
 def fold_summaries(
     df: DataFrame,
     group: Sequence[str],
@@ -175,17 +199,7 @@ def fold_summaries(
     A summary can be continued from any earlier state with
     ``continue_fold``; starting from zero gives ``balance_fold``.
     """
-    rows = df.filter(F.col(balance).isNotNull())
-    summaries = _segment_summaries(_segment_steps(rows, group, order, balance, plan), group, order, balance)
-    # The step into each segment, except into the first one (from the state).
-    inner_cross = F.when(F.lag("_last").over(Window.partitionBy(*group).orderBy(SEG)).isNotNull(), F.col("_cross"))
-    with_cross = summaries.withColumn("_inner_cross", inner_cross)
-    return with_cross.groupBy(*group).agg(
-        F.min_by("_first", SEG).alias("_first"),
-        F.max_by("_last", SEG).alias("_last"),
-        (F.sum("_dep_in") + F.coalesce(F.sum(F.greatest(F.col("_inner_cross"), F.lit(0.0))), F.lit(0.0))).alias("_dep"),
-        (F.sum("_wd_in") + F.coalesce(F.sum(F.greatest(-F.col("_inner_cross"), F.lit(0.0))), F.lit(0.0))).alias("_wd"),
-    )
+    return combine_segments(segment_folds(df, group, order, balance, plan), group)
 
 
 def continue_fold(summaries: DataFrame, previous: Column, withdrawn: Column, deposited: Column) -> DataFrame:

@@ -9,9 +9,10 @@ next to the query's checkpoint, written under the batch id, so a replayed
 batch overwrites its own output and a restart resumes from the checkpoint
 without loss or duplicates.
 
-Order: a fold or a stream time carried across batches assumes that each
-source partition is read in offset order, which a log source guarantees
-(and the file source does when files are landed in offset order).
+Order: a stream time carried across batches assumes that each source
+partition is read in offset order, which a log source guarantees (and the
+file source does when files are landed in offset order).  Partitions may
+advance at different speeds; folds and joins give the same results then.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedflow.functions.json_codec import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS, OK, REJECT, TOMBSTONE, decode_account, decode_customer
+from keyedflow.functions.json_codec import CUSTOMER_COLUMNS, OK, REJECT, TOMBSTONE, decode_account, decode_customer
 from keyedflow.functions.keys import upper_key
-from keyedflow.operators.joins import stored_side
-from keyedflow.operators.ordered import SegmentPlan, continue_fold, fold_summaries, running_max
+from keyedflow.operators.joins import interval_join, stored_side
+from keyedflow.operators.ordered import SEG, SegmentPlan, combine_segments, continue_fold, running_max, segment_folds
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.operators.transforms import fan_out_case, keep_adults, route
 from keyedflow.operators.windows import with_tumbling_window
+from keyedflow.plans.joins import JOIN_RETENTION_MS, JOIN_WINDOW_MS
 from keyedflow.plans.windowed import fetch_windows
 from keyedflow.sources.topics import read_topic_stream
 from keyedflow.streaming.store import BatchStore
@@ -42,6 +44,9 @@ ARRIVAL = ["offset", "partition"]
 # totals), so continuing a state never rereads the whole history.
 CONSOLIDATE_EVERY = 16
 
+# Offsets in one segment of a continued fold.
+FOLD_OFFSETS = 1_000_000
+
 
 def topic_stream(spark: SparkSession, folder: str, topic: str, files_per_batch: int = 1) -> DataFrame:
     """The landed files of ``topic`` (``<topic>*.parquet`` in ``folder``) as
@@ -259,26 +264,53 @@ def count_store_stream(spark: SparkSession, source: str, work: str, files_per_ba
     return deltas
 
 
-MOVEMENT_SCHEMA = _struct([("key", T.StringType())] + [(m, T.DoubleType()) for m in MOVEMENTS])
+class MovementFold:
+    """Movements per group, exact however records are split into batches.
 
+    A group mixes source partitions, so a batch can bring records that belong
+    before earlier ones.  Balances are therefore stored with their place in
+    the log.  A batch folds only those segments (ranges of offsets) of a group
+    again that it adds to, and combines them with the stored folds of the
+    group's other segments.  ``movements`` holds the resulting state of every
+    group that a batch touched.
+    """
 
-def _fold_into(store: BatchStore, rows: DataFrame, group: list[str], batch_id: int) -> None:
-    """Continue every group's movement state with this batch's rows and
-    write the new states of the groups the batch touched."""
-    plan = SegmentPlan.of(rows, "offset")
-    summaries = fold_summaries(rows, group, ARRIVAL, "lastBankBalance", plan)
-    previous = store.latest(group, before=batch_id).select(
-        *group, *[F.col(m).alias(f"_prior_{m}") for m in MOVEMENTS]
-    )
-    joined = summaries.join(previous, on=group, how="left")
-    zero = F.lit(0.0)
-    folded = continue_fold(
-        joined,
-        F.coalesce(F.col("_prior_previousBalance"), zero),
-        F.coalesce(F.col("_prior_amountWithdrawn"), zero),
-        F.coalesce(F.col("_prior_amountDeposited"), zero),
-    )
-    store.write(folded.select(*group, *MOVEMENTS), batch_id)
+    def __init__(self, spark: SparkSession, work: str, group: list[tuple[str, T.DataType]]):
+        self.group = [name for name, _ in group]
+        self.plan = SegmentPlan("offset", 0, FOLD_OFFSETS, segments=2)
+        place = [("partition", T.IntegerType()), ("offset", T.LongType()), ("lastBankBalance", T.DoubleType())]
+        folds = [(name, T.DoubleType()) for name in ("_first", "_last", "_dep_in", "_wd_in")]
+        self.balances = BatchStore(spark, f"{work}/balances", _struct([*group, *place]))
+        self.segments = BatchStore(
+            spark,
+            f"{work}/segments",
+            _struct([*group, (SEG, T.LongType()), *folds]),
+            view=("latest", [*self.group, SEG]),
+            consolidate_every=CONSOLIDATE_EVERY,
+        )
+        self.movements = BatchStore(
+            spark,
+            f"{work}/movements",
+            _struct([*group, *[(m, T.DoubleType()) for m in MOVEMENTS]]),
+            view=("latest", self.group),
+            consolidate_every=CONSOLIDATE_EVERY,
+        )
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Fold the balances of one batch into the movements."""
+        self.balances.write(rows, batch_id)
+        new = self.plan.assign(self.balances.read(after=batch_id - 1, before=batch_id + 1))
+        touched = new.select(*self.group, SEG).distinct()
+        low, high = new.agg(F.min(SEG), F.max(SEG)).first()
+        start, end = (low or 0) * FOLD_OFFSETS, ((high or 0) + 1) * FOLD_OFFSETS
+        landed = self.balances.read(before=batch_id + 1).filter((F.col("offset") >= start) & (F.col("offset") < end))
+        again = self.plan.assign(landed).join(touched, on=[*self.group, SEG], how="left_semi")
+        self.segments.write(segment_folds(again, self.group, ARRIVAL, "lastBankBalance", self.plan), batch_id)
+
+        folds = self.segments.latest([*self.group, SEG], before=batch_id + 1)
+        folds = folds.join(touched.select(*self.group).distinct(), on=self.group, how="left_semi")
+        zero = F.lit(0.0)
+        self.movements.write(continue_fold(combine_segments(folds, self.group), zero, zero, zero), batch_id)
 
 
 def balance_store_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> BatchStore:
@@ -287,17 +319,15 @@ def balance_store_stream(spark: SparkSession, source: str, work: str, files_per_
     After each batch the changed keys' states are upserted under the batch
     id; ``store.latest(["key"])`` is the named view of the table.
     """
-    store = BatchStore(
-        spark, f"{work}/movements", MOVEMENT_SCHEMA, view=("latest", ["key"]), consolidate_every=CONSOLIDATE_EVERY
-    )
+    fold = MovementFold(spark, work, [("key", T.StringType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = decode_customer(batch).filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
         fanned = rows.transform(keep_adults).filter(F.col("lastBankBalance").isNotNull()).transform(fan_out_case)
-        _fold_into(store, fanned.select("key", "partition", "offset", "lastBankBalance"), ["key"], batch_id)
+        fold.add(fanned, batch_id)
 
     run_to_end(topic_stream(spark, source, "customer_input", files_per_batch), handle, f"{work}/checkpoint", "movements")
-    return store
+    return fold.movements
 
 
 # ---------------------------------------------------------------- windows
@@ -319,20 +349,23 @@ def _stream_times(spark: SparkSession, work: str) -> BatchStore:
     )
 
 
-def _accepted(rows: DataFrame, times: BatchStore, batch_id: int, window_ms: int, grace_ms: int) -> DataFrame:
-    """Rows of this batch accepted by the grace rule, continuing each source
-    partition's stream time from the previous batches; records the new
-    stream times."""
-    plan = SegmentPlan.of(rows, "offset")
-    windowed = with_tumbling_window(rows, "ts", window_ms)
-    timed = running_max(windowed, ["partition"], ["offset"], "ts", "_batch_time", plan)
+def _with_stream_time(rows: DataFrame, times: BatchStore, batch_id: int) -> DataFrame:
+    """Add ``stream_time`` at every row of this batch, continuing each source
+    partition's stream time from the previous batches; record the new ones."""
+    timed = running_max(rows, ["partition"], ["offset"], "ts", "_batch_time", SegmentPlan.of(rows, "offset"))
     before = times.latest(["partition"], before=batch_id).withColumnRenamed("stream_time", "_before")
     timed = timed.join(before, on="partition", how="left").withColumn(
         "stream_time", F.greatest(F.col("_batch_time"), F.col("_before"))
     )
     times.write(timed.groupBy("partition").agg(F.max("stream_time").alias("stream_time")), batch_id)
+    return timed.drop("_batch_time", "_before")
+
+
+def _accepted(rows: DataFrame, times: BatchStore, batch_id: int, window_ms: int, grace_ms: int) -> DataFrame:
+    """Rows of this batch, with their window, that the grace rule accepts."""
+    timed = _with_stream_time(with_tumbling_window(rows, "ts", window_ms), times, batch_id)
     keep = F.unix_micros(F.col("window_end")) + F.lit(grace_ms * 1000) > F.unix_micros(F.col("stream_time"))
-    return timed.filter(keep).drop("_batch_time", "_before", "stream_time")
+    return timed.filter(keep).drop("stream_time")
 
 
 WINDOW_COUNT_SCHEMA = _struct(
@@ -377,23 +410,12 @@ def window_totals(counts: BatchStore) -> DataFrame:
     return per_instant.groupBy("key", "window_start", "window_end").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-WINDOW_MOVEMENT_SCHEMA = _struct(
-    [("key", T.StringType()), ("window_start", T.TimestampType()), ("window_end", T.TimestampType())]
-    + [(m, T.DoubleType()) for m in MOVEMENTS]
-)
-
-
 def windowed_movements_stream(
     spark: SparkSession, source: str, work: str, window_ms: int, grace_ms: int, files_per_batch: int = 1
 ) -> BatchStore:
     """Continuously fold deposits and withdrawals per eligible fanned key and window."""
-    store = BatchStore(
-        spark,
-        f"{work}/window_movements",
-        WINDOW_MOVEMENT_SCHEMA,
-        view=("latest", ["key", "window_start", "window_end"]),
-        consolidate_every=CONSOLIDATE_EVERY,
-    )
+    window = [("key", T.StringType()), ("window_start", T.TimestampType()), ("window_end", T.TimestampType())]
+    fold = MovementFold(spark, work, window)
     times = _stream_times(spark, work)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -403,11 +425,10 @@ def windowed_movements_stream(
             .filter(F.col("lastBankBalance").isNotNull())
             .select("key", "partition", "offset", "ts", "lastBankBalance")
         )
-        accepted = _accepted(eligible, times, batch_id, window_ms, grace_ms).transform(fan_out_case)
-        _fold_into(store, accepted, ["key", "window_start", "window_end"], batch_id)
+        fold.add(_accepted(eligible, times, batch_id, window_ms, grace_ms).transform(fan_out_case), batch_id)
 
     run_to_end(topic_stream(spark, source, "customer_input", files_per_batch), handle, f"{work}/checkpoint", "window-folds")
-    return store
+    return fold.movements
 
 
 # ---------------------------------------------------------------- joins
@@ -432,55 +453,80 @@ JOIN_SCHEMA = _struct(
 )
 
 
+CUSTOMER_SIDE = ["key", "partition", "offset", "customer_ts", "customerId", "name", "age"]
+ACCOUNT_SIDE = [
+    "key",
+    "account_partition",
+    "account_offset",
+    "account_ts",
+    "accountNumber",
+    "lastBankBalance",
+    "accountCreationTime",
+    "accountLastUsed",
+]
+_JOIN_TYPES = {f.name: f.dataType for f in JOIN_SCHEMA.fields} | {"customer_ts": T.TimestampType(), "account_ts": T.TimestampType()}
+
+
+class _JoinSide:
+    """One input of a continuous join: its accepted records so far, and the
+    stream times that decide which records come too late."""
+
+    def __init__(self, spark: SparkSession, work: str, columns: list[str], prefix: str, ts: str, retention_ms: int):
+        self.rows = BatchStore(spark, f"{work}/rows", _struct([(c, _JOIN_TYPES[c]) for c in columns]))
+        self.times = _stream_times(spark, work)
+        self.prefix, self.ts, self.retention_ms = prefix, ts, retention_ms
+
+    def add(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+        """Store the records of this batch that aren't expired, and return them."""
+        rows = decoded.filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
+        timed = _with_stream_time(rows, self.times, batch_id)
+        open_ = F.unix_micros(F.col("ts")) >= F.unix_micros(F.col("stream_time")) - F.lit(self.retention_ms * 1000)
+        names = {"partition": f"{self.prefix}partition", "offset": f"{self.prefix}offset", "ts": self.ts}
+        self.rows.write(timed.filter(open_).withColumnsRenamed(names), batch_id)
+        return self.rows.read(after=batch_id - 1, before=batch_id + 1).drop("batch_id")
+
+    def near(self, others: DataFrame, other_ts: str, within_ms: int, before: int) -> DataFrame:
+        """Stored records of batches before ``before`` whose times can match ``others``."""
+        time = F.unix_micros(F.col(other_ts))
+        low, high = others.agg(F.min(time) - F.lit(within_ms * 1000), F.max(time) + F.lit(within_ms * 1000)).first()
+        low, high = (F.timestamp_micros(F.lit(t).cast("long")) for t in (low, high))
+        return self.rows.read(before=before).drop("batch_id").filter(F.col(self.ts).between(low, high))
+
+
 def customer_account_join_stream(
-    spark: SparkSession, source: str, work: str, within: str = "5 minutes", retention: str = "24 hours", files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    work: str,
+    within_ms: int = JOIN_WINDOW_MS,
+    retention_ms: int = JOIN_RETENTION_MS,
+    files_per_batch: int = 1,
 ) -> BatchStore:
-    """Join customer and account streams on key within ``within``, as records arrive.
+    """Join customer and account records on key within ``within_ms``, as they arrive.
 
-    A stream-stream join: both sides keep their records in state until the
-    event-time watermark (``retention`` behind the latest record) passes
-    them, so state stays bounded and each pair is emitted exactly once,
-    whichever side arrives first.
+    New records of either side meet the stored records of the other, so each
+    pair comes out once, in the batch of its later record.  As in the batch
+    job, a record expires when it is more than ``retention_ms`` behind the
+    stream time of its own topic partition; a slow partition loses nothing.
     """
     pairs = BatchStore(spark, f"{work}/pairs", JOIN_SCHEMA)
-    customers = (
-        read_topic_stream(spark, source, "customer_input*.parquet", files_per_batch)
-        .withWatermark("ts", retention)
-        .dropDuplicates(["partition", "offset", "ts"])
-    )
-    accounts = (
-        read_topic_stream(spark, source, "account_details_input*.parquet", files_per_batch)
-        .withWatermark("ts", retention)
-        .dropDuplicates(["partition", "offset", "ts"])
-    )
-    left = (
-        decode_customer(customers)
-        .filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
-        .select("key", "partition", "offset", F.col("ts").alias("customer_ts"), "customerId", "name", "age")
-    )
-    right = (
-        decode_account(accounts)
-        .filter(F.col("key").isNotNull() & (F.col("status") == F.lit(OK)))
-        .select(
-            F.col("key").alias("account_key"),
-            F.col("partition").alias("account_partition"),
-            F.col("offset").alias("account_offset"),
-            F.col("ts").alias("account_ts"),
-            *[c for c in ACCOUNT_COLUMNS if c != "customerId"],
-        )
-    )
-    joined = left.join(
-        right,
-        F.expr(
-            f"key = account_key AND account_ts >= customer_ts - interval {within} "
-            f"AND account_ts <= customer_ts + interval {within}"
-        ),
-    ).withColumn("ts", F.greatest("customer_ts", "account_ts"))
+    customers = _JoinSide(spark, f"{work}/customers", CUSTOMER_SIDE, "", "customer_ts", retention_ms)
+    accounts = _JoinSide(spark, f"{work}/accounts", ACCOUNT_SIDE, "account_", "account_ts", retention_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs.write(batch, batch_id)
+        new_customers = customers.add(decode_customer(batch.filter("side = 'customers'")), batch_id)
+        new_accounts = accounts.add(decode_account(batch.filter("side = 'accounts'")), batch_id)
+        all_accounts = accounts.near(new_customers, "customer_ts", within_ms, batch_id + 1)
+        earlier_customers = customers.near(new_accounts, "account_ts", within_ms, batch_id)
+        joined = interval_join(new_customers, all_accounts, within_ms, "key", "customer_ts", "account_ts").unionByName(
+            interval_join(earlier_customers, new_accounts, within_ms, "key", "customer_ts", "account_ts")
+        )
+        pairs.write(joined.withColumn("ts", F.greatest("customer_ts", "account_ts")), batch_id)
 
-    run_to_end(joined.select(*JOIN_SCHEMA.fieldNames()), handle, f"{work}/checkpoint", "join")
+    both = topic_stream(spark, source, "customer_input", files_per_batch).withColumn("side", F.lit("customers"))
+    both = both.unionByName(
+        topic_stream(spark, source, "account_details_input", files_per_batch).withColumn("side", F.lit("accounts"))
+    )
+    run_to_end(both, handle, f"{work}/checkpoint", "join")
     return pairs
 
 
