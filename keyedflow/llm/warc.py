@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.llm.tables import stored
 from keyedflow.session import fresh_location
 
 #: Payloads of fewer bytes are always stored: a revisit record would save nothing.
@@ -124,6 +125,7 @@ def payload_headers(records: DataFrame) -> DataFrame:
     """Size and digest of the payload behind every record. A revisit takes both from
     the response that it refers to."""
     records = records.withColumns({"payload_bytes": F.octet_length("html").cast("long"), "payload_digest": F.sha1("html")}).drop("html", "url")
+    records = stored(records, "headers")  # responses and revisits come from one reading of the archives
     responses = records.where("record_type = 'response'")
     originals = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(originals, "refers_to")
