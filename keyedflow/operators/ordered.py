@@ -16,8 +16,8 @@ core.  Here every such computation is done in two levels:
 Only associative summaries are combined: a maximum, a count, and the balance
 fold, whose segment summary ``(first, last, deposited, withdrawn)`` combines
 by adding the step between one segment's last balance and the next one's
-first.  The width comes from a cheap scan of the lead column
-(``SegmentPlan.of``); it only affects speed, never results.
+first.  The cuts come from a cheap scan of the lead column
+(``SegmentPlan.of``); they only affect speed, never results.
 """
 
 from __future__ import annotations
@@ -36,22 +36,27 @@ SEG = "_segment"
 # more, which bounds the per-task sort of the first level.
 DEFAULT_ROWS_PER_SEGMENT = 4_000_000
 
+# Quantiles taken of the lead column at most.  Ranges between them are cut
+# further by arithmetic, so planning costs the same however large the data is.
+MAX_RANGES = 1_000
+
 
 @dataclass(frozen=True)
 class SegmentPlan:
     """How to cut the leading order column into contiguous segments.
 
-    Either equal-width (``origin``, ``width``) or, when ``splits`` is set,
-    equal-frequency: the interior boundaries come from approximate
-    quantiles, so every segment holds about the same number of rows however
-    unevenly the order column is spread.
+    Either equal-width (``origin``, ``width``) or, when ``edges`` is set,
+    equal-frequency: approximate quantiles bound ranges with about the same
+    number of rows however unevenly the order column is spread, and each
+    range is cut into ``parts`` segments of equal width.
     """
 
     lead: str
     origin: int = 0
     width: int = 1 << 62
     segments: int = 1
-    splits: tuple[float, ...] = ()
+    edges: tuple[float, ...] = ()
+    parts: int = 1
 
     @staticmethod
     def of(df: DataFrame, lead: str, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> "SegmentPlan":
@@ -60,18 +65,17 @@ class SegmentPlan:
         ``lead`` is a numeric column, or a timestamp (cut on epoch
         milliseconds).  Run it on the source table, before costly steps: the
         count reads only file metadata, and the quantiles (needed only when
-        there is more than one segment) read only the lead column.  The
-        number of boundaries brought to the driver is bounded by
-        ``rows / rows_per_segment``.
+        there is more than one segment) read only the lead column.  At most
+        ``MAX_RANGES`` quantiles are taken, whatever the number of rows.
         """
         n = df.count()
         segments = max(1, math.ceil(n / rows_per_segment))
         if segments == 1:
             return SegmentPlan(lead)
-        probs = [i / segments for i in range(1, segments)]
-        lead_expr = _lead_expr(df, lead)
-        bounds = df.select(lead_expr.cast("double").alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * segments))
-        return SegmentPlan(lead, segments=segments, splits=tuple(sorted(set(bounds))))
+        ranges = min(segments, MAX_RANGES)
+        lead_values = df.select(_lead_expr(df, lead).cast("double").alias("_lead"))
+        low, *inner, high = lead_values.approxQuantile("_lead", [i / ranges for i in range(ranges + 1)], 1.0 / (4 * ranges))
+        return SegmentPlan(lead, segments=segments, edges=(low, *sorted(set(inner)), high), parts=math.ceil(segments / ranges))
 
     @property
     def single(self) -> bool:
@@ -80,14 +84,21 @@ class SegmentPlan:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """``df`` with its segment number in column ``_segment``."""
-        if not self.splits:
+        if not self.edges:
             lead = _lead_expr(df, self.lead)
             return df.withColumn(SEG, F.floor((lead - F.lit(self.origin)) / F.lit(self.width)).cast("bigint"))
         bucketizer = Bucketizer(
-            splits=[-math.inf, *self.splits, math.inf], inputCol="_lead", outputCol=SEG, handleInvalid="keep"
+            splits=[-math.inf, *self.edges[1:-1], math.inf], inputCol="_lead", outputCol=SEG, handleInvalid="keep"
         )
         with_lead = df.withColumn("_lead", _lead_expr(df, self.lead).cast("double"))
-        return bucketizer.transform(with_lead).withColumn(SEG, F.col(SEG).cast("bigint")).drop("_lead")
+        found = bucketizer.transform(with_lead).withColumn(SEG, F.col(SEG).cast("bigint"))
+        if self.parts > 1:
+            edges = F.array(*[F.lit(e) for e in self.edges])
+            start, end = F.get(edges, F.col(SEG).cast("int")), F.get(edges, F.col(SEG).cast("int") + 1)
+            part = F.floor(F.try_divide(F.col("_lead") - start, end - start) * self.parts)
+            part = F.greatest(F.lit(0), F.least(F.lit(self.parts - 1), F.coalesce(part, F.lit(0))))
+            found = found.withColumn(SEG, F.col(SEG) * self.parts + part)
+        return found.drop("_lead")
 
 
 def _lead_expr(df: DataFrame, lead: str) -> Column:

@@ -126,13 +126,13 @@ def repartition_by_key(df: DataFrame, partitions: int, key_col: str = "key") ->
     """Redistribute keyed records over ``partitions`` by key; drop null keys.
 
     ``new_partition`` is the partition number each key lands in; equal keys
-    always share it.  The physical layout matches the column, so a write
-    partitioned by ``new_partition`` needs no further shuffle.
+    always share it.  Tasks hold ranges of that number, so a write partitioned
+    by it makes few files, and several tasks share a partition that is too
+    large for one, even when a single key fills it.
     """
     keyed = df.filter(F.col(key_col).isNotNull())
-    return keyed.withColumn("new_partition", key_partition(F.col(key_col), partitions)).repartition(
-        partitions, F.col(key_col)
-    )
+    keyed = keyed.withColumn("new_partition", key_partition(F.col(key_col), partitions))
+    return keyed.repartitionByRange("new_partition", F.xxhash64(*df.columns))
 
 
 def for_each(df: DataFrame, action) -> None:

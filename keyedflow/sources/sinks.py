@@ -38,9 +38,7 @@ def write_keyed_topic(df: DataFrame, path: str) -> str:
     """Write keyed records (``key, value, partition``) as one folder per
     topic partition (``partition=0``, ``partition=1`` ...).
 
-    Rows are first shuffled on the partition column so each topic partition
-    is written by few tasks, as a producer would batch them.
+    Tasks write ranges of the partition number, so each folder gets few files
+    and a large topic partition is shared by several tasks.
     """
-    return write_table(df.repartition("partition"), path, ["partition"])
-
-
+    return write_table(df.repartitionByRange("partition", F.xxhash64(*df.columns)), path, ["partition"])

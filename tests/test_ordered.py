@@ -11,6 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from keyedflow.operators import ordered
 from keyedflow.operators.ordered import (
     SegmentPlan,
     balance_changelog,
@@ -138,6 +139,22 @@ def test_segments_hold_even_row_counts_on_uneven_offsets(spark):
     assert max(sizes) <= 750
 
 
+def test_planning_takes_few_quantiles_however_many_segments(spark, monkeypatch):
+    """Ranges between a fixed number of quantiles are cut further by arithmetic:
+    segments stay small, in order, and hold a hot key's rows in many pieces."""
+    monkeypatch.setattr(ordered, "MAX_RANGES", 8)
+    dense = spark.range(0, 9000).selectExpr("id + 1000000 AS offset")
+    df = dense.unionByName(spark.range(0, 1000).selectExpr("id * 1000000000 AS offset")).selectExpr("offset", "'hot' AS key")
+    plan = SegmentPlan.of(df, "offset", rows_per_segment=100)
+    assert len(plan.edges) <= 9
+    parts = plan.assign(df).groupBy("_segment").agg(F.min("offset").alias("low"), F.max("offset").alias("high"), F.count("*").alias("n"))
+    parts = sorted(parts.collect(), key=lambda r: r["_segment"])
+    assert sum(r["n"] for r in parts) == 10000 and len(parts) > 50
+    assert all(a["high"] < b["low"] for a, b in zip(parts, parts[1:]))
+    counted = running_count(df.distinct(), ["key"], ["offset"], "n", plan).orderBy("offset").collect()
+    assert [r["n"] for r in counted] == list(range(1, len(counted) + 1))
+
+
 def test_user_defined_fold_matches_built_in(frame):
     """The balance fold written as pandas summaries equals the built-in one."""
     import pandas as pd

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from keyedflow.operators.transforms import (
     route,
     with_values,
 )
+from keyedflow.sources.sinks import write_keyed_topic, write_table
 
 ROWS = [
     ("kai1", 30, 0),
@@ -94,13 +96,31 @@ def test_repartition_by_key_places_equal_keys_together(spark):
     df = spark.createDataFrame(rows, "key string, offset long")
     out = repartition_by_key(df, 10)
     assert out.filter(F.col("key").isNull()).count() == 0
-    placed = out.select("key", "new_partition", F.spark_partition_id().alias("pid")).distinct().collect()
-    assert all(r["new_partition"] == r["pid"] for r in placed)
-    assert len({(r["key"], r["new_partition"]) for r in placed}) == 7
+    placed = out.select("key", "new_partition").distinct().collect()
+    assert len(placed) == 7
     again = df.select(key_partition(F.col("key"), 10).alias("p")).filter(F.col("p").isNotNull())
     assert {r["p"] for r in again.collect()} <= set(range(10))
 
 
+def test_a_hot_key_is_written_by_several_tasks(spark, scratch):
+    """One folder for each partition number, and several files where one key fills it."""
+    df = spark.createDataFrame([("hot" if i % 4 else f"key{i}", i) for i in range(4000)], "key string, offset long")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # the rows are too few to need several tasks
+    spark.conf.set(setting, "false")
+    try:
+        placed = repartition_by_key(df, 10)
+        write_table(placed, f"{scratch}/log", ["new_partition"])
+        write_keyed_topic(placed.withColumnRenamed("new_partition", "partition"), f"{scratch}/topic")
+    finally:
+        spark.conf.unset(setting)
+    hot = df.filter("key = 'hot'").select(key_partition(F.col("key"), 10)).first()[0]
+    for folder, column in (("log", "new_partition"), ("topic", "partition")):
+        files = [f.parent.name for f in Path(scratch, folder).rglob("*.parquet")]
+        assert set(files) == {f"{column}={i}" for i in range(10)}
+        assert files.count(f"{column}={hot}") >= 4 and len(files) <= 10 + 8
+        assert spark.read.parquet(f"{scratch}/{folder}").count() == 4000
+
+
 def test_peek_sees_every_row_once_and_changes_nothing(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     seen = spark.sparkContext.accumulator(0)
