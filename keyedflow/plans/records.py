@@ -64,6 +64,13 @@ def decode_account_records(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_accounts(topic_log(spark, folder, ACCOUNT_TOPIC))
 
 
+def quarantine_account_rejects_job(spark: SparkSession, folder: str, quarantine: str) -> str:
+    """Write rejected account payloads, unchanged, to a quarantine folder."""
+    raw = topic_log(spark, folder, ACCOUNT_TOPIC)
+    decoded = decoded_accounts(raw, ["key", "value", "partition", "offset", "ts", "status"])
+    return write_table(decoded.filter(F.col("status") == F.lit(REJECT)).drop("status"), quarantine)
+
+
 DECODE_ACCOUNT_RECORDS_SQL = f"""WITH {DECODED_ACCOUNTS_CTE}
 SELECT key, "partition", "offset", ts, status, customerId, accountNumber, lastBankBalance,
        accountCreationTime, accountLastUsed

@@ -19,6 +19,8 @@ from keyedflow.operators.transforms import fan_out_case, keep_adults
 from keyedflow.operators.windows import on_time, with_tumbling_window, within_retention
 from keyedflow.plans.inputs import CUSTOMER_RECORD_COLUMNS, CUSTOMER_TOPIC, STORE_FETCHES, ok_customers, table_path, topic_log
 from keyedflow.plans.reference_ctes import ELIGIBLE_CUSTOMERS_CTE, OK_CUSTOMERS_CTE
+from keyedflow.session import fresh_location
+from keyedflow.sources.sinks import write_table
 
 SHORT_WINDOW_MS = 500
 SHORT_GRACE_MS = 10
@@ -73,12 +75,19 @@ FROM late GROUP BY 1, 2"""
 
 
 def counted_fanned_rows(
-    spark: SparkSession, folder: str, window_ms: int, grace_ms: int, extra: list[str], need_balance: bool = False
+    spark: SparkSession,
+    folder: str,
+    window_ms: int,
+    grace_ms: int,
+    extra: list[str],
+    need_balance: bool = False,
+    plan: SegmentPlan | None = None,
 ) -> DataFrame:
     """Eligible records accepted by the window grace rule, fanned out, with
-    ``window_start`` and ``window_end``."""
+    ``window_start`` and ``window_end``.  A caller that has a segment plan of
+    the customer log can pass it on."""
     raw = topic_log(spark, folder, CUSTOMER_TOPIC)
-    plan = SegmentPlan.of(raw, "offset")
+    plan = plan or SegmentPlan.of(raw, "offset")
     cols = list(dict.fromkeys(["key", "partition", "offset", "ts", "age", *extra]))
     rows = ok_customers(raw, cols).transform(keep_adults)
     if need_balance:
@@ -149,9 +158,8 @@ FROM ranked WHERE rn = 1"""
 def windowed_movements_500ms(spark: SparkSession, folder: str) -> DataFrame:
     """Deposits and withdrawals per fanned key and 500 ms window, the fold
     restarting from zero in every window."""
-    raw = topic_log(spark, folder, CUSTOMER_TOPIC)
-    plan = SegmentPlan.of(raw, "offset")
-    rows = counted_fanned_rows(spark, folder, SHORT_WINDOW_MS, SHORT_GRACE_MS, ["lastBankBalance"], need_balance=True)
+    plan = SegmentPlan.of(topic_log(spark, folder, CUSTOMER_TOPIC), "offset")
+    rows = counted_fanned_rows(spark, folder, SHORT_WINDOW_MS, SHORT_GRACE_MS, ["lastBankBalance"], need_balance=True, plan=plan)
     folded = balance_fold(rows, ["key", "window_start", "window_end"], ["offset", "partition"], "lastBankBalance", plan)
     return folded.select("key", "window_start", "window_end", "previousBalance", "amountWithdrawn", "amountDeposited")
 
@@ -175,21 +183,15 @@ FROM steps GROUP BY fkey, window_start"""
 def window_retention_view(spark: SparkSession, folder: str) -> DataFrame:
     """The 500 ms windowed counts a 1-second retention still keeps at the end of input.
 
-    The counts are stored with the latest event time of each window; the
-    view expires windows that start at or before ``T - retention``, ``T``
-    being the latest event time counted.
+    The named store holds only those: windows that start at or before
+    ``T - retention`` are expired from it, ``T`` being the latest event time
+    counted.
     """
     rows = counted_fanned_rows(spark, folder, SHORT_WINDOW_MS, SHORT_GRACE_MS, [])
-    stored = materialize(
-        rows.groupBy("key", "window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("count"), F.max("ts").alias("latest_ts")
-        ),
-        "windowed_counts_500ms",
-    )
-    latest = stored.agg(F.max("latest_ts")).first()[0]
-    if latest is None:
-        return stored.select("key", "window_start", "window_end", "count").limit(0)
-    return within_retention(stored, F.lit(latest), SHORT_RETENTION_MS).select("key", "window_start", "window_end", "count")
+    counts = rows.groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"), F.max("ts").alias("latest_ts"))
+    counts = spark.read.parquet(write_table(counts, fresh_location(spark, "windowed-counts")))
+    latest = F.lit(counts.agg(F.max("latest_ts")).first()[0]).cast("timestamp")
+    return materialize(within_retention(counts, latest, SHORT_RETENTION_MS).drop("latest_ts"), "windowed_counts_500ms")
 
 
 WINDOW_RETENTION_VIEW_SQL = f"""WITH counts AS ({_windowed_count_sql(500, 10)}

@@ -31,6 +31,16 @@ def test_copy_job_splits_copies_and_quarantine(spark, folder):
     assert_same(spark.read.parquet(quarantine), records.customer_payload_rejects(spark, folder).toPandas())
 
 
+def test_rejected_account_payloads_are_quarantined_unchanged(spark, folder):
+    out = _out("account-quarantine")
+    records.quarantine_account_rejects_job(spark, folder, out)
+    rejected = records.decode_account_records(spark, folder).filter("status = 'reject'")
+    kept = spark.read.parquet(out)
+    assert kept.columns == ["key", "value", "partition", "offset", "ts"]
+    assert {(r["partition"], r["offset"]) for r in kept.collect()} == {(r["partition"], r["offset"]) for r in rejected.collect()}
+    assert kept.filter("value IS NULL").count() == 0
+
+
 def test_route_job_writes_one_folder_per_topic(spark, folder):
     out = _out("routed")
     routing.route_by_key_initial_job(spark, folder, out)
