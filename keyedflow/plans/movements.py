@@ -10,12 +10,14 @@ still folded by many tasks.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.keys import branch_of
 from keyedflow.functions.time import DAY_MS, HOUR_MS
-from keyedflow.operators.ordered import SegmentPlan, balance_changelog, balance_fold
+from keyedflow.operators.ordered import SEG, SegmentPlan, balance_changelog, balance_fold, ordered_fold
 from keyedflow.operators.transforms import fan_out_case, keep_adults
 from keyedflow.operators.windows import on_time, with_tumbling_window
 from keyedflow.plans.inputs import ACCOUNT_TOPIC, CUSTOMER_TOPIC, ok_accounts, ok_customers, topic_log
@@ -215,3 +217,56 @@ SELECT key, window_start, window_start + INTERVAL 1 DAY AS window_end,
        last(b ORDER BY "offset", "partition") AS previousBalance,
        sum(greatest(-d, 0)) AS amountWithdrawn, sum(greatest(d, 0)) AS amountDeposited
 FROM steps GROUP BY key, window_start"""
+
+
+def _falls_in_segment(rows: pd.DataFrame) -> pd.DataFrame:
+    """Runs of falling balances in one stretch of a customer's records: the run
+    it begins with, the one it ends with and the longest."""
+    balances = rows["lastBankBalance"].to_numpy()
+    breaks = np.flatnonzero(np.diff(balances) >= 0)
+    runs = np.diff([-1, *breaks, len(balances) - 1]) - 1
+    return pd.DataFrame(
+        {
+            "key": [rows["key"].iloc[0]],
+            SEG: [rows[SEG].iloc[0]],
+            "first": [balances[0]],
+            "last": [balances[-1]],
+            "unbroken": [len(breaks) == 0],
+            "head": [runs[0]],
+            "tail": [runs[-1]],
+            "longest": [runs.max()],
+        }
+    )
+
+
+def _longest_fall(segments: pd.DataFrame) -> pd.DataFrame:
+    """The longest run of one customer, also across the ends of segments."""
+    longest, run, previous = 0, 0, None
+    for part in segments.itertuples():
+        head = part.head + (run + 1 if previous is not None and part.first < previous else 0)
+        longest = max(longest, head, part.longest)
+        run = head if part.unbroken else part.tail
+        previous = part.last
+    return pd.DataFrame({"key": [segments["key"].iloc[0]], "falls": [longest]})
+
+
+def longest_balance_decline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer key, how many times in a row the balance fell at most, to
+    find customers who are drawing down their account."""
+    raw = topic_log(spark, folder, CUSTOMER_TOPIC)
+    rows = ok_customers(raw, ["key", "partition", "offset", "lastBankBalance"]).filter(F.col("lastBankBalance").isNotNull())
+    summary = f"key string, {SEG} long, first double, last double, unbroken boolean, head long, tail long, longest long"
+    plan = SegmentPlan.of(raw, "offset")
+    return ordered_fold(rows, ["key"], ARRIVAL, plan, _falls_in_segment, summary, _longest_fall, "key string, falls long")
+
+
+LONGEST_BALANCE_DECLINE_SQL = f"""WITH {OK_CUSTOMERS_CTE},
+steps AS (
+  SELECT key, lastBankBalance < lag(lastBankBalance) OVER arrival AS falls, row_number() OVER arrival AS n
+  FROM ok_customers WHERE lastBankBalance IS NOT NULL
+  WINDOW arrival AS (PARTITION BY key ORDER BY "offset", "partition")),
+runs AS (
+  SELECT key, count(*) AS length
+  FROM (SELECT key, n - row_number() OVER (PARTITION BY key ORDER BY n) AS run FROM steps WHERE falls) GROUP BY key, run)
+SELECT key, coalesce(max(length), 0) AS falls
+FROM (SELECT DISTINCT key FROM steps) LEFT JOIN runs USING (key) GROUP BY key"""

@@ -51,6 +51,7 @@ CASES = [
     (movements.account_topic_movements, movements.ACCOUNT_TOPIC_MOVEMENTS_SQL),
     (movements.cogroup_customer_account_movements, movements.COGROUP_CUSTOMER_ACCOUNT_MOVEMENTS_SQL),
     (movements.daily_balance_movements, movements.DAILY_BALANCE_MOVEMENTS_SQL),
+    (movements.longest_balance_decline, movements.LONGEST_BALANCE_DECLINE_SQL),
     (windowed.late_record_report, windowed.LATE_RECORD_REPORT_SQL),
     (windowed.daily_late_counts, windowed.DAILY_LATE_COUNTS_SQL),
     (windowed.windowed_count_500ms, windowed.WINDOWED_COUNT_500MS_SQL),
@@ -108,6 +109,7 @@ ORDERED = [
     (movements.balance_changelog_rows, movements.BALANCE_CHANGELOG_SQL),
     (movements.cogroup_customer_account_movements, movements.COGROUP_CUSTOMER_ACCOUNT_MOVEMENTS_SQL),
     (movements.daily_balance_movements, movements.DAILY_BALANCE_MOVEMENTS_SQL),
+    (movements.longest_balance_decline, movements.LONGEST_BALANCE_DECLINE_SQL),
     (counts.count_changelog, counts.COUNT_CHANGELOG_SQL),
     (windowed.late_record_report, windowed.LATE_RECORD_REPORT_SQL),
     (windowed.windowed_movements_500ms, windowed.WINDOWED_MOVEMENTS_500MS_SQL),
