@@ -1,7 +1,10 @@
 """URL filters: rules for hosts and paths, and boosted trees for all other URLs.
 
-URLs that a rule decides serve as labelled examples. Gradient-boosted trees learn
-from their lexical features and give a verdict on the URLs that no rule fits.
+The pages' own text labels their URLs: pages that name an unwanted topic, such as
+gambling, are to be blocked. Gradient-boosted trees learn from lexical features of
+the URLs and from the shares of such pages on their host, site and suffix, and give
+a verdict on the URLs that no rule fits. A page that only mentions a topic in passing
+is outweighed by the other pages of its host.
 """
 
 from __future__ import annotations
@@ -17,13 +20,25 @@ from keyedflow.llm.tables import stored
 
 #: (verdict, host followed by the beginning of the path)
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Labelled URLs used for training at most.
+#: Words of gambling, adult, spam and advertising pages.
+UNWANTED = (
+    *("casino", "casinos", "bets", "betting", "gambling", "jackpot", "poker"),
+    *("adult", "escorts", "porn", "porno", "xxx"),
+    *("spam", "viagra", "cialis", "ads", "adserver", "clickbait"),
+)
+#: Labelled URLs used for fitting the trees at most.
 TRAINING_URLS = 20_000
 TREES = 20
 TREE_DEPTH = 4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_FEATURES = ["url_length", "host_length", "host_depth", "path_depth", "digit_ratio", "entropy", "parameters", "suffix_blocked", "suffix_weight", "site_blocked"]
+_FEATURES = ["url_length", "host_length", "host_depth", "path_depth", "digit_ratio", "entropy", "parameters", "unwanted_words"]
+_PLACES = ("host", "site", "suffix")
+_FEATURES += [f"{place}_{kind}" for place in _PLACES for kind in ("blocked", "weight")]
+#: Parts of the labelled URLs; the trees see shares without the URL's own part.
+_FOLDS = 5
+_UNSEEN = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<[^>]*>"
+_UNWANTED_WORD = rf"(?i)(?<![\p{{L}}\p{{N}}])({'|'.join(UNWANTED)})(?![\p{{L}}\p{{N}}])"
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -44,6 +59,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
+def names_unwanted(html: Column) -> Column:
+    """Whether the visible text of a page holds a word of UNWANTED; null without a page."""
+    return F.regexp_replace(html, _UNSEEN, " ").rlike(_UNWANTED_WORD)
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
     """``urls`` (url, host, path) with the features that need only the URL itself."""
     url = F.coalesce("url", F.lit(""))
@@ -51,7 +71,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
     counts = F.transform(F.array_distinct(F.split(url, "")), lambda c: F.length(url) - F.length(F.replace(url, c, F.lit(""))))
     entropy = F.aggregate(counts, F.lit(0.0), lambda total, n: total - F.when(n > 0, n / size * F.log2(n / size)).otherwise(0.0))
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
-    return urls.withColumns(
+    return _places(urls).withColumns(
         {
             "url_length": F.length(url),
             "host_length": F.length("host"),
@@ -60,35 +80,52 @@ def _lexical(urls: DataFrame) -> DataFrame:
             "digit_ratio": F.length(F.regexp_replace(url, "[^0-9]", "")) / size,
             "entropy": entropy,
             "parameters": F.when(query == "", 0).otherwise(F.size(F.split(query, "&"))),
-            "suffix": F.substring_index("host", ".", -1),
-            "site": F.substring_index("host", ".", -2),
+            "unwanted_words": F.regexp_count(url, F.lit(_UNWANTED_WORD)),
         }
     )
 
 
+def _places(urls: DataFrame) -> DataFrame:
+    """``urls`` with the last label of the host as ``suffix`` and the last two as ``site``."""
+    return urls.withColumns({"suffix": F.substring_index("host", ".", -1), "site": F.substring_index("host", ".", -2)})
+
+
 class UrlFilter:
-    """Boosted trees and the statistics of suffixes, both learned from labelled URLs."""
+    """Boosted trees and the shares of blocked URLs by host, site and suffix, both
+    learned from labelled URLs."""
 
     def __init__(self, labelled: DataFrame):
-        """``labelled`` has url, host, path and verdict (allow or block). At most
-        TRAINING_URLS of them are used, in the order of a hash of the URL."""
-        sample = labelled.where("url IS NOT NULL").distinct().orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)
-        sample = sample.withColumn("blocked", (F.col("verdict") == "block").cast("double"))
-        sample = stored(_lexical(sample), "labelled-urls")
-        # Half a URL of either verdict keeps rare suffixes near the middle.
-        share = (F.sum("blocked") + 0.5) / (F.count("*") + 1)
-        self._suffixes = sample.groupBy("suffix").agg(share.alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_weight"))
-        self._sites = sample.groupBy("site").agg(share.alias("site_blocked"))
-        verdicts = [row[0] for row in sample.select("verdict").distinct().collect()]
-        self._only = verdicts[0] if len(verdicts) == 1 else None if verdicts else "allow"
+        """``labelled`` has url, host, path and blocked (true or false; null doesn't
+        count). The shares rest on all of them, the trees on at most TRAINING_URLS, in
+        the order of a hash of the URL. A URL that occurs again counts once, as blocked
+        if half of its rows are."""
+        known = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url", "host", "path")
+        known = known.agg((F.avg(F.col("blocked").cast("double")) >= 0.5).cast("double").alias("blocked"))
+        known = stored(known.withColumn("fold", F.pmod(F.xxhash64("url", F.lit(1)), F.lit(_FOLDS))), "labelled-urls")
+        sums = [F.sum("blocked").alias("blocked"), F.count("*").alias("urls")]
+        self._counts = {}
+        for place in _PLACES:
+            folds = stored(_places(known).groupBy(place, "fold").agg(*sums), f"{place}-folds")
+            total = folds.groupBy(place).agg(F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls"))
+            self._counts[place] = (stored(total, f"{place}-counts"), folds)
+        verdicts = [row[0] for row in known.select("blocked").distinct().collect()]
+        self._only = None if len(verdicts) == 2 else "block" if verdicts == [1.0] else "allow"
         if self._only is None:
-            trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=TREE_DEPTH, seed=3)
-            self._model = trees.fit(self._vectors(sample))
-
-    def _vectors(self, urls: DataFrame) -> DataFrame:
-        # The sample bounds the number of suffixes and sites, so both tables are small.
-        urls = urls.join(F.broadcast(self._suffixes), "suffix", "left").join(F.broadcast(self._sites), "site", "left")
-        urls = urls.fillna({"suffix_blocked": 0.5, "suffix_weight": 0.0, "site_blocked": 0.5})
+            sample = stored(known.orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS), "training-urls")
+            trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=TREE_DEPTH, seed=3)
+            self._model = trees.fit(self._vectors(_lexical(sample.withColumnRenamed("blocked", "label")), held_out=True))
+
+    def _vectors(self, urls: DataFrame, held_out: bool = False) -> DataFrame:
+        """``urls`` with features; if ``held_out``, shares leave out the URLs of the same fold."""
+        for place, (total, folds) in self._counts.items():
+            urls = urls.join(total, place, "left")
+            blocked, n = F.coalesce("blocked", F.lit(0.0)), F.coalesce("urls", F.lit(0))
+            if held_out:
+                urls = urls.join(folds.select(place, "fold", F.col("blocked").alias("own_blocked"), F.col("urls").alias("own_urls")), [place, "fold"], "left")
+                blocked, n = blocked - F.col("own_blocked"), n - F.col("own_urls")
+            # Half a URL of either verdict keeps rare places near the middle.
+            urls = urls.withColumns({f"{place}_blocked": (blocked + 0.5) / (n + 1), f"{place}_weight": F.log1p(n)})
+            urls = urls.drop("blocked", "urls", "own_blocked", "own_urls")
         return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(urls)
 
     def judge(self, urls: DataFrame) -> DataFrame:
@@ -99,16 +136,20 @@ class UrlFilter:
         return judged.select(*urls.columns, F.when(F.col("prediction") == 1, "block").otherwise("allow").alias("learned"))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row for each row of ``pages``: id, host, path, the rule that decides (or
-    null) and the verdict. A null URL has no host, so the trees judge it as an empty one."""
-    urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"))
+    null) and the verdict. A null URL has no host, so the trees judge it as an empty one.
+
+    URLs are labelled by the pages in ``html_column``; without any page, those that no
+    rule fits are allowed."""
     host, path = split_url(F.col("url"))
-    urls = urls.withColumns({"host": host, "path": path})
+    urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url")).withColumns({"host": host, "path": path})
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     urls = urls.withColumns({"rule": rule, "verdict": verdict})
-    model = UrlFilter(urls.where("rule IS NOT NULL").select("url", "host", "path", "verdict"))
-    return model.judge(urls).select(F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("verdict", "learned").alias("verdict"))
+    blocked = names_unwanted(F.col(html_column)) if html_column in pages.columns else F.lit(None).cast("boolean")
+    labelled = pages.select(F.col(url_column).alias("url"), blocked.alias("blocked")).withColumns({"host": host, "path": path})
+    found = UrlFilter(labelled).judge(urls)
+    return found.select(F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("verdict", "learned").alias("verdict"))
 
 
 def page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:

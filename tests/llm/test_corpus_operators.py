@@ -176,6 +176,15 @@ def test_url_rules_and_learned_verdicts(spark):
     assert all(r["verdict"] in ("allow", "block") for r in found.values())
 
 
+def test_learned_verdicts_follow_the_pages_and_not_the_suffix(spark):
+    # Hosts and pages are made up for the test. Every fourth page is missing, so its URL is held out.
+    hosts = [f"{name}.example.{suffix}" for suffix in ("com", "org") for name in ("casino-one", "news", "garden", "books", "maps")]
+    rows = [(i, f"http://{hosts[i % 10]}/en/{i}", None if i % 4 == 0 else f"<p class='ads'>{prose(i, 20)}</p>{hosts[i % 10]}") for i in range(400)]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).where("rule IS NULL").collect()
+    assert len(found) == 400
+    assert all(r["verdict"] == ("block" if "casino" in r["host"] else "allow") for r in found)
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://a/", long), (2, None, long), (5, "http://b/ c", long), (3, "u", "short"), (4, "u", "short"), (6, "u", None)]
