@@ -151,13 +151,13 @@ def _vote(near: list[tuple[int, float]], labels: np.ndarray) -> float:
     return round(float(weights @ labels[[i for i, _ in near]] / weights.sum()), 9)
 
 
-def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _isotonic(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shares of label 1 that never fall as the vote rises, with half an example of
     either label in each level so that none is entirely certain."""
     levels: list[list[float]] = []  # first vote, examples, toxic ones
     for vote in np.unique(votes):
-        here = labels[votes == vote]
-        levels.append([float(vote), len(here), float(here.sum())])
+        here = votes == vote
+        levels.append([float(vote), float(weights[here].sum()), float(weights[here] @ labels[here])])
         while len(levels) > 1 and levels[-2][2] / levels[-2][1] >= levels[-1][2] / levels[-1][1]:
             _, n, toxic = levels.pop()
             levels[-1][1] += n
@@ -166,14 +166,18 @@ def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array([v for v, _, _ in levels]), np.maximum.accumulate(shares)
 
 
-def fit(ids: list, texts: list[str | None], labels: list[int]) -> ToxicityModel:
+def fit(ids: list, texts: list[str | None], labels: list[int], weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """Choose the terms, index the examples and calibrate their votes. A text
-    that occurs again with the same label is one example."""
+    that occurs again with the same label is one example.
+
+    ``weights`` tells how many labelled texts an example with label 0 and one with
+    label 1 stand for, so scores follow the mix of the whole table."""
     first = {(text, label): i for i, text, label in zip(reversed(range(len(texts))), reversed(texts), reversed(labels), strict=True)}
     chosen = sorted(first.values())
     ids, texts, labels = ([x[i] for i in chosen] for x in (ids, texts, labels))
     y = np.array(labels, float)
-    n, positive = len(y), y.sum()
+    n, stands_for = len(y), np.where(y == 1, weights[1], weights[0])
+    positive = y.sum()
     held, toxic = Counter(), Counter()
     for text, label in zip(texts, labels, strict=True):
         found = {t for w in set(_WORD.findall((text or "").lower())) for t in _terms_of(w)}
@@ -191,26 +195,31 @@ def fit(ids: list, texts: list[str | None], labels: list[int]) -> ToxicityModel:
     vectors = [model.vector(t) for t in texts]
     inside = [i for i, v in enumerate(vectors) if v]
     outside = np.array([not v for v in vectors], bool)
-    model.base = float((y[outside].sum() + 0.5) / (outside.sum() + 1)) if n else 0.0
+    model.base = float((stands_for[outside] @ y[outside] + 0.5) / (stands_for[outside].sum() + 1)) if n else 0.0
     model.ids, model.labels = [ids[i] for i in inside], y[inside]
     model.index = BlockMaxIndex([vectors[i] for i in inside], len(terms))
     near = [model.index.nearest(vectors[i], NEIGHBOURS, without=k) for k, i in enumerate(inside)]
     judged = [k for k, x in enumerate(near) if x]
     if judged:
         votes = np.array([_vote(near[k], model.labels) for k in judged])
-        model.steps, model.levels = _isotonic(votes, model.labels[judged])
+        model.steps, model.levels = _isotonic(votes, model.labels[judged], stands_for[inside][judged])
     return model
 
 
 def fit_on(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """A model from a bounded sample of either label; rows without a label or text don't count."""
-    known = labelled.select(id_column, text_column, label_column)
+    """A model from a bounded sample of either label; rows without a label or text don't
+    count. Each row stands for ``stands_for`` labelled texts if there is such a column,
+    otherwise for itself."""
+    share = F.col("stands_for") if "stands_for" in labelled.columns else F.lit(1.0)
+    known = labelled.where(F.col(text_column).isNotNull()).select(id_column, text_column, label_column, share.alias("stands_for"))
+    totals = dict(known.where(F.col(label_column).isin(0, 1)).groupBy(label_column).agg(F.sum("stands_for")).collect())
     parts = [
         hashed_sample(known.where(F.col(label_column) == label), id_column, text_column, EXAMPLES, EXAMPLE_CHARACTERS)
         for label in (0, 1)
     ]
+    clean, toxic = (totals[label] / part.num_rows if part.num_rows else 1.0 for label, part in enumerate(parts))
     sample = pa.concat_tables(parts)
-    return fit(sample[id_column].to_pylist(), sample[text_column].to_pylist(), sample[label_column].to_pylist())
+    return fit(sample[id_column].to_pylist(), sample[text_column].to_pylist(), sample[label_column].to_pylist(), (clean, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -240,9 +249,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of at most EXAMPLES labelled documents of either label, in the order of a
-    hash of their ids. The labels are chosen first, so only their texts are moved."""
-    labels = labels.select("doc_id", "toxic")
-    parts = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES) for label in (0, 1)]
+    hash of their ids. The labels are chosen first, so only their texts are moved.
+
+    ``stands_for`` tells how many labelled documents each one represents."""
+    labels = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    counts = dict(labels.groupBy("toxic").count().collect())
+    parts = [
+        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
+        .withColumn("stands_for", F.lit(max(1.0, counts.get(label, 0) / EXAMPLES)))
+        for label in (0, 1)
+    ]
     chosen = stored(parts[0].union(parts[1]), "chosen-labels")
     return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
 

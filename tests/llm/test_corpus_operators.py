@@ -158,6 +158,15 @@ def test_toxic_examples_raise_the_score(spark):
     assert toxicity.fit([], [], []).score("a")[1] == []
 
 
+def test_toxicity_scores_keep_the_mix_of_the_table(spark, monkeypatch):
+    rows = [(i, prose(i, 20), int(i % 10 == 0)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "EXAMPLES", 50)
+    model = toxicity.fit_on(toxicity.examples(docs.drop("toxic"), docs.drop("text")))
+    assert 0.05 < model.score("")[0] < 0.2
+    assert 0.05 < toxicity.fit_on(docs).score("")[0] < 0.2
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
     vectors = [toxicity._unit({int(t): float(w) for t, w in zip(rng.choice(30, 4, False), rng.random(4) + 0.1, strict=True)}) for _ in range(400)]
