@@ -30,9 +30,10 @@ EXAMPLES = 4000
 EXAMPLE_CHARACTERS = 10_000_000
 NEIGHBOURS = 15
 REJECT_AT = 0.7
-#: Least chi-square of a term with the label, and least number of examples that hold it.
-MIN_ASSOCIATION = 60.0
-MIN_EXAMPLES = 6
+#: By how much toxic texts must prevail among those with a term (the squared excess over
+#: its variance), and the least number of examples that hold the term.
+MIN_ASSOCIATION = 20.0
+MIN_EXAMPLES = 3
 BLOCK = 64
 _STEMS = (4, 5, 6)
 #: All words without a term count as this one, so that the density of terms matters.
@@ -177,7 +178,8 @@ def fit(ids: list, texts: list[str | None], labels: list[int], weights: tuple[fl
     ids, texts, labels = ([x[i] for i in chosen] for x in (ids, texts, labels))
     y = np.array(labels, float)
     n, stands_for = len(y), np.where(y == 1, weights[1], weights[0])
-    positive = y.sum()
+    clean_weight = weights[0] / weights[1]
+    share = float(stands_for @ y / stands_for.sum()) if n else 0.0
     held, toxic = Counter(), Counter()
     for text, label in zip(texts, labels, strict=True):
         found = {t for w in set(_WORD.findall((text or "").lower())) for t in _terms_of(w)}
@@ -186,9 +188,10 @@ def fit(ids: list, texts: list[str | None], labels: list[int], weights: tuple[fl
             toxic.update(found)
     terms: dict[str, int] = {_OTHER: 0}
     for term in sorted(t for t, c in held.items() if c >= MIN_EXAMPLES):
-        c, expected = held[term], held[term] * positive / n
-        spread = expected * (1 - positive / n) * (1 - c / n)
-        if toxic[term] > expected and (spread == 0 or (toxic[term] - expected) ** 2 / spread >= MIN_ASSOCIATION):
+        # Counted in toxic examples; neither the number of examples nor their mix matters.
+        among = toxic[term] + (held[term] - toxic[term]) * clean_weight
+        excess, spread = toxic[term] - among * share, among * share * (1 - share)
+        if excess > 0 and excess**2 >= MIN_ASSOCIATION * spread:
             terms[term] = len(terms)
     idf = np.array([np.log((1 + n) / (1 + held[t])) + 1 if t else 1.0 for t in terms])
     model = ToxicityModel(terms, idf, BlockMaxIndex([], len(terms)), [], np.zeros(0), 0.0, np.zeros(1), np.zeros(1))

@@ -167,6 +167,12 @@ def test_toxicity_scores_keep_the_mix_of_the_table(spark, monkeypatch):
     assert 0.05 < toxicity.fit_on(docs).score("")[0] < 0.2
 
 
+def test_few_examples_are_enough_for_toxic_words():
+    texts = [prose(i, 40) + (" qqword" if i % 10 == 0 else "") for i in range(50)]  # an invented mark of the label
+    model = toxicity.fit(list(range(50)), texts, [int(i % 10 == 0) for i in range(50)])
+    assert model.score(prose(900, 40) + " qqword")[0] >= toxicity.REJECT_AT > model.score(prose(901, 40))[0]
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
     vectors = [toxicity._unit({int(t): float(w) for t, w in zip(rng.choice(30, 4, False), rng.random(4) + 0.1, strict=True)}) for _ in range(400)]
