@@ -11,18 +11,19 @@ def hashed_sample(labelled: DataFrame, id_column: str, text_column: str, rows: i
     """At most ``rows`` rows with at most ``characters`` characters of text in all.
 
     Rows come in the order of a hash of their id, so the sample doesn't depend
-    on how the table is split. Rows with a null text don't count. The first row
-    is taken even when its text alone is longer than the limit.
+    on how the table is split. Rows with a null text don't count. A text that no
+    longer fits is passed over, so a very long one costs one row.
     """
+    place, size = F.xxhash64(F.col(id_column)), F.length(text_column)
     labelled = labelled.where(F.col(text_column).isNotNull())
-    order = F.xxhash64(F.col(id_column))
-    sizes = labelled.select(order.alias("place"), F.length(text_column).alias("size")).orderBy("place").limit(rows)
-    last, total = None, 0
-    for row in sizes.collect():
-        total += row["size"]
-        if last is not None and total > characters:
-            break
-        last = row["place"]
-    if last is None:
+    first = labelled.select(place.alias("place"), size.alias("size")).orderBy("place", "size").limit(rows).toArrow()
+    fits, total = [], 0
+    for n in first["size"].to_pylist():
+        fits.append(total + n <= characters)
+        total += n if fits[-1] else 0
+    if not any(fits):
         return labelled.limit(0).toArrow()
-    return labelled.where(order <= last).orderBy(order, text_column).limit(rows).toArrow()
+    taken = labelled.sparkSession.createDataFrame(first.filter(pa.array(fits))).distinct()
+    # At most ``rows`` pairs of numbers are broadcast.
+    chosen = labelled.join(F.broadcast(taken), (place == taken["place"]) & (size == taken["size"]), "left_semi")
+    return chosen.orderBy(place, text_column).limit(rows).toArrow()

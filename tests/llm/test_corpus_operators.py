@@ -10,9 +10,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyedflow.llm import language, lexicon, near_duplicates, packing, repetition, secrets, simhash, toxicity, urls, warc
+from keyedflow.llm.sampling import hashed_sample
 from keyedflow.llm.text import with_fields
 from keyedflow.llm.tokens import Vocabulary, byte_bpe_path
 
@@ -138,6 +140,13 @@ def test_secret_spans_match_the_expressions(spark):
     assert masked[10].startswith("x [assign]' é token: ab secret=token") and masked[0] is None
 
 
+def test_a_very_long_text_costs_one_example(spark):
+    first = spark.range(50).orderBy(F.xxhash64("id")).first()[0]
+    docs = docs_of(spark, ["x" * 10_000 if i == first else "short" for i in range(50)])
+    found = hashed_sample(docs, "doc_id", "text", 40, 1000)
+    assert found.num_rows == 39 and set(found["text"].to_pylist()) == {"short"}
+
+
 def test_languages_are_told_apart():
     syllables = {"aa": ("ka", "lo", "mi"), "bb": ("ße", "tü", "wr")}
     texts = [(" ".join("".join(random.Random(i * 7 + k).choices(syllables[name], k=3)) for k in range(30)), name) for i in range(90) for name in syllables]
