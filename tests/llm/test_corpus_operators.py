@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from keyedflow.llm import language, lexicon, near_duplicates, packing, repetition, secrets, simhash, toxicity, urls, warc
 from keyedflow.llm.sampling import hashed_sample
 from keyedflow.llm.text import with_fields
@@ -108,6 +109,13 @@ def test_near_duplicates_match_all_pairs(spark, words):
     assert near_duplicates.near_duplicates(docs_of(spark, texts).limit(0), words).count() == 0
 
 
+def test_a_document_landed_twice_is_kept_once(spark):
+    rows = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(2, 80)), (None, prose(3, 80)), (None, prose(4, 80))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0) for r in found) == [0, 0, 1, 2]
+
+
 def test_fingerprints_and_search(spark):
     texts = [*ODD, *(prose(i, 100) for i in range(30)), prose(1, 100) + " end"]
     found = simhash.fingerprints(docs_of(spark, texts), ["doc_id"]).cache()
