@@ -217,6 +217,14 @@ def test_learned_verdicts_follow_the_pages_and_not_the_suffix(spark):
     assert all(r["verdict"] == ("block" if "casino" in r["host"] else "allow") for r in found)
 
 
+def test_hosts_count_beyond_the_training_urls(spark, monkeypatch):
+    # Hosts and pages are made up for the test; most hosts have no URL among those used for training.
+    monkeypatch.setattr(urls, "TRAINING_URLS", 40)
+    rows = [(i, f"http://h{i % 60 + 10}.example.com/{i + 1000}", "<p>poker</p>" if i % 60 % 2 else "<p>news</p>") for i in range(600)]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r["verdict"] == ("block" if r["page_id"] % 60 % 2 else "allow") for r in found)
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://a/", long), (2, None, long), (5, "http://b/ c", long), (3, "u", "short"), (4, "u", "short"), (6, "u", None)]
