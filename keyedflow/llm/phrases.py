@@ -32,6 +32,8 @@ LONGEST = 5
 LEAST_COUNT = 100
 #: Phrases listed for each language.
 LISTED = 2000
+#: Parts in which the phrases of a language are ranked first.
+RANKED_PARTS = 64
 
 _GAP, _BREAK = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -214,8 +216,11 @@ def collocations(phrases: DataFrame, totals: DataFrame, listed: int = LISTED) ->
     ends = F.array(F.expr("substring_index(phrase, ' ', words - 1)"), F.expr("substring_index(phrase, ' ', 1 - words)"))
     within = longer.select("lang", F.explode(ends).alias("phrase"), "count").groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
     apart = weakest.join(within, ["lang", "phrase"], "left").where("longer IS NULL OR longer < a")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = apart.withColumn("rank", rank).where(F.col("rank") <= listed)
+    # A language's phrases are first ranked in parts, so that no task sorts all of them.
+    best = apart.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        best = best.withColumn("rank", rank).where(F.col("rank") <= listed)
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
