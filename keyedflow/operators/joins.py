@@ -12,13 +12,21 @@ hot key is spread over its time range.
 Lookup join: a stream enriched from a table by key.  The table is broadcast
 only after its size is checked; a larger table falls back to a shuffled
 join (with adaptive skew handling for hot stream keys).
+
+As-of join: a record enriched from a table as it was at the record's time.  Both
+sides are merged in time order, and the last known table row is carried forward
+from segment to segment, so a hot key is spread over its time range.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyedflow.operators.ordered import SegmentPlan, last_known
 from keyedflow.session import fresh_location
 
 
@@ -74,3 +82,39 @@ def lookup_join(stream: DataFrame, table: DataFrame, key: str = "key") -> DataFr
     produce nothing.  The table side is broadcast when it is small enough.
     """
     return stream.join(stored_side(table), on=key, how="inner")
+
+
+def as_of_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_order: Sequence[str],
+    right_order: Sequence[str],
+    joiner: Callable[[Column, Column], Sequence[Column]],
+    plan: SegmentPlan,
+) -> DataFrame:
+    """Every left row with the latest right row of its key at or before its time.
+
+    Both orders begin with the time column and are unique within a key; the
+    last right row of equal times counts.  ``joiner`` gets the two rows as
+    structs, the right one null without a match, and returns the columns of the
+    result.  Null keys never match.  ``plan`` cuts the times of both sides.
+    """
+
+    def side(rows: DataFrame, number: int, order: Sequence[str]) -> DataFrame:
+        row = F.struct(*rows.columns)
+        place = F.struct(*order)
+        return rows.select(
+            F.col(key).alias("_key"),
+            F.col(order[0]).alias("_time"),
+            F.lit(number).alias("_side"),
+            *[(value if own == number else F.lit(None)).alias(name) for own, name, value in (
+                (0, "_right_place", place), (1, "_left_place", place), (0, "_right", row), (1, "_left", row)
+            )],
+        )
+
+    known = right.filter(F.col(key).isNotNull() & F.col(right_order[0]).isNotNull())
+    both = side(left, 1, left_order).unionByName(side(known, 0, right_order))
+    order = ["_time", "_side", "_right_place", "_left_place"]
+    matched = last_known(both, ["_key"], order, "_right", "_match", replace(plan, lead="_time"))
+    return matched.filter("_side = 1").select(*joiner(F.col("_left"), F.col("_match")))

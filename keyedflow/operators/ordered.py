@@ -23,12 +23,15 @@ first.  The cuts come from a cheap scan of the lead column
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.ml.feature import Bucketizer
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 SEG = "_segment"
 
@@ -360,3 +363,109 @@ def ordered_fold(
 
     summaries = seg.groupBy(*group, SEG).applyInPandas(per_segment, summary_schema)
     return summaries.groupBy(*group).applyInPandas(per_group, result_schema)
+
+
+def _last_of_segments(seg: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """For each (group, segment), the last non-null ``value`` of the earlier segments."""
+    before = Window.partitionBy(*group).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), _order_struct(order)))
+    return seg.groupBy(*group, SEG).agg(last.alias("_last")).withColumn(out, F.last("_last", ignorenulls=True).over(before)).drop("_last")
+
+
+def last_known(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str, plan: SegmentPlan, own: bool = True) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` of the group up to each row in
+    ``order``; with ``own`` false, the row's own value doesn't count.  The
+    order must be unique within a group and the group columns non-null."""
+    end = 0 if own else -1
+    if plan.single:
+        rows = Window.partitionBy(*group).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(rows))
+    seg = plan.assign(df)
+    rows = Window.partitionBy(*group, SEG).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, end)
+    local = seg.withColumn("_local_last", F.last(value, ignorenulls=True).over(rows))
+    carried = _last_of_segments(seg, group, order, value, "_carry")
+    return local.join(carried, on=[*group, SEG], how="left").withColumn(out, F.coalesce("_local_last", "_carry")).drop("_local_last", "_carry", SEG)
+
+
+def flat_map_changes(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    rule: Callable[[Column, Column], Column],
+    plan: SegmentPlan,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Turn each record into any number of rows by comparing it with the
+    previous record of its group.
+
+    ``rule`` gets both records as structs of the columns of ``df`` (the first
+    record of a group has a null one before it) and returns an array of
+    structs: the rows, none if it is empty.  They come with the columns
+    ``keep`` of the record.
+    """
+    packed = df.withColumn("_record", F.struct(*df.columns))
+    seen = last_known(packed, group, order, "_record", "_previous", plan, own=False)
+    return seen.select(*keep, F.inline(rule(F.col("_record"), F.col("_previous"))))
+
+
+def _sorted_pass(rows: DataFrame, group: list[str], order: str, state: str, start: tuple | None, update: Callable) -> DataFrame:
+    """Carry a state from row to row of each group in one pass over sorted
+    partitions.  ``rows`` has the group, the column ``order`` and the record;
+    without a ``start``, the first record of a group is its first state."""
+    record = [c for c in rows.columns if c not in group and c != order]
+    schema = T.StructType([*[rows.schema[g] for g in group], *T.StructType.fromDDL(state).fields])
+    width, arrow = len(group), to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, current, value = [], None, start
+        for batch in batches:
+            keys = zip(*[batch.column(i).to_pylist() for i in range(width)], strict=True)
+            rows_of_batch = zip(*[batch.column(width + i).to_pylist() for i in range(len(record))], strict=True)
+            for key, values in zip(keys, rows_of_batch, strict=True):
+                if key != current:
+                    if current is not None:
+                        done.append((*current, *value))
+                    current, value = key, start
+                value = values if value is None else update(value, values)
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done, strict=True), arrow, strict=True)], schema=arrow)
+                done = []
+        if current is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip((*current, *value), arrow, strict=True)], schema=arrow)
+
+    ready = rows.repartition(*group).sortWithinPartitions(*group, order)
+    return ready.select(*group, *record).mapInArrow(run, schema)
+
+
+def ordered_aggregate(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    record: Sequence[str],
+    state: str,
+    start: tuple,
+    update: Callable[[tuple, tuple], tuple],
+    merge: Callable[[tuple, tuple], tuple] | None = None,
+    plan: SegmentPlan | None = None,
+) -> DataFrame:
+    """A caller's own aggregate over each group's records in ``order``.
+
+    The state is a tuple with the fields of the DDL string ``state``.  It
+    begins as ``start``; ``update(state, record)`` returns the next one, the
+    record being a tuple of the columns ``record``.  The result has one row
+    per group with its last state; further steps are ordinary expressions on
+    those columns.
+
+    One task folds a group unless ``merge(earlier, later)`` says how the
+    states of two successive stretches of records combine, each begun from
+    ``start``.  Then ``plan`` cuts large groups into segments that are folded
+    apart.  Groups are told apart by Python equality, nulls included.
+    """
+    keys = list(group)
+    cut = merge is not None and plan is not None and not plan.single
+    rows = plan.assign(df) if cut else df
+    within = [*keys, SEG] if cut else keys
+    place = F.struct(*[F.col(c) for c in order]).alias("_place")
+    packed = rows.select(*within, place, *[F.col(c).alias(f"_value{i}") for i, c in enumerate(record)])
+    folds = _sorted_pass(packed, within, "_place", state, start, update)
+    return _sorted_pass(folds, keys, SEG, state, None, merge) if cut else folds

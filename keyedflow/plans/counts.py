@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from keyedflow.operators.ordered import SegmentPlan, running_count
 from keyedflow.operators.tables import latest_by_key, materialize, read_store, top_by
 from keyedflow.operators.transforms import add_placeholder_copy, fan_out_case, keep_adults
-from keyedflow.plans.inputs import CUSTOMER_RECORD_COLUMNS, CUSTOMER_TOPIC, ok_customers, topic_log
-from keyedflow.plans.reference_ctes import FANNED_CUSTOMERS_CTE, OK_CUSTOMERS_CTE
+from keyedflow.plans.inputs import ACCOUNT_TOPIC, CUSTOMER_RECORD_COLUMNS, CUSTOMER_TOPIC, ok_accounts, ok_customers, topic_log
+from keyedflow.plans.reference_ctes import DECODED_ACCOUNTS_CTE, FANNED_CUSTOMERS_CTE, OK_CUSTOMERS_CTE
 
 COUNT_STORE = "fanned_counts"
 
@@ -134,6 +134,42 @@ ranked AS (
 SELECT accountNumber, customerId, lastBankBalance, ts, "partition", "offset" FROM ranked WHERE rn = 1"""
 
 
+def account_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's latest balance in the customer topic beside that in the
+    account topic, including accounts that only one of them knows."""
+    accounts = ok_accounts(topic_log(spark, folder, ACCOUNT_TOPIC), ["partition", "offset", "ts", "accountNumber", "lastBankBalance"])
+    side = latest_by_key(accounts, "accountNumber", ["offset", "partition"])
+    side = side.select("accountNumber", F.col("lastBankBalance").alias("account_balance"), F.col("ts").alias("account_ts"))
+    customers = latest_balance_per_account(spark, folder)
+    customers = customers.select("accountNumber", F.col("lastBankBalance").alias("customer_balance"), F.col("ts").alias("customer_ts"))
+    status = (
+        F.when(F.col("account_ts").isNull(), "customer_only")
+        .when(F.col("customer_ts").isNull(), "account_only")
+        .when(F.col("customer_balance").isNull() | F.col("account_balance").isNull(), "unknown")
+        .when(F.col("customer_balance") == F.col("account_balance"), "equal")
+        .otherwise("different")
+    )
+    difference = F.col("customer_balance") - F.col("account_balance")
+    return customers.join(side, "accountNumber", "full").select(
+        "accountNumber", status.alias("status"), "customer_balance", "account_balance", difference.alias("difference"), "customer_ts", "account_ts"
+    )
+
+
+ACCOUNT_RECONCILIATION_SQL = f"""WITH {OK_CUSTOMERS_CTE}, {DECODED_ACCOUNTS_CTE},
+c AS (SELECT accountNumber, last(ts ORDER BY "offset", "partition") AS customer_ts,
+             last(struct_pack(b := lastBankBalance) ORDER BY "offset", "partition").b AS customer_balance
+      FROM ok_customers WHERE accountNumber IS NOT NULL GROUP BY accountNumber),
+a AS (SELECT accountNumber, last(ts ORDER BY "offset", "partition") AS account_ts,
+             last(struct_pack(b := lastBankBalance) ORDER BY "offset", "partition").b AS account_balance
+      FROM decoded_accounts WHERE key IS NOT NULL AND status = 'ok' AND accountNumber IS NOT NULL GROUP BY accountNumber)
+SELECT accountNumber,
+       CASE WHEN account_ts IS NULL THEN 'customer_only' WHEN customer_ts IS NULL THEN 'account_only'
+            WHEN customer_balance IS NULL OR account_balance IS NULL THEN 'unknown'
+            WHEN customer_balance = account_balance THEN 'equal' ELSE 'different' END AS status,
+       customer_balance, account_balance, customer_balance - account_balance AS difference, customer_ts, account_ts
+FROM c FULL JOIN a USING (accountNumber)"""
+
+
 def joint_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Account numbers carried by more than one customer id, with how many
     customers share each and how many records name it, for reconciling

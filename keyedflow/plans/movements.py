@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.keys import branch_of
 from keyedflow.functions.time import DAY_MS, HOUR_MS
-from keyedflow.operators.ordered import SEG, SegmentPlan, balance_changelog, balance_fold, ordered_fold
+from keyedflow.operators.ordered import SEG, SegmentPlan, balance_changelog, balance_fold, last_known, ordered_fold
 from keyedflow.operators.transforms import fan_out_case, keep_adults
 from keyedflow.operators.windows import on_time, with_tumbling_window
 from keyedflow.plans.inputs import ACCOUNT_TOPIC, CUSTOMER_TOPIC, ok_accounts, ok_customers, topic_log
@@ -130,6 +130,39 @@ SELECT accountNumber, last(b ORDER BY "offset", "partition") AS previousBalance,
 FROM steps GROUP BY accountNumber"""
 
 
+def joint_account_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements of each account that several customers share, split by the
+    customer who reported each balance.
+
+    Every balance is compared with the account's previous one, whoever reported
+    that, so the shares of an account add up to its row in
+    ``account_balance_movements``.
+    """
+    raw = topic_log(spark, folder, CUSTOMER_TOPIC)
+    rows = ok_customers(raw, ["partition", "offset", "customerId", "accountNumber", "lastBankBalance"]).filter(
+        F.col("accountNumber").isNotNull()
+    )
+    joint = rows.groupBy("accountNumber").agg(F.min("customerId").alias("one"), F.max("customerId").alias("other"))
+    shared = rows.join(joint.filter("one <> other"), "accountNumber", "left_semi").filter(F.col("lastBankBalance").isNotNull())
+    reported = last_known(shared, ["accountNumber"], ARRIVAL, "lastBankBalance", "before", SegmentPlan.of(raw, "offset"), own=False)
+    step = F.col("lastBankBalance") - F.coalesce("before", F.lit(0.0))
+    return reported.groupBy("accountNumber", "customerId").agg(
+        F.sum(F.greatest(-step, F.lit(0.0))).alias("amountWithdrawn"), F.sum(F.greatest(step, F.lit(0.0))).alias("amountDeposited")
+    )
+
+
+JOINT_ACCOUNT_MOVEMENTS_SQL = f"""WITH {OK_CUSTOMERS_CTE},
+joint AS (
+  SELECT accountNumber FROM ok_customers WHERE accountNumber IS NOT NULL
+  GROUP BY accountNumber HAVING count(DISTINCT customerId) > 1),
+steps AS (
+  SELECT accountNumber, customerId,
+         lastBankBalance - coalesce(lag(lastBankBalance) OVER (PARTITION BY accountNumber ORDER BY "offset", "partition"), 0) AS d
+  FROM ok_customers JOIN joint USING (accountNumber) WHERE lastBankBalance IS NOT NULL)
+SELECT accountNumber, customerId, sum(greatest(-d, 0)) AS amountWithdrawn, sum(greatest(d, 0)) AS amountDeposited
+FROM steps GROUP BY accountNumber, customerId"""
+
+
 def account_topic_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Movements per customer key from the account topic's balances."""
     raw = topic_log(spark, folder, ACCOUNT_TOPIC)

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from keyedflow.plans import counts, joins, movements, records, routing, streams, tables, windowed
+from keyedflow.plans import counts, history, joins, movements, records, routing, streams, tables, windowed
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -44,6 +44,11 @@ CASES = [
     (counts.fanned_highest_balance, counts.FANNED_HIGHEST_BALANCE_SQL),
     (counts.latest_balance_per_account, counts.LATEST_BALANCE_PER_ACCOUNT_SQL),
     (counts.joint_accounts, counts.JOINT_ACCOUNTS_SQL),
+    (counts.account_reconciliation, counts.ACCOUNT_RECONCILIATION_SQL),
+    (history.average_balance_held, history.AVERAGE_BALANCE_HELD_SQL),
+    (history.account_customer_as_of, history.ACCOUNT_CUSTOMER_AS_OF_SQL),
+    (history.customer_change_audit, history.CUSTOMER_CHANGE_AUDIT_SQL),
+    (movements.joint_account_movements, movements.JOINT_ACCOUNT_MOVEMENTS_SQL),
     (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
     (movements.balance_changelog_rows, movements.BALANCE_CHANGELOG_SQL),
     (movements.cogroup_k_b_movements, movements.COGROUP_K_B_MOVEMENTS_SQL),
@@ -105,6 +110,10 @@ def test_stream_job_matches_sql(spark, case):
 
 
 ORDERED = [
+    (history.average_balance_held, history.AVERAGE_BALANCE_HELD_SQL),
+    (history.account_customer_as_of, history.ACCOUNT_CUSTOMER_AS_OF_SQL),
+    (history.customer_change_audit, history.CUSTOMER_CHANGE_AUDIT_SQL),
+    (movements.joint_account_movements, movements.JOINT_ACCOUNT_MOVEMENTS_SQL),
     (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
     (movements.balance_changelog_rows, movements.BALANCE_CHANGELOG_SQL),
     (movements.cogroup_customer_account_movements, movements.COGROUP_CUSTOMER_ACCOUNT_MOVEMENTS_SQL),
