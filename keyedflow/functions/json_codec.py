@@ -16,6 +16,7 @@ Python touches a record.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -125,8 +126,20 @@ def _reader_schema(fields: list[tuple[str, str, str | None]], nested: str | None
     return ", ".join([*top, f"`{_CORRUPT}` string"])
 
 
-# Stands behind every payload while it is parsed.
-_END = "end of record"
+def _end_mark(value: Column) -> Column:
+    """Stands behind a payload while it is parsed.  No payload contains its own hash."""
+    return F.xxhash64(value).cast("string")
+
+
+def _parsed(value: Column) -> Column:
+    """The payload as the first of two array elements: a parser stops after the first
+    complete value, so the mark behind the payload is only found if nothing but the
+    record stands before it."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), _end_mark(value), F.lit('"]')))
+
+
+def _is_single(parsed: Column, value: Column) -> Column:
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _end_mark(value), F.lit(False))
 
 
 def _reader_field(path: str) -> Column:
@@ -148,13 +161,9 @@ def _decode(df: DataFrame, value_col: str, fields: list[tuple[str, str, str | No
     single well-formed JSON value.  Each is computed once per record in its
     own projection.
     """
-    # The payload is parsed as the first of two array elements: a parser stops
-    # after the first complete value, so the mark behind the payload is only
-    # found if nothing but the record stands before it.
     # A field that occurs twice counts with its last value, as the reader takes it.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(f',"{_END}"]')))
-    parsed = df.withColumn(_V, wrapped).withColumn(
+    parsed = df.withColumn(_V, _parsed(F.col(value_col))).withColumn(
         _R,
         F.from_json(
             F.col(value_col),
@@ -176,7 +185,7 @@ def _decode(df: DataFrame, value_col: str, fields: list[tuple[str, str, str | No
     ]
     value = F.col(value_col)
     record = F.variant_get(v, "$[0]", "variant")
-    single = F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
+    single = _is_single(v, value)
     tombstone = value.isNull() | F.coalesce(F.is_variant_null(record), F.lit(False))
     is_object = (
         record.isNotNull() & single & value.rlike(JSON_OBJECT_START) & F.col(_R).getField(_CORRUPT).isNull()
@@ -223,6 +232,56 @@ def decode_account(df: DataFrame, value_col: str = "value") -> DataFrame:
     return _decode(df, value_col, fields, nested=None)
 
 
+# Text that is a JSON number, and one without fraction or exponent.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_INTEGER = r"^-?(0|[1-9][0-9]*)$"
+
+
+def edit_fields(value: Column, edits: Mapping[str, Callable[[Column], Column]]) -> Column:
+    """The payload with some of its fields changed.
+
+    ``edits`` maps a field, or ``object.field`` for one inside an object, to a rule
+    that takes and returns its VARIANT value.  Missing fields stay missing.  A payload
+    that isn't a single JSON object gives null.
+    """
+    nested: dict[str, dict[str, Callable[[Column], Column]]] = {}
+    for path, rule in edits.items():
+        outer, _, inner = path.rpartition(".")
+        nested.setdefault(outer, {})[inner] = rule
+
+    def edited(fields: Column, rules: Mapping[str, Callable[[Column], Column]]) -> Column:
+        def changed(name: Column, old: Column) -> Column:
+            new = F.when(F.lit(False), old)
+            for field, rule in rules.items():
+                new = new.when(name == field, rule(old))
+            return new.otherwise(old)
+
+        return F.transform_values(fields, changed)
+
+    def inside(rules: Mapping[str, Callable[[Column], Column]]) -> Callable[[Column], Column]:
+        def rule(old: Column) -> Column:
+            fields = F.try_variant_get(old, "$", "map<string,variant>")
+            return F.coalesce(F.parse_json(F.to_json(edited(fields, rules))), old)
+
+        return rule
+
+    parsed = _parsed(value)
+    top = nested.pop("", {}) | {outer: inside(rules) for outer, rules in nested.items()}
+    record = F.try_variant_get(F.variant_get(parsed, "$[0]", "variant"), "$", "map<string,variant>")
+    return F.when(_is_single(parsed, value), F.to_json(edited(record, top)))
+
+
+def unquoted(pattern: str) -> Callable[[Column], Column]:
+    """A rule for ``edit_fields``: text that matches ``pattern`` becomes the JSON value
+    that it spells."""
+
+    def rule(old: Column) -> Column:
+        text = F.when(F.schema_of_variant(old) == "STRING", F.try_variant_get(old, "$", "string"))
+        return F.when(text.rlike(pattern), F.try_parse_json(text)).otherwise(old)
+
+    return rule
+
+
 def iso_instant(ts: Column) -> Column:
     """Render a timestamp as an ISO-8601 UTC instant with a Z suffix.
 

@@ -11,14 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.plans.inputs import CUSTOMER_RECORD_COLUMNS
+from keyedflow.plans.inputs import ACCOUNT_TOPIC, CUSTOMER_RECORD_COLUMNS, CUSTOMER_TOPIC, INTERMEDIATE_TOPIC
+from keyedflow.plans.reference_ctes import DECODED_ACCOUNTS_CTE, DECODED_CUSTOMERS_CTE, decoded_customers_cte
 from keyedflow.plans.windowed import QUERIED_RETENTION_MS, QUERIED_WINDOW_MS, SHORT_GRACE_MS, SHORT_WINDOW_MS
 from keyedflow.session import fresh_location
+from keyedflow.sources.topics import read_topic_stream
 from keyedflow.streaming import jobs
+from keyedflow.streaming.landing import land_topics
 
 BALANCE_STORE_VIEW = "balance_movements_store"
 
 
+def stream_land_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuously land all three topics as typed records, each record once, with
+    rejects set aside, as the base of every later job."""
+    names = ",".join((CUSTOMER_TOPIC, ACCOUNT_TOPIC, INTERMEDIATE_TOPIC))
+    stream = read_topic_stream(spark, folder, f"{{{names}}}*.parquet", 1)
+    return land_topics(stream, fresh_location(spark, "landed-topics")).records()
+
+
+STREAM_LAND_TOPICS_SQL = f"""WITH {DECODED_CUSTOMERS_CTE}, {DECODED_ACCOUNTS_CTE}, {decoded_customers_cte("customer_intermediate", "decoded_staged")},
+logs AS (
+  SELECT 'customer_input' AS log, customerId, name, age, * EXCLUDE (customerId, name, age, value) FROM decoded_customers
+  UNION ALL SELECT 'customer_intermediate', customerId, name, age, * EXCLUDE (customerId, name, age, value) FROM decoded_staged
+  UNION ALL SELECT 'account_details_input', customerId, NULL, NULL, * EXCLUDE (customerId, value) FROM decoded_accounts),
+topics AS (
+  SELECT 'customer_input' AS log, min(topic) AS topic FROM customer_input
+  UNION ALL SELECT 'customer_intermediate', min(topic) FROM customer_intermediate
+  UNION ALL SELECT 'account_details_input', min(topic) FROM account_details_input)
+SELECT topic, "partition", "offset", key, ts, status, customerId, name, age, accountNumber, lastBankBalance,
+       accountCreationTime, accountLastUsed
+FROM logs JOIN topics USING (log)"""
+
+
 def stream_copy_customer_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously copy the customer topic as typed records; rejects are quarantined."""
     copies, _ = jobs.copy_topic_stream(spark, folder, fresh_location(spark, "stream-copy"))

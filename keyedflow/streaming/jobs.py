@@ -17,7 +17,6 @@ advance at different speeds; folds and joins give the same results then.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +33,8 @@ from keyedflow.operators.windows import with_tumbling_window
 from keyedflow.plans.joins import JOIN_RETENTION_MS, JOIN_WINDOW_MS
 from keyedflow.plans.windowed import fetch_windows
 from keyedflow.sources.topics import read_topic_stream
+from keyedflow.streaming.landing import distinct_arrivals
+from keyedflow.streaming.runs import run_to_end
 from keyedflow.streaming.store import BatchStore
 
 MOVEMENTS = ["previousBalance", "amountWithdrawn", "amountDeposited"]
@@ -52,35 +53,10 @@ def topic_stream(spark: SparkSession, folder: str, topic: str, files_per_batch:
     """The landed files of ``topic`` (``<topic>*.parquet`` in ``folder``) as
     a stream, oldest first, without redelivered copies.
 
-    De-duplication keeps the ids of records already seen in the query's
-    state store, so a copy landing in a later batch is still dropped, and a
-    record that lands late is never taken for one.
+    A copy landing in a later batch is still dropped, and a record that lands
+    late is never taken for one.
     """
-    stream = read_topic_stream(spark, folder, f"{topic}*.parquet", files_per_batch)
-    return stream.dropDuplicates(["partition", "offset"])
-
-
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
-    """Run ``handler`` on every micro-batch of ``stream`` until all input
-    available now is processed; resume from ``checkpoint`` if it exists."""
-
-    def guarded(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    query = (
-        stream.writeStream.foreachBatch(guarded)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming job {name} failed: {query.exception()}")
+    return distinct_arrivals(read_topic_stream(spark, folder, f"{topic}*.parquet", files_per_batch))
 
 
 def _struct(columns: list[tuple[str, T.DataType]]) -> T.StructType:
@@ -522,10 +498,9 @@ def customer_account_join_stream(
         )
         pairs.write(joined.withColumn("ts", F.greatest("customer_ts", "account_ts")), batch_id)
 
-    both = topic_stream(spark, source, "customer_input", files_per_batch).withColumn("side", F.lit("customers"))
-    both = both.unionByName(
-        topic_stream(spark, source, "account_details_input", files_per_batch).withColumn("side", F.lit("accounts"))
-    )
+    sides = {"customers": "customer_input", "accounts": "account_details_input"}
+    streams = [read_topic_stream(spark, source, f"{t}*.parquet", files_per_batch).withColumn("side", F.lit(side)) for side, t in sides.items()]
+    both = distinct_arrivals(streams[0].unionByName(streams[1]))
     run_to_end(both, handle, f"{work}/checkpoint", "join")
     return pairs
 

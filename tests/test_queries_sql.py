@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from keyedflow.plans import counts, history, joins, movements, records, routing, streams, tables, windowed
+from keyedflow.plans import counts, history, joins, movements, records, repairs, routing, streams, tables, windowed
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -49,6 +49,7 @@ CASES = [
     (history.account_customer_as_of, history.ACCOUNT_CUSTOMER_AS_OF_SQL),
     (history.customer_change_audit, history.CUSTOMER_CHANGE_AUDIT_SQL),
     (movements.joint_account_movements, movements.JOINT_ACCOUNT_MOVEMENTS_SQL),
+    (repairs.repair_rejected_records, repairs.REPAIR_REJECTED_RECORDS_SQL),
     (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
     (movements.balance_changelog_rows, movements.BALANCE_CHANGELOG_SQL),
     (movements.cogroup_k_b_movements, movements.COGROUP_K_B_MOVEMENTS_SQL),
@@ -77,6 +78,7 @@ CASES = [
 ]
 
 STREAM_CASES = [
+    (streams.stream_land_topics, streams.STREAM_LAND_TOPICS_SQL),
     (streams.stream_copy_customer_topic, records.COPY_CUSTOMER_TOPIC_SQL),
     (streams.stream_route_by_key_initial, routing.ROUTE_BY_KEY_INITIAL_SQL),
     (streams.stream_latest_table, tables.CUSTOMER_TABLE_CHANGELOG_SQL),
