@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -13,6 +14,9 @@ import tiktoken
 #: How a byte-level BPE splits text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the pattern above can't match in one go: it takes a stack as long as the run.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def byte_bpe_path(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
@@ -53,11 +57,23 @@ class Vocabulary:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; where the text of an added token occurs, it is that token."""
-        return self._ready().encode(text, allowed_special="all")
+        return self._in_parts(text, lambda part: self._ready().encode(part, allowed_special="all"))
 
     def merger(self) -> Callable[[str], list[int]]:
         """Ids of a piece of text that holds no added token."""
-        return self._ready().encode_ordinary
+        return lambda text: self._in_parts(text, self._ready().encode_ordinary)
+
+    def _in_parts(self, text: str, encode: Callable[[str], list[int]]) -> list[int]:
+        """Ids of a text, with very long white space merged as the one piece that it is."""
+        ids: list[int] = []
+        start = 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last white space belongs to what follows, unless that is an added token.
+            end = run.end() - (run.end() < len(text) and not any(text.startswith(t, run.end()) for t in self.special))
+            ids += encode(text[start : run.start()])
+            ids += self._ready()._encode_single_piece(text[run.start() : end].encode())
+            start = end
+        return ids + encode(text[start:]) if start else encode(text)
 
     def token_bytes(self) -> list[bytes]:
         """The bytes of each id; ids without a token have none."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.sampling import hashed_sample
 from keyedflow.llm.tables import stored
-from keyedflow.llm.text import with_fields
+from keyedflow.llm.text import slices, with_fields
 
 #: Examples of each label, and characters in them, at most.
 EXAMPLES = 4000
@@ -35,6 +35,11 @@ REJECT_AT = 0.7
 MIN_ASSOCIATION = 20.0
 MIN_EXAMPLES = 3
 BLOCK = 64
+#: Terms by which examples are dealt to blocks.
+MAIN_TERMS = 4
+#: Texts that are searched for at once, and blocks that each reads before any is ruled out.
+QUERIES = 512
+FIRST_BLOCKS = 2
 _STEMS = (4, 5, 6)
 #: All words without a term count as this one, so that the density of terms matters.
 _OTHER = ""
@@ -62,41 +67,70 @@ class _Words(dict):
 
 
 class BlockMaxIndex:
-    """Unit vectors of examples, posted by term in blocks with their largest weight."""
+    """Unit vectors of examples in blocks, with the largest weight of each term in a block.
+
+    Examples with the same main terms share a block, so that most blocks can't hold a
+    near one and are passed over."""
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
+        main = [sorted(v, key=lambda t: (-v[t], t))[:MAIN_TERMS] for v in vectors]
+        order = sorted(range(len(vectors)), key=main.__getitem__)
         self.size = len(vectors)
-        blocks = -(-self.size // BLOCK)
-        self.largest = np.zeros((n_terms, blocks))
-        postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                at, weights = postings.setdefault((term, i // BLOCK), ([], []))
-                at.append(i % BLOCK)
-                weights.append(weight)
-                self.largest[term, i // BLOCK] = max(self.largest[term, i // BLOCK], weight)
-        self.postings = {k: (np.array(a), np.array(w)) for k, (a, w) in postings.items()}
-
-    def nearest(self, query: dict[int, float], k: int, without: int = -1) -> list[tuple[int, float]]:
-        """The ``k`` examples with the highest positive cosine; ties go to the lower number.
-
-        Blocks are read in the order of the most that any of their examples can
-        reach, until that is below the similarity of the k-th found."""
-        terms = list(query)
-        weights = np.array([query[t] for t in terms])
-        bounds = weights @ self.largest[terms]
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(found) == k and bounds[block] < -found[-1][0] - 1e-9):
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                if (term, block) in self.postings:
-                    at, values = self.postings[term, block]
-                    scores[at] += weight * values
-            found += [(-round(float(scores[i]), 9), int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores > 0)]
-            found = sorted(x for x in found if x[1] != without)[:k]
-        return [(i, -s) for s, i in found]
+        self.n_terms = n_terms
+        self.largest = np.zeros((n_terms, -(-self.size // BLOCK)))
+        self.blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # numbers, terms, weights
+        for block in range(self.largest.shape[1]):
+            numbers = order[block * BLOCK : (block + 1) * BLOCK]
+            terms = sorted({t for i in numbers for t in vectors[i]})
+            place = {t: k for k, t in enumerate(terms)}
+            weights = np.zeros((len(terms), len(numbers)))
+            for at, i in enumerate(numbers):
+                for term, weight in vectors[i].items():
+                    weights[place[term], at] = weight
+            self.largest[terms, block] = weights.max(axis=1, initial=0)
+            self.blocks.append((np.array(numbers), np.array(terms, np.int64), weights))
+
+    def nearest(self, queries: list[dict[int, float]], k: int, without: np.ndarray | None = None) -> list[list[tuple[int, float]]]:
+        """For each query the ``k`` examples with the highest positive cosine; ties go to
+        the lower number. ``without`` names an example for each query that doesn't count.
+
+        The blocks that promise most are read first, then those whose bound still
+        reaches the k-th similarity found."""
+        found: list[list[tuple[int, float]]] = []
+        for start in range(0, len(queries), QUERIES):
+            part = queries[start : start + QUERIES]
+            vectors = np.zeros((len(part), self.n_terms))
+            for row, query in enumerate(part):
+                vectors[row, list(query)] = list(query.values())
+            apart = np.full(len(part), -1) if without is None else without[start : start + QUERIES]
+            numbers, scores = self._search(vectors, k, apart)
+            found += [[(int(i), float(s)) for i, s in zip(*row, strict=True) if s > 0] for row in zip(numbers, scores, strict=True)]
+        return found
+
+    def _search(self, vectors: np.ndarray, k: int, without: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers, scores = np.full((len(vectors), k), self.size), np.zeros((len(vectors), k))
+        bounds = vectors @ self.largest
+        promising = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
+        unread = np.ones(bounds.shape, bool)
+
+        def read(block: int, rows: np.ndarray) -> None:
+            own, terms, weights = self.blocks[block]
+            new = np.round(vectors[np.ix_(rows, terms)] @ weights, 9)
+            new[own == without[rows, None]] = 0
+            all_numbers = np.hstack([numbers[rows], np.broadcast_to(own, new.shape)])
+            all_scores = np.hstack([scores[rows], new])
+            best = np.lexsort((all_numbers, -all_scores))[:, :k]
+            numbers[rows], scores[rows] = np.take_along_axis(all_numbers, best, 1), np.take_along_axis(all_scores, best, 1)
+            unread[rows, block] = False
+
+        for rank in range(promising.shape[1]):
+            for block in np.unique(promising[:, rank]):
+                read(block, np.flatnonzero((promising[:, rank] == block) & (bounds[:, block] > 0)))
+        for block in range(len(self.blocks)):
+            rows = np.flatnonzero(unread[:, block] & (bounds[:, block] > 0) & (bounds[:, block] >= scores[:, -1] - 1e-9))
+            if len(rows):
+                read(block, rows)
+        return numbers, scores
 
 
 @dataclass
@@ -125,18 +159,16 @@ class ToxicityModel:
         counts[self.terms[_OTHER]] = len(words) - len(hits)
         return _unit({t: float(np.sqrt(n)) * self.idf[t] for t, n in counts.items() if n})
 
-    def score(self, text: str | None) -> tuple[float, list[tuple[int, float]]]:
-        """The calibrated score, and the examples it rests on with their similarity."""
-        vector = self.vector(text)
-        if not vector:
-            return self.base, []
-        key = frozenset(vector.items())
-        if key not in self._scores:
-            if len(self._scores) > 20_000:
-                self._scores.clear()
-            near = self.index.nearest(vector, NEIGHBOURS)
-            self._scores[key] = (self._calibrated(_vote(near, self.labels)), near) if near else (self.base, near)
-        return self._scores[key]
+    def score(self, texts: list[str | None]) -> list[tuple[float, list[tuple[int, float]]]]:
+        """The calibrated score of each text, and the examples it rests on with their similarity."""
+        vectors = [self.vector(t) for t in texts]
+        keys = [frozenset(v.items()) for v in vectors]
+        if len(self._scores) > 20_000:
+            self._scores.clear()
+        new = {key: vector for key, vector in zip(keys, vectors, strict=True) if vector and key not in self._scores}
+        for key, near in zip(new, self.index.nearest(list(new.values()), NEIGHBOURS), strict=True):
+            self._scores[key] = (self._calibrated(_vote(near, self.labels)) if near else self.base, near)
+        return [self._scores[key] if key else (self.base, []) for key in keys]
 
     def _calibrated(self, vote: float) -> float:
         return float(self.levels[max(0, np.searchsorted(self.steps, vote, "right") - 1)])
@@ -201,7 +233,7 @@ def fit(ids: list, texts: list[str | None], labels: list[int], weights: tuple[fl
     model.base = float((stands_for[outside] @ y[outside] + 0.5) / (stands_for[outside].sum() + 1)) if n else 0.0
     model.ids, model.labels = [ids[i] for i in inside], y[inside]
     model.index = BlockMaxIndex([vectors[i] for i in inside], len(terms))
-    near = [model.index.nearest(vectors[i], NEIGHBOURS, without=k) for k, i in enumerate(inside)]
+    near = model.index.nearest([vectors[i] for i in inside], NEIGHBOURS, np.arange(len(inside)))
     judged = [k for k, x in enumerate(near) if x]
     if judged:
         votes = np.array([_vote(near[k], model.labels) for k in judged])
@@ -239,7 +271,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            found = [model.score(text.as_py()) for text in batch.column(text_column)]
+            found = [x for part in slices(batch, text_column) for x in model.score(part.column(text_column).to_pylist())]
             scores = np.array([s for s, _ in found], float)
             evidence = [[{"example": str(model.ids[i]), "similarity": s, "label": int(model.labels[i])} for i, s in near] for _, near in found]
             yield pa.RecordBatch.from_arrays(

@@ -53,6 +53,17 @@ def test_repetition_counts_match_a_plain_count():
     assert found["kept"][len(ODD)] and not found["kept"][-1]
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t", " \n"])
+def test_two_million_spaces_are_encoded_like_any_text(vocabulary, space):
+    reference = Tokenizer.from_file(byte_bpe_path())
+    run = space * (2_000_000 // len(space))
+    codec = lexicon.Codec(vocabulary, lexicon.Lexicon(lexicon.compile_lexicon({b" a": vocabulary.merger()(" a")})))
+    for text in (run, f"a{run}", f"{run}<|endoftext|>{run}b", f"a b{run}c{run}\u00e9 a"):
+        expected = reference.encode(text, add_special_tokens=False).ids
+        assert vocabulary.encode(text) == expected
+        assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == expected
+
+
 def test_lexicon_round_trip_equals_the_tokenizer(vocabulary):
     reference = Tokenizer.from_file(byte_bpe_path())
     pieces = [" ", "  ", "\n", "a", "'s", "the", "é", "1", ".", "\x1c", "\xa0", "<|endoftext|>", "中", "　"]
@@ -168,11 +179,12 @@ def test_languages_are_told_apart():
 def test_toxic_examples_raise_the_score(spark):
     texts = [prose(i, 40) + (" qqword zzword" if i % 4 == 0 else "") for i in range(200)]  # invented marks of the label
     model = toxicity.fit(list(range(200)), texts, [int(i % 4 == 0) for i in range(200)])
-    assert model.score(prose(900, 40) + " zzword")[0] >= toxicity.REJECT_AT > 0.1 > model.score(prose(901, 40))[0]
-    assert model.score(None)[0] == model.score("")[0] == model.base
+    (marked, _), (plain, _), missing, empty = model.score([prose(900, 40) + " zzword", prose(901, 40), None, ""])
+    assert marked >= toxicity.REJECT_AT > 0.1 > plain
+    assert missing == empty == (model.base, [])
     scored = toxicity.score_toxicity(docs_of(spark, ODD), model)
     assert scored.count() == len(ODD) and scored.where("predicted = 1").count() == 0
-    assert toxicity.fit([], [], []).score("a")[1] == []
+    assert toxicity.fit([], [], []).score(["a"])[0][1] == []
 
 
 def test_toxicity_scores_keep_the_mix_of_the_table(spark, monkeypatch):
@@ -180,23 +192,49 @@ def test_toxicity_scores_keep_the_mix_of_the_table(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     monkeypatch.setattr(toxicity, "EXAMPLES", 50)
     model = toxicity.fit_on(toxicity.examples(docs.drop("toxic"), docs.drop("text")))
-    assert 0.05 < model.score("")[0] < 0.2
-    assert 0.05 < toxicity.fit_on(docs).score("")[0] < 0.2
+    assert 0.05 < model.score([""])[0][0] < 0.2
+    assert 0.05 < toxicity.fit_on(docs).score([""])[0][0] < 0.2
 
 
 def test_few_examples_are_enough_for_toxic_words():
     texts = [prose(i, 40) + (" qqword" if i % 10 == 0 else "") for i in range(50)]  # an invented mark of the label
     model = toxicity.fit(list(range(50)), texts, [int(i % 10 == 0) for i in range(50)])
-    assert model.score(prose(900, 40) + " qqword")[0] >= toxicity.REJECT_AT > model.score(prose(901, 40))[0]
+    marked, plain = model.score([prose(900, 40) + " qqword", prose(901, 40)])
+    assert marked[0] >= toxicity.REJECT_AT > plain[0]
 
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
     vectors = [toxicity._unit({int(t): float(w) for t, w in zip(rng.choice(30, 4, False), rng.random(4) + 0.1, strict=True)}) for _ in range(400)]
     index = toxicity.BlockMaxIndex(vectors, 30)
-    for query in vectors[:50]:
-        scores = [(-round(sum(w * v.get(t, 0) for t, w in query.items()), 9), i) for i, v in enumerate(vectors)]
-        assert [i for i, _ in index.nearest(query, 7)] == [i for s, i in sorted(scores)[:7] if s < 0]
+    for k, (query, near) in enumerate(zip(vectors[:50], index.nearest(vectors[:50], 7, np.arange(50)), strict=True)):
+        scores = [(-round(sum(w * v.get(t, 0) for t, w in query.items()), 9), i) for i, v in enumerate(vectors) if i != k]
+        assert [i for i, _ in near] == [i for s, i in sorted(scores)[:7] if s < 0]
+
+
+def test_most_blocks_of_examples_are_passed_over():
+    rng = np.random.default_rng(5)
+    vectors = []
+    for i in range(6400):
+        theme = i % 100 * 10  # examples of one theme share their terms; one term is common to all
+        vectors.append(toxicity._unit({0: 0.3, **{int(theme + 1 + t): float(w) for t, w in zip(rng.choice(9, 4, False), rng.random(4) + 0.5, strict=True)}}))
+    index = toxicity.BlockMaxIndex(vectors, 1001)
+    read = []
+    index.blocks = Reads(index.blocks, read)
+    index.nearest(vectors[:1], 7)
+    assert len(read) < 20 and len(index.blocks) == 100
+
+
+class Reads(list):
+    """Notes which blocks are read."""
+
+    def __init__(self, blocks, read):
+        super().__init__(blocks)
+        self.read = read
+
+    def __getitem__(self, block):
+        self.read.append(block)
+        return super().__getitem__(block)
 
 
 def test_url_rules_and_learned_verdicts(spark):
