@@ -37,8 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     without an id stay as they are."""
     copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    # Only the texts of repeated ids are moved.
     repeated = stored(docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
