@@ -17,7 +17,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyedflow.plans import counts, joins, movements, tables, windowed
+from keyedflow.sources.topics import read_topic_stream
 from keyedflow.streaming import jobs
+from keyedflow.streaming.landing import land_topics
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -258,3 +260,19 @@ def test_stream_join_keeps_slow_partitions_and_drops_expired_records(spark, land
     got = pairs.read().drop("batch_id")
     assert got.filter("partition = 1").count() > 0
     assert_same(got, joins.customer_account_join(spark, whole).toPandas())
+
+
+def test_landed_topics_hold_each_record_once_in_any_order(spark, landing):
+    """Files land out of order over three runs, with copies of records from the first."""
+    work = tempfile.mkdtemp(prefix="keyedflow-work-")
+    table = pq.read_table(os.path.join(data_root(), "odd", "customer_input.parquet"))
+    table = table.take(pc.sort_indices(table, [("offset", "descending"), ("partition", "ascending")]))
+    half = table.num_rows // 2
+    for i, piece in enumerate([table.slice(half), table.slice(0, half), pa.concat_tables([table.slice(half), table.slice(0, 9)])]):
+        pq.write_table(piece, os.path.join(landing, f"customer_input-{i}.parquet"))
+        landed = land_topics(read_topic_stream(spark, landing), work)
+    ids = landed.records().select("topic", "partition", "offset")
+    assert ids.count() == ids.distinct().count() == len({(r["partition"], r["offset"]) for r in table.to_pylist()})
+    rejected = landed.quarantine.read()
+    assert 0 < rejected.count() == landed.records().where("status = 'reject'").count()
+    assert rejected.where("value IS NULL").count() == 0
