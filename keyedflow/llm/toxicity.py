@@ -58,11 +58,15 @@ class _Words(dict):
     def __init__(self, terms: dict[str, int]):
         super().__init__()
         self.terms = terms
+        self._starts = {t[: min(_STEMS)] for t in terms}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        found = self[word] = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
+        found = ()
+        if word[: min(_STEMS)] in self._starts:
+            found = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
+        self[word] = found
         return found
 
 
