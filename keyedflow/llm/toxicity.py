@@ -10,10 +10,12 @@ term gets the share of toxic examples among those without one.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -37,13 +39,13 @@ MIN_EXAMPLES = 3
 BLOCK = 64
 #: Terms by which examples are dealt to blocks.
 MAIN_TERMS = 4
-#: Texts that are searched for at once, and blocks that each reads before any is ruled out.
-QUERIES = 512
-FIRST_BLOCKS = 2
+#: Blocks that a search reads before any is ruled out.
+FIRST_BLOCKS = 4
 _STEMS = (4, 5, 6)
 #: All words without a term count as this one, so that the density of terms matters.
 _OTHER = ""
 _CACHED_WORDS = 200_000
+_LONGEST_CACHED = 100
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -53,46 +55,61 @@ def _terms_of(word: str) -> list[str]:
 
 
 class _Words(dict):
-    """The terms of each word, worked out when the word is first seen."""
+    """The terms of each piece of text between spaces, worked out when it is first seen.
+    Words without a term stand as _OTHER."""
 
     def __init__(self, terms: dict[str, int]):
         super().__init__()
-        self.terms = terms
+        self._terms = terms
+        self._stems = [(n, {t[:-1]: i for t, i in terms.items() if len(t) == n + 1 and t[-1] == "*"}) for n in _STEMS]
         self._starts = {t[: min(_STEMS)] for t in terms}
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        found = ()
-        if word[: min(_STEMS)] in self._starts:
-            found = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
-        self[word] = found
+        self._none = (terms.get(_OTHER, 0),)
+
+    def _of(self, word: str) -> tuple[int, ...]:
+        if word[: min(_STEMS)] not in self._starts:
+            return self._none
+        found = [self._terms[word]] if word in self._terms else []
+        found += [stems[word[:n]] for n, stems in self._stems if word[:n] in stems]
+        return tuple(found) or self._none
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        lowered = piece.lower()
+        found = self._of(lowered) if lowered.isalpha() else tuple(chain.from_iterable(map(self._of, _WORD.findall(lowered))))
+        if len(piece) <= _LONGEST_CACHED:
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[piece] = found
         return found
 
 
 class BlockMaxIndex:
-    """Unit vectors of examples in blocks, with the largest weight of each term in a block.
+    """For each term, the blocks of examples that hold it, with the weights in the block and
+    the largest of them.
 
-    Examples with the same main terms share a block, so that most blocks can't hold a
-    near one and are passed over."""
+    Examples with the same main terms share a block, so that blocks that can't hold a
+    near one are passed over."""
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
         main = [sorted(v, key=lambda t: (-v[t], t))[:MAIN_TERMS] for v in vectors]
         order = sorted(range(len(vectors)), key=main.__getitem__)
-        self.size = len(vectors)
-        self.n_terms = n_terms
-        self.largest = np.zeros((n_terms, -(-self.size // BLOCK)))
-        self.blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # numbers, terms, weights
-        for block in range(self.largest.shape[1]):
-            numbers = order[block * BLOCK : (block + 1) * BLOCK]
-            terms = sorted({t for i in numbers for t in vectors[i]})
-            place = {t: k for k, t in enumerate(terms)}
-            weights = np.zeros((len(terms), len(numbers)))
-            for at, i in enumerate(numbers):
-                for term, weight in vectors[i].items():
-                    weights[place[term], at] = weight
-            self.largest[terms, block] = weights.max(axis=1, initial=0)
-            self.blocks.append((np.array(numbers), np.array(terms, np.int64), weights))
+        self.n_blocks = -(-len(vectors) // BLOCK)
+        self.numbers = np.full((self.n_blocks, BLOCK), -1)
+        self.numbers.ravel()[: len(order)] = order
+        sizes = [len(vectors[i]) for i in order]
+        places = np.repeat(np.arange(len(order)), sizes)
+        terms = np.fromiter(chain.from_iterable(vectors[i] for i in order), np.int64, sum(sizes))
+        weights = np.fromiter(chain.from_iterable(vectors[i].values() for i in order), float, sum(sizes))
+        held, rows = np.unique(terms * self.n_blocks + places // BLOCK, return_inverse=True)
+        #: Weights of a term in a block; the first row stands for all blocks without the term.
+        self.postings = np.zeros((len(held) + 1, BLOCK))
+        self.postings[rows + 1, places % BLOCK] = weights
+        self.rows = np.zeros((n_terms, self.n_blocks), np.int32)
+        self.rows.ravel()[held] = np.arange(1, len(held) + 1)
+        self.largest = self.postings.max(axis=1)[self.rows]
+
+    def similarities(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosine of a query with each example of ``blocks``."""
+        return weights @ self.postings[self.rows[terms[:, None], blocks]].reshape(len(terms), -1)
 
     def nearest(self, queries: list[dict[int, float]], k: int, without: np.ndarray | None = None) -> list[list[tuple[int, float]]]:
         """For each query the ``k`` examples with the highest positive cosine; ties go to
@@ -100,47 +117,31 @@ class BlockMaxIndex:
 
         The blocks that promise most are read first, then those whose bound still
         reaches the k-th similarity found."""
-        found: list[list[tuple[int, float]]] = []
-        for start in range(0, len(queries), QUERIES):
-            part = queries[start : start + QUERIES]
-            vectors = np.zeros((len(part), self.n_terms))
-            for row, query in enumerate(part):
-                vectors[row, list(query)] = list(query.values())
-            apart = np.full(len(part), -1) if without is None else without[start : start + QUERIES]
-            numbers, scores = self._search(vectors, k, apart)
-            found += [[(int(i), float(s)) for i, s in zip(*row, strict=True) if s > 0] for row in zip(numbers, scores, strict=True)]
-        return found
-
-    def _search(self, vectors: np.ndarray, k: int, without: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        numbers, scores = np.full((len(vectors), k), self.size), np.zeros((len(vectors), k))
-        bounds = vectors @ self.largest
-        promising = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
-        unread = np.ones(bounds.shape, bool)
-
-        def read(block: int, rows: np.ndarray) -> None:
-            own, terms, weights = self.blocks[block]
-            new = np.round(vectors[np.ix_(rows, terms)] @ weights, 9)
-            new[own == without[rows, None]] = 0
-            all_numbers = np.hstack([numbers[rows], np.broadcast_to(own, new.shape)])
-            all_scores = np.hstack([scores[rows], new])
-            best = np.lexsort((all_numbers, -all_scores))[:, :k]
-            numbers[rows], scores[rows] = np.take_along_axis(all_numbers, best, 1), np.take_along_axis(all_scores, best, 1)
-            unread[rows, block] = False
-
-        for rank in range(promising.shape[1]):
-            for block in np.unique(promising[:, rank]):
-                read(block, np.flatnonzero((promising[:, rank] == block) & (bounds[:, block] > 0)))
-        for block in range(len(self.blocks)):
-            rows = np.flatnonzero(unread[:, block] & (bounds[:, block] > 0) & (bounds[:, block] >= scores[:, -1] - 1e-9))
-            if len(rows):
-                read(block, rows)
-        return numbers, scores
+        apart = [-1] * len(queries) if without is None else without
+        return [self._nearest(query, k, own) for query, own in zip(queries, apart, strict=True)]
+
+    def _nearest(self, query: dict[int, float], k: int, without: int) -> list[tuple[int, float]]:
+        terms, weights = np.fromiter(query, np.int64, len(query)), np.fromiter(query.values(), float, len(query))
+        bounds = weights @ self.largest[terms]
+        blocks = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        numbers, scores = np.zeros(0, np.int64), np.zeros(0)
+        least = 0.0
+        for part in (blocks[:FIRST_BLOCKS], blocks[FIRST_BLOCKS:]):
+            part = part[bounds[part] >= least - 1e-9]
+            own, new = self.numbers[part].ravel(), np.round(self.similarities(terms, weights, part), 9)
+            near = np.flatnonzero((new > 0) & (new >= least - 1e-9) & (own != without))
+            numbers, scores = np.concatenate([numbers, own[near]]), np.concatenate([scores, new[near]])
+            if len(scores) > k:
+                least = np.partition(scores, -k)[-k]
+                numbers, scores = numbers[scores >= least], scores[scores >= least]
+        best = np.lexsort((numbers, -scores))[:k]
+        return list(zip(numbers[best].tolist(), scores[best].tolist(), strict=True))
 
 
 @dataclass
 class ToxicityModel:
     terms: dict[str, int]
-    idf: np.ndarray
+    idf: list[float]
     index: BlockMaxIndex
     ids: list
     labels: np.ndarray
@@ -155,13 +156,10 @@ class ToxicityModel:
     def vector(self, text: str | None) -> dict[int, float]:
         """Square roots of term counts, weighted by rarity, at unit length; empty
         for a text without terms."""
-        words = _WORD.findall((text or "").lower())
-        hits = list(filter(None, map(self._words.__getitem__, words)))
-        if not hits:
+        counts = Counter(chain.from_iterable(map(self._words.__getitem__, (text or "").split())))
+        if counts.keys() <= {self.terms[_OTHER]}:
             return {}
-        counts = Counter(chain.from_iterable(hits))
-        counts[self.terms[_OTHER]] = len(words) - len(hits)
-        return _unit({t: float(np.sqrt(n)) * self.idf[t] for t, n in counts.items() if n})
+        return _unit({t: math.sqrt(n) * self.idf[t] for t, n in counts.items()})
 
     def score(self, texts: list[str | None]) -> list[tuple[float, list[tuple[int, float]]]]:
         """The calibrated score of each text, and the examples it rests on with their similarity."""
@@ -179,7 +177,7 @@ class ToxicityModel:
 
 
 def _unit(vector: dict[int, float]) -> dict[int, float]:
-    norm = float(np.sqrt(sum(w * w for w in vector.values())))
+    norm = math.sqrt(sum(w * w for w in vector.values()))
     return {t: float(w) / norm for t, w in vector.items()}
 
 
@@ -217,8 +215,9 @@ def fit(ids: list, texts: list[str | None], labels: list[int], weights: tuple[fl
     clean_weight = weights[0] / weights[1]
     share = float(stands_for @ y / stands_for.sum()) if n else 0.0
     held, toxic = Counter(), Counter()
+    terms_of = cache(_terms_of)
     for text, label in zip(texts, labels, strict=True):
-        found = {t for w in set(_WORD.findall((text or "").lower())) for t in _terms_of(w)}
+        found = set(chain.from_iterable(map(terms_of, set(_WORD.findall((text or "").lower())))))
         held.update(found)
         if label:
             toxic.update(found)
@@ -229,7 +228,7 @@ def fit(ids: list, texts: list[str | None], labels: list[int], weights: tuple[fl
         excess, spread = toxic[term] - among * share, among * share * (1 - share)
         if excess > 0 and excess**2 >= MIN_ASSOCIATION * spread:
             terms[term] = len(terms)
-    idf = np.array([np.log((1 + n) / (1 + held[t])) + 1 if t else 1.0 for t in terms])
+    idf = [math.log((1 + n) / (1 + held[t])) + 1 if t else 1.0 for t in terms]
     model = ToxicityModel(terms, idf, BlockMaxIndex([], len(terms)), [], np.zeros(0), 0.0, np.zeros(1), np.zeros(1))
     vectors = [model.vector(t) for t in texts]
     inside = [i for i, v in enumerate(vectors) if v]
