@@ -23,7 +23,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyedflow.llm.tables import stored
 from keyedflow.llm.text import slices
 from keyedflow.llm.tokens import Vocabulary, byte_bpe_path
 
@@ -31,6 +33,8 @@ LEXICON_WORDS = 65_536
 #: Distinct words that a task counts before it passes them on.
 _COUNTED_WORDS = 200_000
 _LONGEST_WORD = 64
+#: Steps in which counts of words are told apart, for each doubling.
+_LEVELS = 16
 
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
 
@@ -196,8 +200,16 @@ def frequent_words(docs: DataFrame, text_column: str = "text", limit: int = LEXI
                     counts.clear()
         yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
-    counts = docs.select(text_column).mapInArrow(count, "word string, n long").groupBy("word").sum("n")
-    rows = counts.where(f"octet_length(word) < {_LONGEST_WORD}").orderBy(counts["sum(n)"].desc(), "word").limit(limit)
+    counts = docs.select(text_column).mapInArrow(count, "word string, n long").where(f"octet_length(word) < {_LONGEST_WORD}")
+    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # Words at least as frequent as the last one listed, so that few others reach the driver.
+    level = F.floor(F.log2("n") * _LEVELS)
+    least, words = 0, 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        least, words = row["level"], words + row["words"]
+        if words >= limit:
+            break
+    rows = counts.where(level >= least).orderBy(F.desc("n"), "word").limit(limit)
     return [f" {row['word']}" for row in rows.collect()]
 
 

@@ -9,7 +9,7 @@ applied to all documents.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -50,6 +50,8 @@ RULES = BASE_RULES + PROVIDER_RULES
 
 #: Strings that a part of an expression may stand for, at most, to be told apart in a query.
 _MOST_STRINGS = 32
+#: Matches that are put in their places together.
+_GROUP = 200
 
 #: All of these groups must hold; a group holds if one of its sets of trigrams occurs in full.
 Query = list[list[frozenset[str]]]
@@ -130,6 +132,17 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return found.where(F.size("kinds") > 0)
 
 
+def _in_groups(items: Column, start: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """``start`` and the results of ``fold(last result, next items)`` over groups of items.
+    Arrays and texts that grow by each item are copied each time, so they are kept short."""
+
+    def run(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_GROUP))
+        return F.aggregate(firsts, F.array(start), lambda done, first: F.array_append(done, fold(F.element_at(done, -1), F.slice(items, first, _GROUP))))
+
+    return F.transform(F.array(items), run)[0]  # so that the items are worked out once
+
+
 def _spans(rule: Rule, order: int) -> Column:
     """Places of the rule's matches in ``text``, from left to right without overlap."""
     hits = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
@@ -137,61 +150,80 @@ def _spans(rule: Rule, order: int) -> Column:
     sized = F.zip_with(
         F.slice(between, 1, F.size(hits)), hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("size"), (F.length(F.regexp_extract(hit, rule.pattern, rule.group)) >= rule.least).alias("kept"))
     )
-    span = "struct<start:int,rank:int,end:int,kind:string,kept:boolean>"
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,kept:boolean>>").alias("spans")
 
     def add(done: Column, hit: Column) -> Column:
         start = done["at"] + hit["gap"]
         new = F.struct(start.alias("start"), F.lit(order).alias("rank"), (start + hit["size"]).alias("end"), F.lit(rule.kind).alias("kind"), hit["kept"].alias("kept"))
         return F.struct((start + hit["size"]).alias("at"), F.array_append(done["spans"], new).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    found = F.aggregate(sized, start, add, lambda done: done["spans"])
+    groups = _in_groups(sized, F.struct(F.lit(0).alias("at"), none), lambda last, part: F.aggregate(part, F.struct(last["at"].alias("at"), none), add))
+    found = F.flatten(F.transform(groups, lambda group: group["spans"]))
     return F.transform(F.filter(found, lambda s: s["kept"]), lambda s: s.dropFields("kept"))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``docs`` (doc_id, text and more) with ``secrets``: start, rank (place of the rule
-    in the list), end (exclusive) and kind of each match, by start and rank.
-
-    Places are counted in code points. A null text has no secrets. Rows with the same
-    doc_id share candidates and are scanned each by itself. A column of ``docs``
-    named ``secrets`` is replaced."""
-    docs = docs.drop("secrets")
+def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """doc_id, text, ``row`` (all columns of ``docs`` but the text) and secrets."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     demanding = {kind: query for kind, query in queries.items() if query}
-    scanned = docs
+    scanned = docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"))
     if demanding:
         trigrams = sorted({t for query in demanding.values() for group in query for s in group for t in s})
         found = stored(candidates(trigram_index(docs, trigrams), demanding), "candidates").withColumnRenamed("doc_id", "candidate_id")
-        scanned = docs.join(found, docs["doc_id"].eqNullSafe(found["candidate_id"]), "left")
+        scanned = scanned.join(found, F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
     else:
-        scanned = docs.withColumn("kinds", F.lit(None).cast("array<string>"))
+        scanned = scanned.withColumn("kinds", F.lit(None).cast("array<string>"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     spans = []
     for order, rule in enumerate(rules):
         worth = F.array_contains("kinds", rule.kind) if rule.kind in demanding else F.col("text").rlike(rule.pattern)
         spans.append(F.when(worth, _spans(rule, order)).otherwise(none))
-    return scanned.select(*docs.columns, F.array_sort(F.concat(*spans)).alias("secrets"))
+    return scanned.select("text", "row", F.array_sort(F.concat(*spans)).alias("secrets"))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+
+
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """``docs`` (doc_id, text and more) with ``secrets``: start, rank (place of the rule
+    in the list), end (exclusive) and kind of each match, by start and rank.
+
+    Places are counted in code points. Null and empty texts have no secrets, an empty table
+    gives an empty one, and a text may have any length and number of secrets. Rows with the
+    same doc_id share candidates and are scanned each by itself. A column of ``docs``
+    named ``secrets`` is replaced."""
+    docs = docs.drop("secrets")
+    return _scan(docs, rules).select(*_columns(docs), "secrets")
 
 
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with each secret in the text replaced by its kind in brackets. Where
     secrets overlap, the first one names the whole stretch. Columns stay as they are."""
-    found = find_secrets(docs, rules)
 
-    def add(done: Column, s: Column) -> Column:
-        apart = s["start"] >= done["at"]
-        gap = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
-        text = F.when(apart, F.concat(done["text"], gap, F.lit("["), s["kind"], F.lit("]"))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), text.alias("text"))
+    def masked(last: Column, part: Column) -> Column:
+        """The text from the end of the last group to that of the last secret in this one."""
+        start, end = last["at"], F.array_max(F.transform(part, lambda s: s["end"]))
+        section = F.struct(start.alias("start"), F.substring(F.col("text"), start + 1, F.greatest(end - start, F.lit(0))).alias("text"))
+
+        def run(section: Column) -> Column:
+            def add(done: Column, s: Column) -> Column:
+                gap = F.substring(section["text"], done["at"] - section["start"] + 1, s["start"] - done["at"])
+                text = F.when(s["start"] >= done["at"], F.concat(done["text"], gap, F.lit("["), s["kind"], F.lit("]"))).otherwise(done["text"])
+                return F.struct(F.greatest(done["at"], s["end"]).alias("at"), text.alias("text"))
+
+            return F.aggregate(part, F.struct(section["start"].alias("at"), F.lit("").alias("text")), add)
+
+        return F.transform(F.array(section), run)[0]
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    groups = _in_groups(F.col("secrets"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), masked)
 
-    def rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+    def joined(groups: Column) -> Column:
+        rest = F.substring(F.col("text"), F.element_at(groups, -1)["at"] + 1, F.length("text"))
+        return F.concat(F.array_join(F.transform(groups, lambda g: g["text"]), ""), rest)
 
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, add, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", masked).select(*docs.columns)
+    text = F.when(F.size("secrets") > 0, F.transform(F.array(groups), joined)[0]).otherwise(F.col("text"))
+    return _scan(docs, rules).withColumn("text", text).select(*_columns(docs))
 
 
 def _listed(spans: Column) -> Column:

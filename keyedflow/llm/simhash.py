@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.llm.tables import stored
+from keyedflow.operators.ordered import SEG, SegmentPlan
 
 SHINGLE_WORDS = 5
 BITS = 128
@@ -97,14 +98,15 @@ def _next_lower(keys: DataFrame) -> DataFrame:
 
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with next_id and next_text: the document that follows in
-    descending order of doc_id; the last is followed by the first. ``part`` tells
-    which rows lie together.
-
-    Documents are put in order within ranges of ids, so the whole text moves once."""
-    least, most, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    least, most = least or 0, most or 0
-    width = max(1, (most - least + 1) * _GROUP_ROWS // max(n, 1))
-    docs = docs.select("doc_id", "text", F.coalesce(F.expr(f"(doc_id - {least}) div {width}"), F.lit(0).cast("long")).alias("part"))
+    descending order of doc_id; the last is followed by the first. ``part`` and
+    ``place`` number the rows: which lie together, and in what order.
+
+    Documents are put in order within ranges of ids, so the whole text moves once. The
+    ranges follow the quantiles of the ids. Each row of a repeated id counts as a
+    document, and rows without an id come last."""
+    plan = SegmentPlan.of(docs.select("doc_id"), "doc_id", _GROUP_ROWS)
+    part = F.lit(0) if plan.single else F.when(F.col("doc_id").isNull(), 0).otherwise(F.col(SEG))
+    docs = (docs if plan.single else plan.assign(docs)).select("doc_id", "text", part.cast("long").alias("part"))
     tops = stored(docs.groupBy("part").agg(F.max("doc_id").alias("top")), "id-ranges")
     last = tops.agg(F.max("part")).first()[0]
     after = _next_lower(tops.select(F.col("part").alias("key"))).select(F.col("key").alias("before"), F.coalesce("lower", F.lit(last)).alias("part"))
@@ -116,7 +118,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     is_last = F.col("place") == F.col("rows")
     found = inner.join(firsts.dropDuplicates(["before"]), (F.col("part") == F.col("before")) & is_last, "left")
     return found.select(
-        "part", "doc_id", "text", F.when(is_last, F.col("first_id")).otherwise(F.col("next_id")).alias("next_id"), F.when(is_last, F.col("first_text")).otherwise(F.col("next_text")).alias("next_text")
+        "part", "place", "doc_id", "text", F.when(is_last, F.col("first_id")).otherwise(F.col("next_id")).alias("next_id"), F.when(is_last, F.col("first_text")).otherwise(F.col("next_text")).alias("next_text")
     )
 
 
@@ -131,15 +133,15 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next_text"), F.lit(1), half))
-    rows = rows.select("part", "doc_id", "next_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    rows = rows.select("part", "place", "doc_id", "next_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"))
     versions = F.array(F.struct(F.lit(0).alias("edit"), F.lit("").alias("sha256"), "text"), F.struct(F.lit(1).alias("edit"), F.sha2("edited", 256).alias("sha256"), F.col("edited").alias("text")))
-    texts = rows.select("part", "doc_id", "next_id", "n_chars", F.explode(versions).alias("v")).select("part", "doc_id", "next_id", "n_chars", "v.*")
-    found = fingerprints(texts, ["part", "doc_id", "next_id", "n_chars", "edit", "sha256"])
+    texts = rows.select("part", "place", "doc_id", "next_id", "n_chars", F.explode(versions).alias("v")).select("part", "place", "doc_id", "next_id", "n_chars", "v.*")
+    found = fingerprints(texts, ["part", "place", "doc_id", "next_id", "n_chars", "edit", "sha256"])
 
     def of(edit: int, column: str) -> Column:
         return F.max(F.when(F.col("edit") == edit, F.col(column))).alias(f"{column}{edit}")
 
-    both = found.groupBy("part", "doc_id", "next_id", "n_chars").agg(of(0, "high"), of(0, "low"), of(1, "high"), of(1, "low"), of(1, "sha256"))
+    both = found.groupBy("part", "place", "doc_id", "next_id", "n_chars").agg(of(0, "high"), of(0, "low"), of(1, "high"), of(1, "low"), of(1, "sha256"))
     both = stored(both, "fingerprints")
 
     own = both.select("doc_id", F.col("high0").alias("high"), F.col("low0").alias("low"))

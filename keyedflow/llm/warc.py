@@ -122,13 +122,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payload_headers(records: DataFrame) -> DataFrame:
-    """Size and digest of the payload behind every record. A revisit takes both from
-    the response that it refers to."""
-    records = records.withColumns({"payload_bytes": F.octet_length("html").cast("long"), "payload_digest": F.sha1("html")}).drop("html", "url")
+    """Size and digest of the payload behind every record. A revisit takes both from the
+    response that it refers to, the one with its digest if pages share an id; a page
+    archived more than once gives as many rows as it has records."""
+    digest = F.coalesce(F.sha1("html"), F.col("payload_digest"))
+    records = records.withColumns({"payload_bytes": F.octet_length("html").cast("long"), "payload_digest": digest}).drop("html", "url")
     records = stored(records, "headers")  # responses and revisits come from one reading of the archives
     responses = records.where("record_type = 'response'")
-    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(originals, "refers_to")
+    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes").join(originals, ["refers_to", "payload_digest"])
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.select(columns).unionByName(revisits.select(columns))
 

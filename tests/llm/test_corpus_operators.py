@@ -145,6 +145,22 @@ def test_next_document_wraps_around(spark):
     assert found == {i: (n, f"t{n}") for i, n in zip(ids, [ids[-1], *ids[:-1]], strict=True)}
 
 
+def test_documents_are_ordered_whatever_their_ids(spark):
+    ids = [-(9 * 10**18), 9 * 10**18, *range(0, 900, 3), 6, 6]
+    docs = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["next_id"], r["next_text"]) for r in simhash.with_next_text(docs).collect())
+    ids.sort(reverse=True)
+    assert found == sorted((i, n, f"t{n}") for i, n in zip(ids, [*ids[1:], ids[0]], strict=True))
+
+
+def test_each_row_of_a_repeated_document_is_fingerprinted(spark, tmp_path):
+    rows = [(1, prose(1, 20)), (2, prose(2, 20)), (2, prose(2, 20)), (2, prose(2, 20)), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = simhash.document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in found) == [1, 2, 2, 2, 3]
+    assert len({r["fingerprint"] for r in found}) == 3
+
+
 def test_secret_spans_match_the_expressions(spark):
     # All secrets here are made up for the test.
     texts = [*ODD, "x password = 'abcdef12' é token: ab secret=token : abcdefgh", "AKIA" + "A1" * 8 + " AKIASHORT " + "0af" * 9, "ghp_" + "a" * 36]
@@ -159,6 +175,45 @@ def test_secret_spans_match_the_expressions(spark):
     assert masked[10].startswith("x [assign]' é token: ab secret=token") and masked[0] is None
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    # The digests are made up for the test.
+    text = "é " + " ".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000)) + " end"
+    docs = spark.createDataFrame([(1, text, "a", 7), (1, "none", "b", None)], "doc_id long, text string, kinds string, secrets int")
+    found = {r["kinds"]: [(s["start"], s["end"]) for s in r["secrets"]] for r in secrets.find_secrets(docs).collect()}
+    assert found == {"a": [m.span() for m in re.finditer("[0-9a-f]{24,}", text)], "b": []}
+    masked = secrets.mask_secrets(docs)
+    assert masked.columns == docs.columns
+    assert {tuple(r) for r in masked.collect()} == {(1, re.sub("[0-9a-f]{24,}", "[hex]", text), "a", 7), (1, "none", "b", None)}
+
+
+def test_overlapping_secrets_are_masked_once(spark):
+    # The secrets are made up for the test.
+    pieces = [f"token={i:032x} x AKIA{'A' * 16} " for i in range(300)]
+    found = secrets.mask_secrets(docs_of(spark, ["".join(pieces)])).first()["text"]
+    assert found == "[assign] x [access] " * 300
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    names = ["score", "predicted", "evidence", "found", "certainty", "secrets", "kinds", "row"]
+    rows = [(i, prose(i, 30), "aa", 9, *(f"{n}{i}" for n in names)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    model = toxicity.fit([], [], [])
+    scored = corpus_pipeline._together(toxicity.score_toxicity(corpus_pipeline._apart(docs), model), docs.columns)
+    assert sorted(map(tuple, scored.collect())) == rows
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.columns == docs.columns and sorted(map(tuple, known.collect())) == rows
+    assert sorted(map(tuple, secrets.mask_secrets(docs).collect())) == rows
+
+
+def test_frequent_words_are_those_of_a_plain_count(spark):
+    texts = [prose(i, 50) + f" w{i % 40} w{i % 7}" for i in range(60)]
+    counts = Counter(w for t in texts for w in t.split(" ")[1:])
+    ranked = [f" {w}" for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0].encode()))]
+    for limit in (5, 33, 10_000):
+        assert lexicon.frequent_words(docs_of(spark, texts), limit=limit) == ranked[:limit]
+    assert lexicon.frequent_words(docs_of(spark, texts).limit(0)) == []
+
+
 def test_a_very_long_text_costs_one_example(spark):
     first = spark.range(50).orderBy(F.xxhash64("id")).first()[0]
     docs = docs_of(spark, ["x" * 10_000 if i == first else "short" for i in range(50)])
@@ -212,7 +267,7 @@ def test_nearest_examples_are_exact():
         assert [i for i, _ in near] == [i for s, i in sorted(scores)[:7] if s < 0]
 
 
-def test_most_blocks_of_examples_are_passed_over():
+def test_most_blocks_of_examples_are_passed_over(monkeypatch):
     rng = np.random.default_rng(5)
     vectors = []
     for i in range(6400):
@@ -220,21 +275,10 @@ def test_most_blocks_of_examples_are_passed_over():
         vectors.append(toxicity._unit({0: 0.3, **{int(theme + 1 + t): float(w) for t, w in zip(rng.choice(9, 4, False), rng.random(4) + 0.5, strict=True)}}))
     index = toxicity.BlockMaxIndex(vectors, 1001)
     read = []
-    index.blocks = Reads(index.blocks, read)
+    compare = index.similarities
+    monkeypatch.setattr(index, "similarities", lambda terms, weights, blocks: read.extend(blocks) or compare(terms, weights, blocks))
     index.nearest(vectors[:1], 7)
-    assert len(read) < 20 and len(index.blocks) == 100
-
-
-class Reads(list):
-    """Notes which blocks are read."""
-
-    def __init__(self, blocks, read):
-        super().__init__(blocks)
-        self.read = read
-
-    def __getitem__(self, block):
-        self.read.append(block)
-        return super().__getitem__(block)
+    assert 0 < len(read) < 20 and index.n_blocks == 100
 
 
 def test_url_rules_and_learned_verdicts(spark):
@@ -276,5 +320,14 @@ def test_archives_hold_each_payload_once(spark, tmp_path):
         assert found[page] == (len(data), hashlib.sha1(data).hexdigest(), *kind)
 
 
+def test_pages_archived_twice_keep_their_number(spark, tmp_path):
+    long, other = "a" * 1200, "b" * 1200
+    pages = [(1, "u", long), (1, "u", long), (9, "u", long), (9, "u", long), (9, "u", other)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archives"))
+    found = warc.payload_headers(warc.read_archives(spark, str(tmp_path / "archives"))).collect()
+    digests = {t: hashlib.sha1(t.encode()).hexdigest() for t in (long, other)}
+    assert sorted((r["page_id"], r["payload_digest"]) for r in found) == sorted((p, digests[t]) for p, _, t in pages)
+
+
 def test_added_fields_follow_the_table(spark):
     assert with_fields(docs_of(spark, ["a"]), "score double").names == ["doc_id", "text", "source", "score"]
