@@ -19,17 +19,27 @@ from keyedflow.llm.tokens import Vocabulary, byte_bpe_path
 MIN_LANGUAGE_SCORE = 0.4
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text, and ``row`` with all other columns, whose names can't clash with new ones there."""
+    return docs.select("text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"))
+
+
+def _together(found: DataFrame, columns: list[str]) -> DataFrame:
+    return found.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are close to examples labelled toxic."""
     model = toxicity.fit_on(toxicity.examples(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return _together(toxicity.score_toxicity(_apart(docs), model).where("predicted = 0"), docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents without a recognisable language; name the others' where it is missing."""
-    found = language.identify_language(docs, language.train_on(docs), "text", "found", "certainty")
+    found = language.identify_language(_apart(docs), language.train_on(docs), "text", "found", "certainty")
     kept = found.where((F.col("found") != language.UNKNOWN) & (F.col("certainty") >= MIN_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
+    named = kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "found")))
+    return _together(named, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
