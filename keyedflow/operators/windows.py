@@ -1,4 +1,4 @@
-"""Tumbling windows, grace for late records, and retention.
+"""Tumbling windows, grace for late records, retention, and sessions.
 
 Windows are epoch-aligned ``[window_start, window_end)`` buckets of event
 time.  Lateness follows the per-partition *stream time* rule of keyed stream
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.time import window_start_ms
@@ -71,3 +71,33 @@ def on_time(
 def within_retention(windows: DataFrame, latest_ts: Column, retention_ms: int) -> DataFrame:
     """Windows a store still keeps: ``window_start > latest - retention``."""
     return windows.filter(_us(F.col("window_start")) > _us(latest_ts) - F.lit(retention_ms * 1000))
+
+
+def sessions(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, gap_ms: int) -> DataFrame:
+    """Per group, stretches of activity without a pause of more than ``gap_ms``:
+    ``session_start``, ``session_end``, ``count``, and the first and last non-null
+    ``value`` as ``first_value`` and ``last_value``.
+
+    ``order`` begins with the event time and tells apart rows of the same time.  Rows
+    that lie within one gap's width always share a session, so they are merged
+    before the shuffle, and a group brings at most one row for each such width."""
+    width = max(1, gap_ms * 1000)
+    at = F.unix_micros(order[0])
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    stretches = df.groupBy(*group, F.floor(at / F.lit(width)).alias("_stretch")).agg(
+        F.min(at).alias("_from"),
+        F.max(at).alias("_to"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min_by(value, place).alias("_first"),
+        F.max_by(value, place).alias("_last"),
+    )
+    by_time = Window.partitionBy(*group).orderBy("_from")
+    begins = F.coalesce(F.col("_from") - F.lag("_to").over(by_time) > gap_ms * 1000, F.lit(True))
+    numbered = stretches.withColumn("_begins", begins.cast("int")).withColumn("_session", F.sum("_begins").over(by_time))
+    return numbered.groupBy(*group, "_session").agg(
+        F.timestamp_micros(F.min("_from")).alias("session_start"),
+        F.timestamp_micros(F.max("_to")).alias("session_end"),
+        F.sum("_rows").alias("count"),
+        F.min_by("_first", F.when(F.col("_first").isNotNull(), F.col("_from"))).alias("first_value"),
+        F.max_by("_last", F.when(F.col("_last").isNotNull(), F.col("_from"))).alias("last_value"),
+    ).drop("_session")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.json_codec import REJECT
 from keyedflow.operators.joins import as_of_join
 from keyedflow.operators.ordered import SegmentPlan, flat_map_changes, ordered_aggregate
+from keyedflow.operators.windows import sessions
 from keyedflow.plans.inputs import (
     ACCOUNT_TOPIC,
     CUSTOMER_TOPIC,
@@ -143,3 +144,27 @@ steps AS (
          lag(new_value) OVER (PARTITION BY key, field ORDER BY "offset", "partition") AS old_value, new_value
   FROM fields)
 SELECT * FROM steps WHERE old_value IS DISTINCT FROM new_value"""
+
+
+SESSION_GAP_MS = 5 * 60 * 1000
+
+
+def customer_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Every customer's visits: records with no longer pause than the gap between them,
+    with the balance at the start and end of each visit.  A late record takes its place
+    by time and may join two visits."""
+    rows = ok_customers(topic_log(spark, folder, CUSTOMER_TOPIC), ["key", "partition", "offset", "ts", "lastBankBalance"])
+    found = sessions(rows, ["key"], ["ts", "offset", "partition"], "lastBankBalance", gap_ms)
+    return found.withColumnsRenamed({"first_value": "first_balance", "last_value": "last_balance"})
+
+
+CUSTOMER_SESSIONS_SQL = f"""WITH {OK_CUSTOMERS_CTE},
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER one > INTERVAL 5 MINUTE, true) AS begins FROM ok_customers
+  WINDOW one AS (PARTITION BY key ORDER BY ts, "offset", "partition")),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY key ORDER BY ts, "offset", "partition") AS session FROM marked)
+SELECT key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS count,
+       first(lastBankBalance ORDER BY ts, "offset", "partition") FILTER (lastBankBalance IS NOT NULL) AS first_balance,
+       last(lastBankBalance ORDER BY ts, "offset", "partition") FILTER (lastBankBalance IS NOT NULL) AS last_balance
+FROM numbered GROUP BY key, session"""

@@ -245,7 +245,9 @@ def fetch_windows(store: DataFrame, fetches: DataFrame, window_ms: int, retentio
         .withColumn("_req_second", F.floor(req_us / F.lit(1_000_000)).cast("bigint"))
         .drop("_start_us")
     )
-    instants = store.select(
+    # Only windows that some request names are aggregated.
+    wanted = candidates.select("key", "window_start").distinct()
+    instants = store.join(wanted, on=["key", "window_start"], how="left_semi").select(
         "key", "window_start", "ts", "count", F.floor(F.unix_micros(F.col("ts")) / F.lit(1_000_000)).cast("bigint").alias("_second")
     )
     seconds = instants.groupBy("key", "window_start", "_second").agg(F.sum("count").alias("count"))

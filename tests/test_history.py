@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.json_codec import JSON_INTEGER, JSON_NUMBER, decode_customer, edit_fields, unquoted
 from keyedflow.operators.joins import as_of_join
 from keyedflow.operators.ordered import SegmentPlan, flat_map_changes, last_known, ordered_aggregate
+from keyedflow.operators.windows import sessions
 from keyedflow.plans import repairs
 
 PLANS = [SegmentPlan("at"), SegmentPlan("at", 0, 7, segments=9)]
@@ -118,3 +119,25 @@ def test_repaired_records_decode_and_the_rest_stays_as_it_came(spark, scratch):
     again = decode_customer(spark.read.parquet(replay)).collect()
     assert [(r["offset"], r["status"], r["age"]) for r in again] == [(0, "ok", 25)]
     assert sorted((r["offset"], r["value"]) for r in spark.read.parquet(quarantine).collect()) == [(1, payloads[1]), (2, payloads[2])]
+
+
+def test_sessions_end_after_a_longer_pause_than_the_gap(spark):
+    """Pauses of exactly the gap, ties and missing values, against a plain walk over the records."""
+    draw = random.Random(4)
+    times = {"hot": [0], "a": [0]}
+    for key, n in (("hot", 400), ("a", 20)):
+        for _ in range(n):
+            times[key].append(times[key][-1] + draw.choice([0, 1, 999, 1000, 1001, 5000]))
+    rows = [(k, dt.datetime(2026, 1, 1) + dt.timedelta(milliseconds=t), i, draw.choice([None, 1.0, 2.0, 3.0])) for k in times for i, t in enumerate(times[k])]
+    expected = []
+    for i, (key, at, _, value) in enumerate(rows):
+        if i == 0 or rows[i - 1][0] != key or at - rows[i - 1][1] > dt.timedelta(seconds=1):
+            expected.append([key, at, at, 0, None, None])
+        last = expected[-1]
+        last[2], last[3] = at, last[3] + 1
+        if value is not None:
+            last[4], last[5] = last[4] or value, value
+    log = spark.createDataFrame(rows, "key string, ts timestamp, offset long, value double").repartition(5)
+    found = sessions(log, ["key"], ["ts", "offset"], "value", 1000)
+    assert sorted(map(list, found.collect()), key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+    assert sessions(log.limit(0), ["key"], ["ts", "offset"], "value", 1000).count() == 0

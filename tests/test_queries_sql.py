@@ -48,6 +48,7 @@ CASES = [
     (history.average_balance_held, history.AVERAGE_BALANCE_HELD_SQL),
     (history.account_customer_as_of, history.ACCOUNT_CUSTOMER_AS_OF_SQL),
     (history.customer_change_audit, history.CUSTOMER_CHANGE_AUDIT_SQL),
+    (history.customer_sessions, history.CUSTOMER_SESSIONS_SQL),
     (movements.joint_account_movements, movements.JOINT_ACCOUNT_MOVEMENTS_SQL),
     (repairs.repair_rejected_records, repairs.REPAIR_REJECTED_RECORDS_SQL),
     (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
