@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -85,6 +85,10 @@ class SegmentPlan:
         """All rows fit one segment: one level suffices (no cross-segment step)."""
         return self.segments <= 1
 
+    def backwards(self, lead: str) -> "SegmentPlan":
+        """The same cuts for a column ``lead`` that holds the negated values."""
+        return replace(self, lead=lead, origin=-self.origin, edges=tuple(-e for e in reversed(self.edges)))
+
     def assign(self, df: DataFrame) -> DataFrame:
         """``df`` with its segment number in column ``_segment``."""
         if not self.edges:
@@ -408,6 +412,20 @@ def flat_map_changes(
     return seen.select(*keep, F.inline(rule(F.col("_record"), F.col("_previous"))))
 
 
+def steady_states(df: DataFrame, group: Sequence[str], at: str, state: Sequence[str], plan: SegmentPlan) -> DataFrame:
+    """Per group, the longest runs of successive rows that agree in all columns of
+    ``state``, nulls included: the time of a run's first row as ``since`` and that of
+    the row after the run as ``until`` (null for the last run).  Times are unique
+    within a group, and ``plan`` cuts them."""
+    packed = df.select(*group, at, F.struct(*state).alias("_state"))
+    seen = last_known(packed, group, [at], "_state", "_before", plan, own=False)
+    starts = seen.filter(~F.col("_state").eqNullSafe(F.col("_before"))).select(*group, F.col(at).alias("since"), "_state")
+    # Read backwards in time, the start of the next run is the last one known.
+    turned = starts.withColumns({"_back": -F.unix_micros("since"), "_lead_back": -F.unix_millis("since")})
+    ended = last_known(turned, group, ["_back"], "since", "until", plan.backwards("_lead_back"), own=False)
+    return ended.select(*group, "since", "until", "_state.*")
+
+
 def _sorted_pass(rows: DataFrame, group: list[str], order: str, state: str, start: tuple | None, update: Callable) -> DataFrame:
     """Carry a state from row to row of each group in one pass over sorted
     partitions.  ``rows`` has the group, the column ``order`` and the record;

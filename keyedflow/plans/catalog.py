@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.plans import counts, history, joins, movements, records, repairs, routing, streams, tables, windowed
+from keyedflow.plans import counts, history, joins, movements, records, repairs, routing, streams, tables, upkeep, windowed
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (records, routing, counts, movements, windowed, tables, joins, streams, history, repairs)
+MODULES = (records, routing, counts, movements, windowed, tables, joins, streams, history, repairs, upkeep)
 
 # Helpers in the plan modules that take (spark, folder) but are building
 # blocks of other jobs rather than jobs of their own.

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.json_codec import REJECT
+from keyedflow.functions.json_codec import OK, REJECT
 from keyedflow.operators.joins import as_of_join
-from keyedflow.operators.ordered import SegmentPlan, flat_map_changes, ordered_aggregate
+from keyedflow.operators.ordered import SegmentPlan, flat_map_changes, ordered_aggregate, steady_states
+from keyedflow.operators.tables import latest_by_key
 from keyedflow.operators.windows import sessions
 from keyedflow.plans.inputs import (
     ACCOUNT_TOPIC,
@@ -146,6 +147,32 @@ steps AS (
 SELECT * FROM steps WHERE old_value IS DISTINCT FROM new_value"""
 
 
+def customer_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of a customer's details with the time it was valid, so that a report
+    can be repeated as of any moment.
+
+    Records count in the order of their times, so a late one may split a version; of
+    equal times the last to arrive counts.  A balance alone makes no new version, and a
+    deleted customer has none until the next record.
+    """
+    raw = topic_log(spark, folder, CUSTOMER_TOPIC)
+    rows = decoded_customers(raw.filter(F.col("key").isNotNull()), ["key", "partition", "offset", "ts", "status", *AUDITED_FIELDS])
+    states = latest_by_key(rows.filter(F.col("status") != REJECT), ["key", "ts"], ["offset", "partition"])
+    found = steady_states(states, ["key"], "ts", ["status", *AUDITED_FIELDS], SegmentPlan.of(raw, "ts"))
+    return found.filter(F.col("status") == OK).select("key", F.col("since").alias("valid_from"), F.col("until").alias("valid_to"), *AUDITED_FIELDS)
+
+
+CUSTOMER_VERSION_HISTORY_SQL = f"""WITH {DECODED_CUSTOMERS_CTE},
+states AS (
+  SELECT key, ts, row(status, customerId, name, age, accountNumber) AS state, status, customerId, name, age, accountNumber
+  FROM decoded_customers WHERE key IS NOT NULL AND status <> 'reject'
+  QUALIFY row_number() OVER (PARTITION BY key, ts ORDER BY "offset" DESC, "partition" DESC) = 1),
+compared AS (SELECT *, lag(state) OVER (PARTITION BY key ORDER BY ts) AS before FROM states),
+starts AS (
+  SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY ts) AS valid_to FROM compared WHERE state IS DISTINCT FROM before)
+SELECT key, ts AS valid_from, valid_to, customerId, name, age, accountNumber FROM starts WHERE status = 'ok'"""
+
+
 SESSION_GAP_MS = 5 * 60 * 1000
 
 

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from keyedflow.plans import counts, history, joins, movements, records, repairs, routing, streams, tables, windowed
+from keyedflow.plans import counts, history, joins, movements, records, repairs, routing, streams, tables, upkeep, windowed
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -49,6 +49,10 @@ CASES = [
     (history.account_customer_as_of, history.ACCOUNT_CUSTOMER_AS_OF_SQL),
     (history.customer_change_audit, history.CUSTOMER_CHANGE_AUDIT_SQL),
     (history.customer_sessions, history.CUSTOMER_SESSIONS_SQL),
+    (history.customer_version_history, history.CUSTOMER_VERSION_HISTORY_SQL),
+    (upkeep.clean_customer_topic, upkeep.CLEAN_CUSTOMER_TOPIC_SQL),
+    (upkeep.erase_deleted_customers, upkeep.ERASE_DELETED_CUSTOMERS_SQL),
+    (upkeep.publish_profile_changes, upkeep.PUBLISH_PROFILE_CHANGES_SQL),
     (movements.joint_account_movements, movements.JOINT_ACCOUNT_MOVEMENTS_SQL),
     (repairs.repair_rejected_records, repairs.REPAIR_REJECTED_RECORDS_SQL),
     (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
@@ -116,6 +120,7 @@ ORDERED = [
     (history.average_balance_held, history.AVERAGE_BALANCE_HELD_SQL),
     (history.account_customer_as_of, history.ACCOUNT_CUSTOMER_AS_OF_SQL),
     (history.customer_change_audit, history.CUSTOMER_CHANGE_AUDIT_SQL),
+    (history.customer_version_history, history.CUSTOMER_VERSION_HISTORY_SQL),
     (movements.joint_account_movements, movements.JOINT_ACCOUNT_MOVEMENTS_SQL),
     (movements.balance_movements, movements.BALANCE_MOVEMENTS_SQL),
     (movements.balance_changelog_rows, movements.BALANCE_CHANGELOG_SQL),
