@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def first_by_hash(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """The first ``limit`` rows in the order of a hash of ``column``, whose values are distinct.
+
+    Of a large table, only hashes low enough to give about twice as many rows are sorted,
+    so the last task of the sort gets no more rows as the table grows.
+    """
+    place, n = F.xxhash64(column), rows.count()
+    if n > 4 * limit:
+        # Far more than chance could leave short, down to limits of about a hundred rows.
+        rows = rows.where(place < -(1 << 63) + (1 << 64) * (2 * limit + 100) // n)
+    return rows.orderBy(place, column).limit(limit)
+
+
 def hashed_sample(labelled: DataFrame, id_column: str, text_column: str, rows: int, characters: int) -> pa.Table:
     """At most ``rows`` rows with at most ``characters`` characters of text in all.
 

@@ -3,8 +3,12 @@
 The pages' own text labels their URLs: pages that name an unwanted topic, such as
 gambling, are to be blocked. Gradient-boosted trees learn from lexical features of
 the URLs and from the shares of such pages on their host, site and suffix, and give
-a verdict on the URLs that no rule fits. A page that only mentions a topic in passing
-is outweighed by the other pages of its host.
+a verdict on the URLs that no rule fits. The words themselves are no feature: what a
+host is called doesn't count, only what its pages say. A page that only mentions a
+topic in passing is outweighed by the other pages of its host.
+
+An empty table gives an empty result. Repeated rows each get a row, and very long URLs
+are judged like others.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.llm.sampling import first_by_hash
 from keyedflow.llm.tables import stored
 
 #: (verdict, host followed by the beginning of the path)
@@ -32,7 +37,7 @@ TREES = 20
 TREE_DEPTH = 4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_FEATURES = ["url_length", "host_length", "host_depth", "path_depth", "digit_ratio", "entropy", "parameters", "unwanted_words"]
+_FEATURES = ["url_length", "host_length", "host_depth", "path_depth", "digit_ratio", "entropy", "parameters"]
 _PLACES = ("host", "site", "suffix")
 _FEATURES += [f"{place}_{kind}" for place in _PLACES for kind in ("blocked", "weight")]
 #: Parts of the labelled URLs; the trees see shares without the URL's own part.
@@ -80,7 +85,6 @@ def _lexical(urls: DataFrame) -> DataFrame:
             "digit_ratio": F.length(F.regexp_replace(url, "[^0-9]", "")) / size,
             "entropy": entropy,
             "parameters": F.when(query == "", 0).otherwise(F.size(F.split(query, "&"))),
-            "unwanted_words": F.regexp_count(url, F.lit(_UNWANTED_WORD)),
         }
     )
 
@@ -108,23 +112,26 @@ class UrlFilter:
             folds = stored(_places(known).groupBy(place, "fold").agg(*sums), f"{place}-folds")
             total = folds.groupBy(place).agg(F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls"))
             self._counts[place] = (stored(total, f"{place}-counts"), folds)
-        verdicts = [row[0] for row in known.select("blocked").distinct().collect()]
-        self._only = None if len(verdicts) == 2 else "block" if verdicts == [1.0] else "allow"
+        self._share = known.agg(F.avg("blocked")).first()[0] or 0.0
+        self._only = {0.0: "allow", 1.0: "block"}.get(self._share)
         if self._only is None:
-            sample = stored(known.orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS), "training-urls")
+            sample = stored(first_by_hash(known, "url", TRAINING_URLS), "training-urls")
             trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=TREE_DEPTH, seed=3)
             self._model = trees.fit(self._vectors(_lexical(sample.withColumnRenamed("blocked", "label")), held_out=True))
 
     def _vectors(self, urls: DataFrame, held_out: bool = False) -> DataFrame:
         """``urls`` with features; if ``held_out``, shares leave out the URLs of the same fold."""
-        for place, (total, folds) in self._counts.items():
+        wider = F.lit(self._share)
+        for place in reversed(_PLACES):
+            total, folds = self._counts[place]
             urls = urls.join(total, place, "left")
             blocked, n = F.coalesce("blocked", F.lit(0.0)), F.coalesce("urls", F.lit(0))
             if held_out:
                 urls = urls.join(folds.select(place, "fold", F.col("blocked").alias("own_blocked"), F.col("urls").alias("own_urls")), [place, "fold"], "left")
                 blocked, n = blocked - F.col("own_blocked"), n - F.col("own_urls")
-            # Half a URL of either verdict keeps rare places near the middle.
-            urls = urls.withColumns({f"{place}_blocked": (blocked + 0.5) / (n + 1), f"{place}_weight": F.log1p(n)})
+            # One URL like those of the wider place: a new host is judged by its site, a new site by its suffix.
+            urls = urls.withColumns({f"{place}_blocked": (blocked + wider) / (n + 1), f"{place}_weight": F.log1p(n)})
+            wider = F.col(f"{place}_blocked")
             urls = urls.drop("blocked", "urls", "own_blocked", "own_urls")
         return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(urls)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from keyedflow.llm import language, lexicon, near_duplicates, packing, repetition, secrets, simhash, toxicity, urls, warc
+from keyedflow.llm import language, lexicon, near_duplicates, packing, repetition, sampling, secrets, simhash, toxicity, urls, warc
 from keyedflow.llm.sampling import hashed_sample
 from keyedflow.llm.text import with_fields
 from keyedflow.llm.tokens import Vocabulary, byte_bpe_path
@@ -299,6 +299,27 @@ def test_learned_verdicts_follow_the_pages_and_not_the_suffix(spark):
     assert all(r["verdict"] == ("block" if "casino" in r["host"] else "allow") for r in found)
 
 
+def test_words_of_a_url_do_not_decide(spark):
+    # Made-up hosts: the pages of one that is named after a casino are clean, those of a plain one are not.
+    rows = [(i, f"http://{('casino', 'garden')[i % 2]}.example.com/{i + 100}", f"<p>{prose(i, 20)} {('', 'poker')[i % 2]}</p>") for i in range(200)]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r["verdict"] == ("block" if "garden" in r["host"] else "allow") for r in found)
+
+
+def test_hosts_without_pages_are_judged_by_their_site(spark):
+    # Made-up hosts: one in ten is to be blocked, and those from 40 on have no page.
+    rows = [(i, f"http://h{i % 50 + 10}.example.com/{i + 1000}", None if i % 50 >= 40 else "<p>poker</p>" if i % 10 == 0 else "<p>news</p>") for i in range(1000)]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id % 50 >= 40").collect()
+    assert len(found) == 200 and all(r["verdict"] == "allow" for r in found)
+
+
+def test_first_rows_by_hash_are_those_of_the_whole_table(spark):
+    rows = spark.range(5000).select(F.col("id").cast("string").alias("url"))
+    whole = rows.orderBy(F.xxhash64("url"), "url").limit(100).collect()
+    assert sampling.first_by_hash(rows, "url", 100).collect() == whole
+    assert sampling.first_by_hash(rows.limit(0), "url", 100).count() == 0
+
+
 def test_hosts_count_beyond_the_training_urls(spark, monkeypatch):
     # Hosts and pages are made up for the test; most hosts have no URL among those used for training.
     monkeypatch.setattr(urls, "TRAINING_URLS", 40)
