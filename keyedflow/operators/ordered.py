@@ -26,6 +26,8 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +37,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 SEG = "_segment"
 
+# Marks the first row of each group where a function gets many groups at once.
+BEGINS = "_begins"
+
 # Rows per segment, summed over all groups.  A (group, segment) never holds
 # more, which bounds the per-task sort of the first level.
 DEFAULT_ROWS_PER_SEGMENT = 4_000_000
@@ -332,6 +337,36 @@ def running_count(
     )
 
 
+def _map_whole_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` with the rows of many whole groups at a time, each
+    group's rows together, in ``order`` and the first one marked in ``_begins``."""
+    # The rows of a group leave the window one after the other, in its order.
+    within = Window.partitionBy(*group).orderBy(*_order(order))
+    marked = rows.withColumn(BEGINS, F.row_number().over(within) == 1)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            begins = np.flatnonzero(batch[BEGINS])
+            if len(begins):
+                # The last group may go on in the next batch.
+                whole = pd.concat([*held, batch.iloc[: begins[-1]]], ignore_index=True)
+                if len(whole):
+                    yield function(whole)
+                held, batch = [], batch.iloc[begins[-1] :]
+            held.append(batch)
+        if held:
+            yield function(pd.concat(held, ignore_index=True))
+
+    return marked.mapInPandas(run, schema)
+
+
 def ordered_fold(
     df: DataFrame,
     group: Sequence[str],
@@ -341,6 +376,7 @@ def ordered_fold(
     summary_schema: str,
     combine,
     result_schema: str,
+    together: bool = False,
 ) -> DataFrame:
     """A user-defined fold in ``order`` per group, written as two pandas
     functions so that no group is ever handled whole by one task:
@@ -355,8 +391,16 @@ def ordered_fold(
     (counts, sums, first/last, the balance fold, state machines with small
     state) runs in parallel over a hot key.  Each call sees at most one
     segment's rows or one group's segment summaries.
+
+    A call for each group is slow when there are many small groups.  With
+    ``together``, both functions get many groups in one call and return the
+    rows of all of them.  Each group is whole and sorted as above, and the
+    boolean column ``_begins`` marks its first row.
     """
     seg = plan.assign(df)
+    if together:
+        summaries = _map_whole_groups(seg, [*group, SEG], order, summarize, summary_schema)
+        return _map_whole_groups(summaries, group, [SEG], combine, result_schema)
     order_cols = list(order)
 
     def per_segment(pdf):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.keys import branch_of
 from keyedflow.functions.time import DAY_MS, HOUR_MS
-from keyedflow.operators.ordered import SEG, SegmentPlan, balance_changelog, balance_fold, last_known, ordered_fold
+from keyedflow.operators.ordered import BEGINS, SEG, SegmentPlan, balance_changelog, balance_fold, last_known, ordered_fold
 from keyedflow.operators.transforms import fan_out_case, keep_adults
 from keyedflow.operators.windows import on_time, with_tumbling_window
 from keyedflow.plans.inputs import ACCOUNT_TOPIC, CUSTOMER_TOPIC, ok_accounts, ok_customers, topic_log
@@ -252,35 +252,43 @@ SELECT key, window_start, window_start + INTERVAL 1 DAY AS window_end,
 FROM steps GROUP BY key, window_start"""
 
 
-def _falls_in_segment(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of falling balances in one stretch of a customer's records: the run
-    it begins with, the one it ends with and the longest."""
-    balances = rows["lastBankBalance"].to_numpy()
-    breaks = np.flatnonzero(np.diff(balances) >= 0)
-    runs = np.diff([-1, *breaks, len(balances) - 1]) - 1
+def _falls_in_segments(rows: pd.DataFrame) -> pd.DataFrame:
+    """Runs of falling balances in stretches of customers' records: the run each
+    stretch begins with, the one it ends with and the longest."""
+    balances, begins = rows["lastBankBalance"].to_numpy(), np.flatnonzero(rows[BEGINS])
+    falls = np.r_[False, balances[1:] < balances[:-1]]
+    falls[begins] = False
+    place, ends = np.arange(len(falls)), np.r_[begins[1:], len(falls)]
+    run = place - np.maximum.accumulate(np.where(falls, 0, place))
+    breaks = np.flatnonzero(~falls)
+    head_ends = np.r_[breaks, len(falls)][np.searchsorted(breaks, begins) + 1]
     return pd.DataFrame(
         {
-            "key": [rows["key"].iloc[0]],
-            SEG: [rows[SEG].iloc[0]],
-            "first": [balances[0]],
-            "last": [balances[-1]],
-            "unbroken": [len(breaks) == 0],
-            "head": [runs[0]],
-            "tail": [runs[-1]],
-            "longest": [runs.max()],
+            "key": rows["key"].to_numpy()[begins],
+            SEG: rows[SEG].to_numpy()[begins],
+            "first": balances[begins],
+            "last": balances[ends - 1],
+            "unbroken": head_ends == ends,
+            "head": head_ends - begins - 1,
+            "tail": run[ends - 1],
+            "longest": np.maximum.reduceat(run, begins),
         }
     )
 
 
-def _longest_fall(segments: pd.DataFrame) -> pd.DataFrame:
-    """The longest run of one customer, also across the ends of segments."""
-    longest, run, previous = 0, 0, None
-    for part in segments.itertuples():
-        head = part.head + (run + 1 if previous is not None and part.first < previous else 0)
-        longest = max(longest, head, part.longest)
-        run = head if part.unbroken else part.tail
-        previous = part.last
-    return pd.DataFrame({"key": [segments["key"].iloc[0]], "falls": [longest]})
+def _longest_falls(segments: pd.DataFrame) -> pd.DataFrame:
+    """The longest run of each customer, also across the ends of segments."""
+    begins, first, last = (segments[c].to_numpy() for c in (BEGINS, "first", "last"))
+    unbroken, head, tail = (segments[c].to_numpy() for c in ("unbroken", "head", "tail"))
+    goes_on = np.r_[False, first[1:] < last[:-1]] & ~begins
+    # A run grows by every segment that it passes through as a whole.
+    through = goes_on & unbroken
+    grown = np.cumsum(np.where(through, head + 1, 0))
+    since = np.maximum.accumulate(np.where(through, 0, np.arange(len(head))))
+    run = np.where(unbroken, head, tail)[since] + grown - grown[since]
+    joined = head + np.where(goes_on, np.r_[0, run[:-1]] + 1, 0)
+    longest = np.maximum.reduceat(np.maximum(joined, segments["longest"].to_numpy()), np.flatnonzero(begins))
+    return pd.DataFrame({"key": segments["key"].to_numpy()[begins], "falls": longest})
 
 
 def longest_balance_decline(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +298,7 @@ def longest_balance_decline(spark: SparkSession, folder: str) -> DataFrame:
     rows = ok_customers(raw, ["key", "partition", "offset", "lastBankBalance"]).filter(F.col("lastBankBalance").isNotNull())
     summary = f"key string, {SEG} long, first double, last double, unbroken boolean, head long, tail long, longest long"
     plan = SegmentPlan.of(raw, "offset")
-    return ordered_fold(rows, ["key"], ARRIVAL, plan, _falls_in_segment, summary, _longest_fall, "key string, falls long")
+    return ordered_fold(rows, ["key"], ARRIVAL, plan, _falls_in_segments, summary, _longest_falls, "key string, falls long", together=True)
 
 
 LONGEST_BALANCE_DECLINE_SQL = f"""WITH {OK_CUSTOMERS_CTE},

@@ -204,3 +204,34 @@ def test_user_defined_fold_matches_built_in(frame):
     for key, r in want.items():
         for c in ("previousBalance", "amountWithdrawn", "amountDeposited"):
             assert got[key][c] == pytest.approx(r[c])
+
+
+def test_user_defined_fold_takes_many_groups_in_one_call(spark):
+    """Groups stay whole and in order across batches, and small ones share calls."""
+    import numpy as np
+    import pandas as pd
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def summarize(rows):
+        calls.add(1)
+        begins = np.flatnonzero(rows["_begins"])
+        joined = [",".join(map(str, part)) for part in np.split(rows["at"].to_numpy(), begins[1:])]
+        return pd.DataFrame({"key": rows["key"].to_numpy()[begins], "_segment": rows["_segment"].to_numpy()[begins], "seen": joined})
+
+    def combine(parts):
+        begins = np.flatnonzero(parts["_begins"])
+        joined = [",".join(part) for part in np.split(parts["seen"].to_numpy(), begins[1:])]
+        return pd.DataFrame({"key": parts["key"].to_numpy()[begins], "seen": joined})
+
+    # One group of 25,000 rows is longer than a batch; 2,000 have five rows each, one of them no key.
+    key = F.when(F.col("id") < 25_000, "long").when(F.col("id") % 2000 > 0, (F.col("id") % 2000).cast("string"))
+    rows = spark.range(35_000).select(key.alias("key"), F.col("id").alias("at")).repartition(5)
+    plan = SegmentPlan("at", 0, 20_000, segments=2)
+    got = ordered_fold(rows, ["key"], ["at"], plan, summarize, "key string, _segment long, seen string", combine, "key string, seen string", together=True)
+    got = {r["key"]: r["seen"] for r in got.collect()}
+    want = {}
+    for i in range(35_000):
+        want.setdefault("long" if i < 25_000 else str(i % 2000) if i % 2000 else None, []).append(str(i))
+    assert got == {k: ",".join(v) for k, v in want.items()}
+    assert 0 < calls.value < 100
