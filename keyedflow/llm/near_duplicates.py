@@ -82,23 +82,26 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _prefix_postings(signatures: DataFrame) -> DataFrame:
-    """The postings (coordinate, value, doc_id) under which partners can meet.
+    """The postings under which partners can meet: ``posting``, which holds coordinate and value, and doc_id.
 
     A pair agrees in at least MATCHES coordinates. If each document leaves out its
     MATCHES - 1 most frequent values, the pair still meets under one of the others;
     values that no other document has need no posting. ``weight`` is high for
     documents whose values are frequent: the typical members of a large group."""
-    postings = stored(signatures.select("doc_id", F.posexplode("signature").alias("coordinate", "value")), "postings")
-    lists = postings.groupBy("coordinate", "value").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = postings.join(lists, ["coordinate", "value"])
+    listed = signatures.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
+    posting = F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(0xFFFFFFFF))
+    # Counting the lists and joining the counts use one shuffle, as both read the same columns.
+    postings = listed.select(posting.alias("posting"), "doc_id").repartition("posting")
+    lists = postings.groupBy("posting").agg(F.count("doc_id").alias("frequency")).where("frequency > 1")
+    shared = postings.join(lists, "posting")
     own = Window.partitionBy("doc_id")
     ranked = shared.select(
         "*",
         F.count("*").over(own).alias("shared"),
         F.sum("frequency").over(own).alias("weight"),
-        F.row_number().over(own.orderBy("frequency", "coordinate", "value")).alias("place"),
+        F.row_number().over(own.orderBy("frequency", "posting")).alias("place"),
     )
-    return ranked.where(F.col("place") <= F.col("shared") - (MATCHES - 1)).select("coordinate", "value", "doc_id", "weight")
+    return ranked.where(F.col("place") <= F.col("shared") - (MATCHES - 1)).select("posting", "doc_id", "weight")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -129,8 +132,8 @@ def similar_sets(docs: DataFrame, signatures: DataFrame, words: int, similarity:
     postings = stored(postings.join(bounds, "doc_id"), "bounded")
 
     # Documents that meet in a posting list also meet at its hub, so the pairs left to compare lie around hubs.
-    hubs = postings.groupBy("coordinate", "value").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
-    around = stored(postings.join(hubs, ["coordinate", "value"]).select("doc_id", "hub", "size").distinct(), "around-hubs")
+    hubs = postings.groupBy("posting").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
+    around = stored(postings.join(hubs, "posting").select("doc_id", "hub", "size").distinct(), "around-hubs")
     near = around.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     links = stored(_confirmed(near, sets, similarity), "hub-links")
     return links.union(_remaining_links(around, sets, links, similarity))
