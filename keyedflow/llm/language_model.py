@@ -10,9 +10,9 @@ others for this purpose; the final counts take in both.
 A text's log probability is a sum: one number for each of its tokens, plus a gain for
 each known pair. So a text needs no more than the numbers of its own words and pairs.
 Those of frequent ones are broadcast: a word or pair is frequent if it makes up a
-millionth of all tokens, so there are at most a million of each. Pairs are counted
-between frequent words. The numbers of other words and pairs are joined; none of them
-is frequent, so no task gets a large share.
+millionth of all tokens, so there are at most a million of each. The numbers of other
+words and pairs are joined; none of them is frequent, so no task gets a large share.
+Every pair counts, however rare it or its words are.
 
 Null and empty texts consist of their end only. Without texts to learn from, every token
 has the probability 1 of the unseen word. Rows with equal id and text each keep their
@@ -21,20 +21,19 @@ row, and ids may be null. Texts of any length are read whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.ngrams import Tally, is_member, members
 from keyedflow.llm.tables import stored
-from keyedflow.llm.text import find_words, slices, text_bytes
+from keyedflow.llm.text import find_words, mix, slices, text_bytes
 
-#: Pairs that occur less often are left out of the model; their share goes to single words.
-LEAST_PAIRS = 3
 #: A word or pair is frequent if it makes up at least one in so many tokens.
 FREQUENT_SHARE = 1_000_000
 #: One text in so many sets the weights.
@@ -49,7 +48,6 @@ FRACTION = 1_000_000_000
 
 _END = np.uint64(0xE3D5_17C8_0F2A_9B61)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,34 +70,66 @@ def codes_of(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[place] == found, place, len(frequent))
 
 
-def pairs_of(codes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of frequent tokens as one number each, and the place of their second token.
-    The end of the text before leads the first word."""
-    end = codes_of(np.array([_END]), frequent)
-    before = np.r_[end, codes[:-1]]
-    at = np.flatnonzero((codes < len(frequent)) & (before < len(frequent)))
-    return (before[at].astype(np.uint64) << np.uint64(32)) | codes[at].astype(np.uint64), at
+def pairs_of(found: np.ndarray, codes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token, the one before it and itself as numbers, and a fingerprint of both.
+    Frequent tokens have their place for a number, which takes little room in a shuffle;
+    others have their fingerprint. The end of the text before leads the first word."""
+    tokens_and_end, codes = np.r_[_END, found], np.r_[codes_of(np.array([_END]), frequent), codes]
+    numbers = np.where(codes < len(frequent), codes, tokens_and_end.view(np.int64))
+    lead, word = numbers[:-1], numbers[1:]
+    return lead, word, pair_fingerprints(lead, word)
 
 
-def _counted(texts: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
-    """How often each token, or each pair of ``frequent`` tokens, occurs in the texts
-    that set the weights (``weighing``) and in the others (``count``)."""
+def pair_fingerprints(lead: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(lead.view(np.uint64) * _SPREAD + word.view(np.uint64))
+
+
+def _tallied(texts: DataFrame, frequent: np.ndarray | None) -> DataFrame:
+    """Sums of each task for ``_counted`` and ``_counted_pairs``."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    of_pairs = () if frequent is None else ("lead", "word")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally("count", "weighing")
+        tally = Tally("count", "weighing", same=of_pairs)
         for batch in batches:
             for part in slices(batch, "text"):
                 found, text = tokens(part.column("text"))
-                if shared.value is not None:
-                    found, at = pairs_of(codes_of(found, shared.value), shared.value)
-                    text = text[at]
+                numbers = ()
+                if of_pairs:
+                    *numbers, found = pairs_of(found, codes_of(found, shared.value), shared.value)
                 weighs = part.column("weighs").to_numpy(zero_copy_only=False).astype(np.int64)[text]
-                yield from tally.add(found, 1 - weighs, weighs)
+                yield from tally.add(found, 1 - weighs, weighs, *numbers)
         yield from tally.rest()
 
-    rows = texts.mapInArrow(run, "fingerprint long, count long, weighing long")
-    return rows.groupBy("fingerprint").agg(F.sum("count").alias("count"), F.sum("weighing").alias("weighing"))
+    return texts.mapInArrow(run, "fingerprint long, count long, weighing long" + "".join(f", {c} long" for c in of_pairs))
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    """How often each token occurs in the texts that set the weights (``weighing``) and
+    in the others (``count``)."""
+    return _tallied(texts, None).groupBy("fingerprint").agg(F.sum("count").alias("count"), F.sum("weighing").alias("weighing"))
+
+
+def _counted_pairs(texts: DataFrame, frequent: np.ndarray, rare: DataFrame) -> DataFrame:
+    """How often each pair occurs, and each of its words if that is among the ``rare`` ones."""
+    pairs = _tallied(texts, frequent).groupBy("lead", "word").agg(F.sum("count").alias("count"), F.sum("weighing").alias("weighing"))
+    for side in ("lead", "word"):
+        own = rare.select(F.col("fingerprint").alias(side), F.col("count").alias(f"{side}_count"), F.col("weighing").alias(f"{side}_weighing"))
+        pairs = pairs.join(own, side, "left")
+    return pairs
+
+
+def _occurrences(batch: pa.RecordBatch, side: str, count: np.ndarray, weighing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` and ``weighing`` of the first or second words of pairs. The arrays have
+    those of frequent words; the batch has those of others."""
+    number = batch.column(side).to_numpy()
+    is_frequent = (number >= 0) & (number < len(count))
+    found = []
+    for name, known in (("count", count), ("weighing", weighing)):
+        values = pc.fill_null(batch.column(f"{side}_{name}"), 0).to_numpy().copy()
+        values[is_frequent] = known[number[is_frequent]]
+        found.append(values)
+    return found[0], found[1]
 
 
 def best_weight(ratios: np.ndarray, held_out: np.ndarray, total: int) -> float:
@@ -116,6 +146,11 @@ def _ratio_step(ratio: Column) -> Column:
     return F.floor(F.log2(ratio) * RATIO_STEPS).cast("int")
 
 
+def _bucket(count: Column) -> Column:
+    """The number of binary digits, as ``numpy.frexp`` gives it."""
+    return F.when(count > 0, F.length(F.bin(count))).otherwise(0)
+
+
 def _whole(logarithm: Column) -> Column:
     return F.round(logarithm * FRACTION).cast("long")
 
@@ -130,6 +165,7 @@ class Model:
 
     The columns of ``numbers`` belong to the tokens in ``frequent``, and the last one to
     an unseen token: log probability, plain log probability, and whether it is known.
+    ``weights`` says how far pairs are trusted, by the bucket of their first word.
     """
 
     train_tokens: int
@@ -139,37 +175,31 @@ class Model:
     gains: np.ndarray
     known_pairs: np.ndarray
     others: DataFrame
+    weights: np.ndarray
 
 
-def _pair_weights(pairs: DataFrame, frequent: np.ndarray, weighing: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each frequent token leads a pair, and the weight of its pairs.
-    ``single`` has the tokens' own probabilities without the weighing texts."""
-    # At most one row for each frequent token.
-    leads = pairs.groupBy(F.shiftright("fingerprint", 32).alias("lead")).agg(F.sum("count").alias("count"), F.sum("weighing").alias("weighing")).toArrow()
-    count, total = np.zeros((2, len(frequent)), np.int64)
-    count[leads["lead"].to_numpy()] = leads["count"].to_numpy()
-    total[leads["lead"].to_numpy()] = leads["count"].to_numpy() + leads["weighing"].to_numpy()
-    bucket = np.frexp(count)[1]
-    shared = pairs.sparkSession.sparkContext.broadcast((count, single))
+def _pair_weights(pairs: DataFrame, singles: DataFrame, count: np.ndarray, weighing: np.ndarray, probability: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The weight of pairs for each bucket of their first word. ``probability`` gives that
+    of a word from its count without the weighing texts."""
+    shared = pairs.sparkSession.sparkContext.broadcast((count, weighing))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, single = shared.value
         for batch in batches:
-            pair = batch.column("fingerprint").to_numpy()
-            lead, word = pair >> 32, pair & 0xFFFFFFFF
-            ratio = batch.column("count").to_numpy() / count[lead] / single[word]
+            lead, word = (_occurrences(batch, side, *shared.value)[0] for side in ("lead", "word"))
+            ratio = batch.column("count").to_numpy() / lead / probability(word)
             steps = np.floor(np.log2(ratio) * RATIO_STEPS).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(np.frexp(count[lead])[1]), pa.array(steps), batch.column("weighing")], names=["bucket", "step", "weighing"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.frexp(lead)[1]), pa.array(steps), batch.column("weighing")], names=["bucket", "step", "weighing"])
 
     steps = pairs.where("count > 0 AND weighing > 0").mapInArrow(run, "bucket int, step int, weighing long")
     steps = steps.groupBy("bucket", "step").agg(F.sum("weighing").alias("weighing")).toPandas()
+    total = dict(singles.groupBy(_bucket(F.col("count"))).agg(F.sum("weighing")).collect())
     weights = np.zeros(65)
     for number, rows in steps.groupby("bucket"):
-        weights[number] = best_weight(_ratio(rows["step"].to_numpy()), rows["weighing"].to_numpy(), int(weighing[bucket == number].sum()))
-    return total, weights[np.frexp(total)[1]]
+        weights[number] = best_weight(_ratio(rows["step"].to_numpy()), rows["weighing"].to_numpy(), total[number])
+    return weights
 
 
-def train(texts: DataFrame, least_pairs: int = LEAST_PAIRS, frequent_share: int = FREQUENT_SHARE) -> Model:
+def train(texts: DataFrame, frequent_share: int = FREQUENT_SHARE) -> Model:
     """Learn from all rows of ``texts`` (text)."""
     # Copies of a text are on the same side, or they would make pairs look too certain.
     texts = texts.select("text", F.coalesce(F.pmod(F.xxhash64("text"), F.lit(WEIGHING_SHARE)) == 0, F.lit(False)).alias("weighs"))
@@ -192,20 +222,21 @@ def train(texts: DataFrame, least_pairs: int = LEAST_PAIRS, frequent_share: int
     order = np.argsort(frequent)
     frequent, count, weighing = frequent[order], top["count"].to_numpy()[order], top["weighing"].to_numpy()[order]
 
-    pairs = stored(_counted(texts, frequent).where(F.col("count") + F.col("weighing") >= least_pairs), "pair-counts")
-    total, weight = _pair_weights(pairs, frequent, weighing, seen * count / max(1, learned) + unseen)
+    pairs = stored(_counted_pairs(texts, frequent, singles.where(~is_frequent)), "pair-counts")
+    weights = _pair_weights(pairs, singles, count, weighing, lambda often: seen * often / max(1, learned) + unseen)
+    weight = weights[np.frexp(count + weighing)[1]]
     single = seen * (count + weighing) / max(1, n) + unseen
-    shared = texts.sparkSession.sparkContext.broadcast((total, weight, single))
+    shared = texts.sparkSession.sparkContext.broadcast((count, weighing))
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weight, single = shared.value
         for batch in batches:
-            pair = batch.column("fingerprint").to_numpy()
-            lead, word = pair >> 32, pair & 0xFFFFFFFF
+            # A word leads as many pairs as it occurs.
+            lead, word = (sum(_occurrences(batch, side, *shared.value)) for side in ("lead", "word"))
             often = batch.column("count").to_numpy() + batch.column("weighing").to_numpy()
-            gain = np.log10(1 + weight[lead] * often / total[lead] / ((1 - weight[lead]) * single[word]))
-            spread = (pair.view(np.uint64) * _SPREAD).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array(gain), pa.array(often)], names=["fingerprint", "gain", "often"])
+            trust = weights[np.frexp(lead)[1]]
+            gain = np.log10(1 + trust * often / lead / ((1 - trust) * (seen * word / n + unseen)))
+            pair = pair_fingerprints(batch.column("lead").to_numpy(), batch.column("word").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(gain), pa.array(often)], names=["fingerprint", "gain", "often"])
 
     gained = stored(pairs.mapInArrow(gains, "fingerprint long, gain double, often long"), "pair-gains")
     top = gained.where(F.col("often") >= least).toArrow()
@@ -214,9 +245,10 @@ def train(texts: DataFrame, least_pairs: int = LEAST_PAIRS, frequent_share: int
 
     scale = n + BASE_ADDED * (vocabulary + 1)
     often = F.col("count") + F.col("weighing")
+    distrust = F.get(F.array(*[F.lit(float(x)) for x in np.log10(1 - weights)]), _bucket(often))
     rare = singles.where(~is_frequent).select(
         "fingerprint",
-        _whole(F.log10(F.lit(seen) * often / F.lit(max(1, n)) / F.lit(unseen) + 1)).alias("score"),
+        _whole(F.log10(F.lit(seen) * often / F.lit(max(1, n)) / F.lit(unseen) + 1) + distrust).alias("score"),
         _whole(F.log10((often + BASE_ADDED) / BASE_ADDED)).alias("base"),
         F.lit(1).cast("long").alias("known"),
     )
@@ -227,7 +259,7 @@ def train(texts: DataFrame, least_pairs: int = LEAST_PAIRS, frequent_share: int
         np.log10((np.r_[count + weighing, 0] + BASE_ADDED) / scale),
         np.r_[np.ones(len(frequent)), 0],
     ])
-    return Model(n, frequent, numbers, top_pairs[place], top["gain"].to_numpy()[place], members(gained), rare.unionByName(rare_pairs))
+    return Model(n, frequent, numbers, top_pairs[place], top["gain"].to_numpy()[place], members(gained), rare.unionByName(rare_pairs), weights)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -244,10 +276,9 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 codes = codes_of(found, frequent)
                 sums = [np.bincount(text, row[codes], part.num_rows) for row in numbers]
                 rare = np.flatnonzero(codes == len(frequent))
-                pair, at = pairs_of(codes, frequent)
-                pair *= _SPREAD
-                known = is_member(known_pairs, pair)
-                pair, at = pair[known], at[known]
+                pair = pairs_of(found, codes, frequent)[2]
+                at = np.flatnonzero(is_member(known_pairs, pair))
+                pair = pair[at]
                 place = codes_of(pair, pairs)
                 sums[0] += np.bincount(text[at], gains[place], part.num_rows)
                 joined = place == len(pairs)

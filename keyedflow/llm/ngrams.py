@@ -44,10 +44,12 @@ class Polynomials:
 
 
 class Tally:
-    """Adds up numbers by fingerprint and hands them on in large batches."""
+    """Adds up numbers by fingerprint and hands them on in large batches. The columns
+    ``same`` follow the numbers; they are equal wherever fingerprints are."""
 
-    def __init__(self, *counts: str):
-        self.names = ["fingerprint", *counts]
+    def __init__(self, *counts: str, same: tuple[str, ...] = ()):
+        self.names = ["fingerprint", *counts, *same]
+        self._added = len(counts)
         self._parts: list[tuple[np.ndarray, ...]] = []
         self._held = 0
 
@@ -64,7 +66,7 @@ class Tally:
             order = np.argsort(fingerprints)
             fingerprints = fingerprints[order]
             first = np.flatnonzero(np.r_[True, fingerprints[1:] != fingerprints[:-1]])
-            sums = [np.add.reduceat(c[order], first) for c in counts]
+            sums = [np.add.reduceat(c[order], first) for c in counts[: self._added]] + [c[order[first]] for c in counts[self._added :]]
             yield pa.RecordBatch.from_arrays([pa.array(fingerprints[first].view(np.int64)), *map(pa.array, sums)], names=self.names)
         self._parts, self._held = [], 0
 

@@ -43,7 +43,7 @@ def test_scores_match_a_plain_sum(spark, share):
     in 60, most words and pairs are joined."""
     learned, scored = made_up_texts(1, 400) + ODD[:6], made_up_texts(2, 60) + ODD
     frame = spark.createDataFrame([(t,) for t in learned], "text string").repartition(4)
-    model = lm.train(frame, 3, share)
+    model = lm.train(frame, share)
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(scored)], "doc_id long, text string, score double").repartition(3)
     got = {r["doc_id"]: r for r in lm.score_texts(docs, model).collect()}
 
@@ -57,17 +57,14 @@ def test_scores_match_a_plain_sum(spark, share):
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9)
 
     # The model's own weights, in a plain sum over tokens.
-    frequent = {w for w in words if words[w] >= -(-n // share)}
-    pairs = Counter(p for t in learned for k in [plain_tokens(t)] for p in zip(["", *k], k) if frequent.issuperset(p))
-    pairs = {p: c for p, c in pairs.items() if c >= 3}
+    pairs = Counter(p for t in learned for k in [plain_tokens(t)] for p in zip(["", *k], k))
     leads = Counter()
     for (a, _), c in pairs.items():
         leads[a] += c
     unseen = 10 ** model.numbers[0][-1]
     seen = 1 - unseen * (v + 1)
-    place = {w: int(lm.codes_of(lm.tokens(pa.array([w]))[0][:1], model.frequent)[0]) for w in frequent}
     single = {w: seen * c / n + unseen for w, c in words.items()}
-    trust = {w: 1 - 10 ** model.numbers[0][place[w]] / single[w] for w in frequent}
+    trust = {w: model.weights[c.bit_length()] for w, c in words.items()}
     assert any(x > 0.3 for x in trust.values())
     for i, text in enumerate(scored):
         known = plain_tokens(text)
@@ -76,7 +73,7 @@ def test_scores_match_a_plain_sum(spark, share):
             x = trust.get(a, 0.0)
             total += math.log10(x * pairs.get((a, b), 0) / max(1, leads[a]) + (1 - x) * single.get(b, unseen))
         assert math.isclose(got[i]["score"], total, rel_tol=1e-6, abs_tol=1e-6), text
-    for a in list(frequent)[:5]:
+    for a in list(words)[:5]:
         after = sum(trust[a] * pairs.get((a, b), 0) / max(1, leads[a]) + (1 - trust[a]) * single[b] for b in words)
         assert math.isclose(after + (1 - trust[a]) * unseen, 1, rel_tol=1e-6) or not leads[a]
 
@@ -102,3 +99,15 @@ def test_weights_follow_held_out_tokens():
     ratios = np.array([10.0, 0.1])
     assert lm.best_weight(ratios, np.array([90, 10]), 100) > 0.8 > 0.2 > lm.best_weight(ratios, np.array([10, 40]), 100)
     assert lm.best_weight(ratios, np.array([0, 0]), 0) == 0
+
+
+def test_a_pair_seen_once_makes_its_text_likelier(spark):
+    """Also if one of its words, or both, are rare."""
+    # Other rare words, with followers that are the same in a second text, show that such pairs tell something.
+    others = [f"x{i} y{i}{end}" for i in range(200) for end in ("", " aB0")]
+    learned = made_up_texts(5, 600) + others + ["aB0 rare0", "rare1 rare2"]
+    for share in (lm.FREQUENT_SHARE, 60):
+        model = lm.train(spark.createDataFrame([(t,) for t in learned], "text string"), share)
+        docs = spark.createDataFrame([(1, "aB0 rare0"), (2, "aB0 rare1"), (3, "rare1 rare2"), (4, "rare2 rare1")], "doc_id long, text string")
+        score = {r["doc_id"]: r["score"] for r in lm.score_texts(docs, model).collect()}
+        assert score[1] > score[2] and score[3] > score[4]
