@@ -44,12 +44,10 @@ class Polynomials:
 
 
 class Tally:
-    """Adds up numbers by fingerprint and hands them on in large batches. The columns
-    ``same`` follow the numbers; they are equal wherever fingerprints are."""
+    """Adds up numbers by fingerprint and hands them on in large batches."""
 
-    def __init__(self, *counts: str, same: tuple[str, ...] = ()):
-        self.names = ["fingerprint", *counts, *same]
-        self._added = len(counts)
+    def __init__(self, *counts: str):
+        self.names = ["fingerprint", *counts]
         self._parts: list[tuple[np.ndarray, ...]] = []
         self._held = 0
 
@@ -66,11 +64,26 @@ class Tally:
             order = np.argsort(fingerprints)
             fingerprints = fingerprints[order]
             first = np.flatnonzero(np.r_[True, fingerprints[1:] != fingerprints[:-1]])
-            sums = [np.add.reduceat(c[order], first) for c in counts[: self._added]] + [c[order[first]] for c in counts[self._added :]]
+            sums = [np.add.reduceat(c[order], first) for c in counts]
             yield pa.RecordBatch.from_arrays([pa.array(fingerprints[first].view(np.int64)), *map(pa.array, sums)], names=self.names)
         self._parts, self._held = [], 0
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers without much room for small ones: their first bytes lie together,
+    then their second bytes, and so on, which compresses well."""
+    by_place = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(by_place, "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    """The numbers behind ``packed``."""
+    data = data.as_buffer()
+    n = int.from_bytes(data[:8], "little")
+    by_place = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(by_place.T).view(np.int64).reshape(n)
+
+
 def members(fingerprints: DataFrame, bits: int = MEMBER_BITS) -> np.ndarray:
     """A bitmap of the column ``fingerprint``. At most ``2 ** (bits - 6)`` pairs of
     numbers reach the driver."""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -111,3 +115,35 @@ def test_a_pair_seen_once_makes_its_text_likelier(spark):
         docs = spark.createDataFrame([(1, "aB0 rare0"), (2, "aB0 rare1"), (3, "rare1 rare2"), (4, "rare2 rare1")], "doc_id long, text string")
         score = {r["doc_id"]: r["score"] for r in lm.score_texts(docs, model).collect()}
         assert score[1] > score[2] and score[3] > score[4]
+
+
+SHUFFLING = """
+import sys
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
+from keyedflow.llm import language_model as lm
+
+builder = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
+log = {"enabled": "true", "dir": sys.argv[2], "compress": "false", "rolling.enabled": "false"}
+for name, value in log.items():
+    builder = builder.config(f"spark.eventLog.{name}", value)
+spark = builder.getOrCreate()
+texts = [" ".join(f"word{x}" for x in row) for row in np.random.default_rng(7).zipf(1.2, (10_000, 200)) % 50_000]
+pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), f"{sys.argv[1]}/documents.parquet")
+assert lm.document_likelihood(spark, sys.argv[1]).where("score < 0").count() == len(texts)
+spark.stop()
+"""
+
+
+def test_shuffled_data_stay_small(tmp_path):
+    """Though most pairs of words occur once, and all of them are counted and looked up."""
+    data, logs = tmp_path / "data", tmp_path / "logs"
+    data.mkdir()
+    logs.mkdir()
+    subprocess.run([sys.executable, "-c", SHUFFLING, data, logs], check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    (log,) = (f for f in logs.iterdir() if not f.name.startswith("."))
+    ends = [e for e in map(json.loads, log.read_text().splitlines()) if e["Event"] == "SparkListenerTaskEnd"]
+    written = sum(e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for e in ends)
+    assert 0 < written < 6 * 10_000 * 200
