joined_balance_movements: compute records once for stream time

Symptom: with more than 4 million records in a topic, tenfold data took 13.7 times the CPU seconds and 14.4 times the shuffle.
Evidence: the running maximum joined records with the maxima of their segments; the join filtered one side for null keys, so Spark read, parsed and shuffled all records once for each side (two stages of 689 and 644 CPU seconds).
Fix: the maximum of the earlier segments now enters each segment as a row before its own, so both uses share one shuffle. Records without a partition now also keep the maximum of earlier segments, as they do in a small topic. A topic read in fewer splits than the cluster has cores is still parsed twice, as before.
Effect: at 1 GB of input CPU 902 -> 763 s, shuffle 2.94 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.98 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6745 -> 3692 s, shuffle 23.73 -> 18.61 GB, spill 9.20 -> 9.27 GB, read 10.95 -> 5.92 GB, longest task 92 -> 69 s, peak JVM execution memory of a task 1141 -> 1107 MB; with hot keys, at 1 GB of input CPU 1097 -> 706 s, shuffle 2.90 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.97 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -142,20 +142,17 @@ def running_max(
         inner = Window.partitionBy(*group).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out, F.max(value).over(inner))
     seg = plan.assign(df)
-    inner = Window.partitionBy(*group, SEG).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
-    local = seg.withColumn("_local_max", F.max(value).over(inner))
     before = Window.partitionBy(*group).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         seg.groupBy(*group, SEG)
         .agg(F.max(value).alias("_seg_max"))
-        .withColumn("_carry", F.max("_seg_max").over(before))
-        .drop("_seg_max")
-    )
-    return (
-        local.join(carried, on=[*group, SEG], how="left")
-        .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
-        .drop("_local_max", "_carry", SEG)
+        .select(*group, SEG, F.max("_seg_max").over(before).alias(value), F.lit(False).alias("_own"))
     )
+    # The maximum of the earlier segments enters each segment as a row before its own.
+    # A join would filter one side for null keys, and Spark would compute df once for each side.
+    rows = seg.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    inner = Window.partitionBy(*group, SEG).orderBy("_own", *_order(order)).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(out, F.max(value).over(inner)).filter("_own").drop("_own", SEG)
 
 
 def _segment_steps(df: DataFrame, group: Sequence[str], order: Sequence[str], balance: str, plan: SegmentPlan) -> DataFrame:

@@ -119,6 +119,18 @@ def test_running_max_and_count(frame, segments):
     assert {(r["partition"], r["offset"]): r["n"] for r in counts} == want_n
 
 
+def test_running_max_computes_its_input_once(spark, scratch):
+    rows = [(p, i, None if i % 7 == 0 else i * 37 % 101) for i in range(60) for p in (None, 0, 1)]
+    spark.createDataFrame(rows + rows[:9], "partition int, offset long, t long").write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log").distinct()
+    whole = running_max(log, ["partition"], ["offset"], "t", "tmax", SegmentPlan("offset"))
+    cut = running_max(log, ["partition"], ["offset"], "t", "tmax", SegmentPlan.of(log, "offset", 40))
+    assert cut.columns == whole.columns
+    assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
+    # Both readers of the distinct rows share one shuffle.
+    assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
+
+
 def test_segment_plan_sizes_from_data(spark):
     df = spark.range(0, 1000).withColumnRenamed("id", "offset")
     plan = SegmentPlan.of(df, "offset", rows_per_segment=100)
