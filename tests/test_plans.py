@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyedflow.operators.ordered import SegmentPlan, balance_fold
-from keyedflow.plans import counts, movements, records, routing, tables, windowed
+from keyedflow.plans import counts, joins, movements, records, routing, tables, windowed
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -62,6 +63,23 @@ def test_routing_and_merging_scan_the_log_once(spark, small):
         assert len([s for s in scans if "Scan" in s]) == 1, scans
 
 
+@pytest.mark.parametrize("job", [joins.customer_account_join], ids=lambda j: j.__name__)
+def test_stream_time_over_many_segments_parses_each_log_once(spark, small, monkeypatch, job):
+    planned = SegmentPlan.of
+    monkeypatch.setattr(SegmentPlan, "of", staticmethod(lambda df, lead: planned(df, lead, 400)))
+    # A large log is read in more splits than there are cores.
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        result = job(spark, small)
+        assert result.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    parsed = re.findall(r"CollectMetrics (decode-[\w-]+)", plan)
+    assert parsed and len(parsed) == len(set(parsed)), plan
+
+
 def test_results_do_not_depend_on_partition_count(spark, small):
     want = movements.balance_movements(spark, small).toPandas()
     old = spark.conf.get("spark.sql.shuffle.partitions")
