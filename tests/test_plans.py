@@ -63,7 +63,7 @@ def test_routing_and_merging_scan_the_log_once(spark, small):
         assert len([s for s in scans if "Scan" in s]) == 1, scans
 
 
-@pytest.mark.parametrize("job", [joins.customer_account_join], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [joins.customer_account_join, movements.daily_balance_movements], ids=lambda j: j.__name__)
 def test_stream_time_over_many_segments_parses_each_log_once(spark, small, monkeypatch, job):
     planned = SegmentPlan.of
     monkeypatch.setattr(SegmentPlan, "of", staticmethod(lambda df, lead: planned(df, lead, 400)))
